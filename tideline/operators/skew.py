@@ -1,0 +1,63 @@
+"""Hot-key detection with a proven size bound.
+
+A handful of keys can hold a large share of all rows (one sensor may send a
+third of the readings). Per-key work on such a key would run in one task, so
+hot keys are found first and split. The table of hot keys is capped at
+``max_keys`` rows by construction (the largest keys above a row threshold),
+which makes it safe to broadcast whatever the size of the input. Keys outside
+the table are processed exactly as before, only without splitting.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Rows one task should handle for one key before the key is split.
+ROWS_PER_SPLIT = 1 << 20
+# Upper bound on the number of keys treated as hot (rows of the broadcast table).
+MAX_HOT_KEYS = 10_000
+
+
+def group_key(df: DataFrame, key: str) -> Column:
+    """A never-null grouping value in which all null keys form one group.
+
+    Joins and partitioning on it use plain equality, so they keep the hash
+    partitioning of earlier steps; a null key and an empty key stay distinct.
+    """
+    dtype = df.schema[key].dataType
+    default = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
+    return F.struct(
+        F.col(key).isNull().alias("is_null"), F.coalesce(F.col(key), default).alias("value")
+    )
+
+
+def hot_keys(
+    df: DataFrame,
+    gkey: str,
+    order: str | None = None,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    max_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Keys with at least twice ``rows_per_split`` rows, at most ``max_keys`` of them.
+
+    Columns: ``gkey``, ``hot_rows`` and ``splits`` (how many pieces the key is
+    cut into); with ``order``, also ``order_lo`` and ``order_width`` so that
+    ``floor((order - order_lo) / order_width)`` numbers contiguous ranges.
+    The count is a map-side combined aggregate, so even the hottest key costs
+    one partial row per input partition.
+    """
+    aggs = [F.count(F.lit(1)).alias("hot_rows")]
+    if order is not None:
+        aggs += [F.min(order).alias("order_lo"), F.max(order).alias("order_hi")]
+    counts = df.groupBy(gkey).agg(*aggs).where(F.col("hot_rows") >= 2 * rows_per_split)
+    top = counts.orderBy(F.col("hot_rows").desc()).limit(max_keys)
+    splits = F.ceil(F.col("hot_rows") / F.lit(rows_per_split)).cast("long")
+    top = top.withColumn("splits", splits)
+    if order is not None:
+        span = F.col("order_hi") - F.col("order_lo") + F.lit(1)
+        top = top.withColumn(
+            "order_width", F.greatest(F.lit(1).cast("long"), F.ceil(span / F.col("splits")).cast("long"))
+        ).drop("order_hi")
+    return top
