@@ -1,43 +1,16 @@
-"""Shared fixtures: one local Spark session, table folders, and bag comparison."""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
-import tempfile
-from collections import Counter
 
 import pytest
-from pyspark.sql import SparkSession
-
-from tideline.session import configure
-
-TABLES = ["sensor_readings", "sensor_topic", "text_lines", "number_lines", "pair_feed", "triple_feed"]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from support import data_root, make_spark
 
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
-        SparkSession.builder.master("local[8]")
-        .appName("tideline-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
-    )
-    session = builder.getOrCreate()
-    configure(session)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tideline-ckpt-"))
-    yield session
+    yield make_spark()
 
 
 @pytest.fixture(scope="session")
@@ -48,47 +21,3 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, decimal.Decimal):
-        return int(v) if v == int(v) else float(v)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def bag(rows) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in rows)
-
-
-def duckdb_rows(base_dir: str, sql: str, tables=TABLES):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def assert_same_bag(spark_df, expected_rows):
-    got = bag(spark_df.collect())
-    want = bag(expected_rows)
-    if got != want:
-        missing = list((want - got).items())[:5]
-        extra = list((got - want).items())[:5]
-        raise AssertionError(
-            f"bags differ: {sum(got.values())} rows vs {sum(want.values())} expected; "
-            f"missing {missing}; unexpected {extra}"
-        )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.plans import feed_jobs, layout_jobs, number_jobs, text_jobs
 
-from conftest import assert_same_bag, duckdb_rows
+from support import assert_same_bag, duckdb_rows
 
 CASES = [
     (number_jobs.parse_int_lines, number_jobs.parse_int_lines_sql()),

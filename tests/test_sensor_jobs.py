@@ -6,7 +6,7 @@ import pytest
 
 from tideline.plans import sensor_jobs as sj
 
-from conftest import assert_same_bag, duckdb_rows
+from support import assert_same_bag, duckdb_rows
 
 CASES = [
     (sj.running_sum, sj.RUNNING_SUM_SQL),

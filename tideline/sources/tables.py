@@ -35,16 +35,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(
     spark: SparkSession,
-    path: str,
+    folder: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """Parquet files under ``path`` (a folder or one file) read as a stream.
+    """Parquet files of table ``name`` in ``folder`` read as a stream.
 
-    New files dropped into a folder are picked up in modification-time order;
+    By default only ``<name>.parquet`` is read, as one micro-batch; pass
+    ``file_glob`` (for example ``"*.parquet"``) to read a landing folder, and
+    its subfolders, that files keep arriving in. Files are taken in modification-time order;
     ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option(
+        "pathGlobFilter", file_glob or f"{name}.parquet"
+    )
+    if file_glob:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)

@@ -1,0 +1,136 @@
+"""Keyed running state on streams: one accumulator per key, one output row per input row.
+
+Spark's streaming ``groupBy().agg()`` emits once per key per micro-batch, not
+once per record, and window functions are not allowed on streams. The stream
+forms of the running aggregates therefore use ``applyInPandasWithState``: each
+key's rows of a micro-batch are sorted by the order column and folded into the
+key's state with vectorised numpy, and every row is emitted once, in append
+mode. State lives in the state store and is checkpointed with the query; it
+never expires.
+
+A key's rows of one micro-batch are handled by one task, so the batch size
+(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds the work a hot key
+puts on a task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+RUNNING_SCHEMA = (
+    "seq BIGINT, id STRING, ts BIGINT, vc INT, run_sum BIGINT, run_max INT, run_min INT, "
+    "first_time BIGINT, max_by_value INT, max_by_time BIGINT, min_by_value INT, min_by_time BIGINT"
+)
+_STATE_SCHEMA = (
+    "has_first BOOLEAN, first_time BIGINT, n_values BIGINT, total BIGINT, "
+    "hi INT, hi_time BIGINT, lo INT, lo_time BIGINT"
+)
+
+
+def _nullable(values: np.ndarray, present: np.ndarray, dtype: str) -> pd.arrays.IntegerArray:
+    """Integer column with nulls where ``present`` is false (Arrow turns the mask into nulls)."""
+    return pd.arrays.IntegerArray(np.where(present, values, 0).astype(dtype.lower()), ~present)
+
+
+def _as_int(x) -> int | None:
+    if x is None or (isinstance(x, float) and np.isnan(x)):
+        return None
+    return int(x)
+
+
+def _extreme(v, valid, ts, prior, prior_time, have_prior, better):
+    """Running extreme and the time of its earliest holder, starting from a prior state."""
+    n = len(v)
+    fill = -np.inf if better is np.greater else np.inf
+    acc = np.maximum.accumulate if better is np.greater else np.minimum.accumulate
+    start = float(prior) if have_prior else fill
+    run = acc(np.concatenate([[start], np.where(valid, v, fill)]))
+    before, cur = run[:-1], run[1:]
+    wins = valid & better(v, before)
+    idx = np.maximum.accumulate(np.where(wins, np.arange(n), -1))
+    time = np.where(idx >= 0, ts[np.maximum(idx, 0)], np.nan if prior_time is None else float(prior_time))
+    return cur, time
+
+
+def _running_fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    if state.exists:
+        has_first, first_time, n_values, total, hi, hi_time, lo, lo_time = state.get
+    else:
+        has_first, first_time, n_values, total, hi, hi_time, lo, lo_time = False, None, 0, 0, None, None, None, None
+
+    v = pdf["vc"].to_numpy(dtype="float64", na_value=np.nan)
+    ts = pdf["ts"].to_numpy(dtype="float64", na_value=np.nan)
+    valid = ~np.isnan(v)
+    if not has_first:
+        has_first, first_time = True, _as_int(ts[0])
+
+    counts = n_values + np.cumsum(valid)
+    sums = total + np.cumsum(np.where(valid, v, 0).astype("int64"))
+    some = counts > 0
+    hi_run, hi_t = _extreme(v, valid, ts, hi, hi_time, n_values > 0, np.greater)
+    lo_run, lo_t = _extreme(v, valid, ts, lo, lo_time, n_values > 0, np.less)
+
+    first = np.full(len(pdf), np.nan if first_time is None else float(first_time))
+    out = pd.DataFrame(
+        {
+            "seq": pdf["seq"].to_numpy(dtype="int64"),
+            "id": pdf["id"].to_numpy(),
+            "ts": _nullable(ts, ~np.isnan(ts), "Int64"),
+            "vc": _nullable(v, valid, "Int32"),
+            "run_sum": _nullable(sums, some, "Int64"),
+            "run_max": _nullable(hi_run, some, "Int32"),
+            "run_min": _nullable(lo_run, some, "Int32"),
+            "first_time": _nullable(first, ~np.isnan(first), "Int64"),
+            "max_by_value": _nullable(hi_run, some, "Int32"),
+            "max_by_time": _nullable(hi_t, some & ~np.isnan(hi_t), "Int64"),
+            "min_by_value": _nullable(lo_run, some, "Int32"),
+            "min_by_time": _nullable(lo_t, some & ~np.isnan(lo_t), "Int64"),
+        }
+    )
+    last = len(pdf) - 1
+    n_after = int(counts[last])
+    state.update(
+        (
+            has_first,
+            first_time,
+            n_after,
+            int(sums[last]),
+            _as_int(hi_run[last]) if n_after else None,
+            _as_int(hi_t[last]) if n_after else None,
+            _as_int(lo_run[last]) if n_after else None,
+            _as_int(lo_t[last]) if n_after else None,
+        )
+    )
+    yield out
+
+
+def running_state(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream of ``(seq, id, ts, vc)`` to one row per reading with all running aggregates.
+
+    Columns as :data:`RUNNING_SCHEMA`: the reading itself, ``run_sum``,
+    ``run_max``, ``run_min``, ``first_time`` (ts of the key's first reading) and
+    the value and time of the max-by and min-by winners (earliest on ties).
+    """
+    return readings.select("seq", "id", "ts", "vc").groupBy(key).applyInPandasWithState(
+        _running_fold, RUNNING_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _count_occurrences(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    k = sum(len(b) for b in batches)
+    before = state.get[0] if state.exists else 0
+    state.update((before + k,))
+    yield pd.DataFrame({"word": np.full(k, key[0], dtype=object), "cnt": np.arange(before + 1, before + k + 1, dtype="int64")})
+
+
+def running_word_count(words: DataFrame) -> DataFrame:
+    """Stream of ``word`` rows to ``(word, cnt)``: the count so far at every occurrence."""
+    return words.select("word").groupBy("word").applyInPandasWithState(
+        _count_occurrences, "word STRING, cnt BIGINT", "n BIGINT", "append", GroupStateTimeout.NoTimeout
+    )
