@@ -77,3 +77,27 @@ def test_reference_fixtures(spark):
     assert rows(sj.running_reduce_of(ties)) == [("s1", 30, 5), ("s1", 10, 14), ("s1", 50, 23), ("s1", 20, 25), ("s1", 40, 27)]
     rendered = sj.sink_render_of(sensor4, label="main").orderBy("seq").first()["value"]
     assert rendered == "main> WaterSensor{id='s1', ts=1, vc=1}"
+
+
+@pytest.mark.parametrize("associative,rows_per_split", [(False, 1 << 20), (True, 1 << 20), (True, 5)])
+def test_fold_with_user_function(spark, odd_dir, associative, rows_per_split):
+    """The default fold equals the reduce job's SQL, sequential or split into ranges."""
+    df = sj.readings(spark, odd_dir)
+    got = sj.running_fold_custom_of(df, associative=associative, rows_per_split=rows_per_split, max_hot_keys=30)
+    assert_same_bag(got, duckdb_rows(odd_dir, sj.RUNNING_REDUCE_SQL))
+
+
+def test_fold_with_non_commutative_function(spark):
+    """A fold that concatenates shows the order of application: seq order within a sensor."""
+    from tideline.operators.fold import running_fold
+    from tideline.sources.generators import from_elements
+
+    rows = [("a", "x"), ("b", "p"), ("a", "y"), ("a", "z"), ("b", "q")]
+    df = from_elements(spark, rows, "id STRING, s STRING")
+
+    def concat(acc, cur):
+        return {"id": acc["id"], "s": acc["s"] + cur["s"]}
+
+    got = sorted(tuple(r) for r in running_fold(df, concat, "id STRING, s STRING", associative=True,
+                                                  rows_per_split=1, max_hot_keys=5).collect())
+    assert got == [(0, "a", "x"), (1, "b", "p"), (2, "a", "xy"), (3, "a", "xyz"), (4, "b", "pq")]

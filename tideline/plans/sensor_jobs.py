@@ -213,3 +213,20 @@ SELECT seq, 'WaterSensor{id=''' || coalesce(id, 'null') || ''', ts=' || coalesce
        || ', vc=' || coalesce(CAST(vc AS VARCHAR), 'null') || '}' AS value
 FROM sensor_readings
 """
+
+
+# --- fold with a user function ------------------------------------------------
+
+
+def running_fold_custom_of(df: DataFrame, fn=None, associative: bool = True, **kw) -> DataFrame:
+    """Fold each sensor's readings in seq order with ``fn`` (default: newest ts, total level)."""
+    from tideline.operators.fold import newest_time_total_level, running_fold
+
+    src = df.select("seq", "id", "ts", F.col("vc").cast("bigint").alias("vc"))
+    return running_fold(
+        src, fn or newest_time_total_level, "id STRING, ts BIGINT, vc BIGINT", associative=associative, **kw
+    )
+
+
+def running_fold_custom(spark: SparkSession, base_dir: str) -> DataFrame:
+    return running_fold_custom_of(readings(spark, base_dir))
