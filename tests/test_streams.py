@@ -201,3 +201,18 @@ def test_running_word_count_resumes(spark):
         counts.update(toks)
     want = [(w, i) for w, n in counts.items() for i in range(1, n + 1)]
     assert bag(got.collect()) == bag(want)
+
+
+def test_stream_join_over_full_history(spark, odd_dir):
+    """Both feeds arrive in several micro-batches, interleaved; every pair appears once."""
+    from tideline.plans import feed_jobs
+
+    run = new_run_dir(spark, "join-test")
+    for name, pieces in (("pair_feed", 3), ("triple_feed", 2)):
+        df = spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet"))
+        for i in range(pieces):
+            df.where(F.col("seq") % pieces == i).coalesce(1).write.parquet(f"{run}/{name}/piece-{i}")
+    pairs = stream_table(spark, f"{run}/pair_feed", "pair_feed", 1, file_glob="*.parquet")
+    triples = stream_table(spark, f"{run}/triple_feed", "triple_feed", 1, file_glob="*.parquet")
+    got = stream_jobs.keyed_join_stream(spark, pairs, triples, f"{run}/job")
+    assert_same_bag(got, duckdb_rows(odd_dir, feed_jobs.KEYED_INNER_JOIN_SQL))

@@ -127,6 +127,26 @@ def union_all_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(READING_DDL).parquet(out)
 
 
+def keyed_join_stream(spark: SparkSession, pairs: DataFrame, triples: DataFrame, run: str) -> DataFrame:
+    """Inner join of two streams on ``k`` over their whole history, read back from committed files.
+
+    No watermark is set, so both sides' rows stay in the join state and match
+    partners that arrive any time later; each pair is emitted once, when its
+    second row arrives. Null keys match nothing.
+    """
+    left = pairs.select("k", F.col("seq").alias("left_seq"), "a")
+    right = triples.select("k", F.col("seq").alias("right_seq"), "b", "n")
+    joined = left.join(right, "k", "inner").select("k", "left_seq", "a", "right_seq", "b", "n")
+    out = _to_files(spark, joined, run)
+    return spark.read.schema("k BIGINT, left_seq BIGINT, a STRING, right_seq BIGINT, b STRING, n INT").parquet(out)
+
+
+def keyed_inner_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs = stream_table(spark, base_dir, "pair_feed")
+    triples = stream_table(spark, base_dir, "triple_feed")
+    return keyed_join_stream(spark, pairs, triples, new_run_dir(spark, "keyed_inner_join_stream"))
+
+
 # --- the sensor topic as a live feed ---------------------------------------
 
 

@@ -73,3 +73,9 @@ SOURCE_TEXT_STREAM_SQL = """
 SELECT CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS value
 FROM text_lines
 """
+
+
+def word_count_running_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running word count over the ``text_lines`` table as a batch: ``(word, 1..n)`` per word."""
+    lines = text_lines(spark, base_dir).select(strip_one_cr(F.col("value")).alias("value"))
+    return running_word_count_of(lines)
