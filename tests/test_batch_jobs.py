@@ -55,11 +55,13 @@ def test_split_rule(spark):
     assert got == cases
 
 
-def test_join_hot_key_salting_keeps_every_pair(spark, odd_dir):
+def test_join_hot_key_grid_keeps_every_pair_once(spark, odd_dir):
     pairs = number_jobs.read_table(spark, odd_dir, "pair_feed")
     triples = number_jobs.read_table(spark, odd_dir, "triple_feed")
-    salted = feed_jobs.join_of(pairs, triples, rows_per_split=4, max_hot_keys=25)
-    assert_same_bag(salted, duckdb_rows(odd_dir, feed_jobs.KEYED_INNER_JOIN_SQL))
+    expected = duckdb_rows(odd_dir, feed_jobs.KEYED_INNER_JOIN_SQL)
+    for split in (2, 4, 9):
+        salted = feed_jobs.join_of(pairs, triples, rows_per_split=split, max_hot_keys=25)
+        assert_same_bag(salted, expected)
 
 
 def test_running_word_count_bag(spark, odd_dir):

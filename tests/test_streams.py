@@ -203,7 +203,8 @@ def test_running_word_count_resumes(spark):
     assert bag(got.collect()) == bag(want)
 
 
-def test_stream_join_over_full_history(spark, odd_dir):
+@pytest.mark.parametrize("salted", [False, True])
+def test_stream_join_over_full_history(spark, odd_dir, salted):
     """Both feeds arrive in several micro-batches, interleaved; every pair appears once."""
     from tideline.plans import feed_jobs
 
@@ -214,5 +215,9 @@ def test_stream_join_over_full_history(spark, odd_dir):
             df.where(F.col("seq") % pieces == i).coalesce(1).write.parquet(f"{run}/{name}/piece-{i}")
     pairs = stream_table(spark, f"{run}/pair_feed", "pair_feed", 1, file_glob="*.parquet")
     triples = stream_table(spark, f"{run}/triple_feed", "triple_feed", 1, file_glob="*.parquet")
-    got = stream_jobs.keyed_join_stream(spark, pairs, triples, f"{run}/job")
+    hot = None
+    if salted:
+        # a static table of hot keys with their grid sizes, stated by the test
+        hot = spark.createDataFrame([(1000000000, 3, 2), (1000000001, 2, 1), (1, 1, 4)], "k BIGINT, left_splits BIGINT, right_splits BIGINT")
+    got = stream_jobs.keyed_join_stream(spark, pairs, triples, f"{run}/job", hot=hot)
     assert_same_bag(got, duckdb_rows(odd_dir, feed_jobs.KEYED_INNER_JOIN_SQL))

@@ -4,7 +4,7 @@ The keyed join is an inner equi-join over the full history of both inputs.
 Repeated keys give every combination, so the output of a key is the product
 of its row counts on both sides; that output is the result itself and is
 never cut. What is avoided is doing a hot key's product in one task: hot keys
-are salted on the left and their right rows are copied to every salt.
+are joined in a grid of cells salted on both sides.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.skew import MAX_HOT_KEYS, ROWS_PER_SPLIT, hot_keys
+from tideline.operators.skew import MAX_HOT_KEYS, ROWS_PER_SPLIT
 
 
 def union_all(*inputs: DataFrame) -> DataFrame:
@@ -57,31 +57,77 @@ def connect_flat_map(
     )
 
 
+def join_hot_keys(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Keys with many rows on either side, with a salt grid: ``(key, left_splits, right_splits)``.
+
+    Row counts of both sides come from one map-side combined aggregate. The
+    table holds at most ``max_hot_keys`` rows (the largest keys above
+    ``2 * rows_per_split`` rows on a side), so it is safe to broadcast.
+    """
+    sides = left.select(key, F.lit(1).alias("__l"), F.lit(0).alias("__r")).unionByName(
+        right.select(key, F.lit(0).alias("__l"), F.lit(1).alias("__r"))
+    )
+    counts = sides.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.sum("__l").alias("left_rows"), F.sum("__r").alias("right_rows")
+    )
+    biggest = F.greatest("left_rows", "right_rows")
+    hot = counts.where(biggest >= 2 * rows_per_split).orderBy(biggest.desc()).limit(max_hot_keys)
+
+    def splits(rows: str) -> Column:
+        return F.greatest(F.lit(1).cast("long"), F.ceil(F.col(rows) / F.lit(rows_per_split)).cast("long"))
+
+    return hot.select(key, splits("left_rows").alias("left_splits"), splits("right_rows").alias("right_splits"))
+
+
+def _place(df: DataFrame, hot: DataFrame, key: str, own: str, other: str, salt_by: Column) -> DataFrame:
+    """Salt rows of hot keys by a stable hash into ``own`` cells; copy them to every ``other`` cell."""
+    placed = df.join(F.broadcast(hot), key, "left")
+    own_salt = F.when(F.col(f"{own}_splits").isNull(), F.lit(0).cast("long")).otherwise(
+        F.pmod(F.xxhash64(salt_by), F.col(f"{own}_splits"))
+    )
+    copies = F.explode(
+        F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(f"{other}_splits"), F.lit(1).cast("long")) - 1)
+    )
+    return (
+        placed.withColumn(f"__{own}_cell", own_salt)
+        .withColumn(f"__{other}_cell", copies)
+        .drop("left_splits", "right_splits")
+    )
+
+
 def keyed_inner_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     rows_per_split: int = ROWS_PER_SPLIT,
     max_hot_keys: int = MAX_HOT_KEYS,
-    salt_by: str | None = None,
+    left_salt: str | None = None,
+    right_salt: str | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner equi-join on ``key``; null keys match nothing.
+    """Inner equi-join on ``key``; null keys match nothing; every matching pair once.
 
-    Keys with many left rows are split into ``ceil(rows / rows_per_split)``
-    salts (chosen from ``salt_by``, a stable per-row column, so retries place
-    rows identically); each right row of such a key is copied once per salt.
-    Every other key joins with salt 0. The table of hot keys is bounded by
-    ``max_hot_keys`` and broadcast.
+    A hot key with ``p`` left and ``q`` right splits is joined in a ``p x q``
+    grid of cells: a left row is hashed to one row of the grid (from
+    ``left_salt``, a stable per-row column, so retries place rows identically)
+    and copied to its ``q`` cells, a right row likewise to the ``p`` cells of
+    its column, so each pair meets in exactly one cell and the key's product is
+    spread over ``p * q`` tasks. Other keys join in one cell. ``hot`` may be
+    given (for example on streams, where it cannot be counted); by default it
+    is :func:`join_hot_keys`.
     """
     lk = left.where(F.col(key).isNotNull())
     rk = right.where(F.col(key).isNotNull())
-    hot = F.broadcast(hot_keys(lk, key, None, rows_per_split, max_hot_keys).select(key, "splits"))
-    salt_src = F.col(salt_by) if salt_by else F.monotonically_increasing_id()
-    lsalted = lk.join(hot, key, "left").withColumn(
-        "__salt", F.when(F.col("splits").isNull(), F.lit(0).cast("long")).otherwise(F.pmod(F.xxhash64(salt_src), F.col("splits")))
-    ).drop("splits")
-    rsalted = rk.join(hot, key, "left").withColumn(
-        "__salt",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("splits"), F.lit(1).cast("long")) - 1)),
-    ).drop("splits")
-    return lsalted.join(rsalted, [key, "__salt"], "inner").drop("__salt")
+    if hot is None:
+        hot = join_hot_keys(lk, rk, key, rows_per_split, max_hot_keys)
+    lsalt = F.col(left_salt) if left_salt else F.monotonically_increasing_id()
+    rsalt = F.col(right_salt) if right_salt else F.monotonically_increasing_id()
+    lp = _place(lk, hot, key, "left", "right", lsalt)
+    rp = _place(rk, hot, key, "right", "left", rsalt)
+    return lp.join(rp, [key, "__left_cell", "__right_cell"], "inner").drop("__left_cell", "__right_cell")

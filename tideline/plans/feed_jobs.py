@@ -16,7 +16,7 @@ def join_of(pairs: DataFrame, triples: DataFrame, **kw) -> DataFrame:
     """Every matching pair of left and right rows on equal, non-null ``k``."""
     left = pairs.select("k", F.col("seq").alias("left_seq"), "a")
     right = triples.select("k", F.col("seq").alias("right_seq"), "b", "n")
-    return keyed_inner_join(left, right, "k", salt_by="left_seq", **kw).select(*JOIN_COLUMNS)
+    return keyed_inner_join(left, right, "k", left_salt="left_seq", right_salt="right_seq", **kw).select(*JOIN_COLUMNS)
 
 
 def keyed_inner_join_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.sensor import READING_DDL, decode_utf8
-from tideline.operators.combine import union_all
+from tideline.operators.combine import keyed_inner_join, union_all
 from tideline.operators.routing import first_match_route
 from tideline.plans import topic_jobs
 from tideline.session import new_run_dir
@@ -127,16 +127,25 @@ def union_all_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(READING_DDL).parquet(out)
 
 
-def keyed_join_stream(spark: SparkSession, pairs: DataFrame, triples: DataFrame, run: str) -> DataFrame:
+def keyed_join_stream(
+    spark: SparkSession, pairs: DataFrame, triples: DataFrame, run: str, hot: DataFrame | None = None
+) -> DataFrame:
     """Inner join of two streams on ``k`` over their whole history, read back from committed files.
 
     No watermark is set, so both sides' rows stay in the join state and match
     partners that arrive any time later; each pair is emitted once, when its
-    second row arrives. Null keys match nothing.
+    second row arrives. Null keys match nothing. ``hot`` is an optional static
+    table ``(k, left_splits, right_splits)`` of keys known to be hot: their
+    rows and join state are spread over a grid of cells (see
+    :func:`tideline.operators.combine.keyed_inner_join`).
     """
     left = pairs.select("k", F.col("seq").alias("left_seq"), "a")
     right = triples.select("k", F.col("seq").alias("right_seq"), "b", "n")
-    joined = left.join(right, "k", "inner").select("k", "left_seq", "a", "right_seq", "b", "n")
+    if hot is None:
+        joined = left.join(right, "k", "inner")
+    else:
+        joined = keyed_inner_join(left, right, "k", left_salt="left_seq", right_salt="right_seq", hot=hot)
+    joined = joined.select("k", "left_seq", "a", "right_seq", "b", "n")
     out = _to_files(spark, joined, run)
     return spark.read.schema("k BIGINT, left_seq BIGINT, a STRING, right_seq BIGINT, b STRING, n INT").parquet(out)
 
