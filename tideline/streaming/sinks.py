@@ -100,14 +100,21 @@ def append_jdbc(
     properties: dict[str, str],
     batch_rows: int = 100,
     retries: int = 3,
+    max_connections: int = 8,
 ) -> None:
     """Insert ``batch`` into ``table`` in JDBC batches of ``batch_rows``, retrying a failed write.
 
+    At most ``max_connections`` tasks write at once (Spark coalesces the batch
+    to that many partitions), so a large cluster does not flood the database.
     A retried write may insert rows of the failed attempt again; none is lost.
     """
     for attempt in range(retries + 1):
         try:
-            batch.write.option("batchsize", batch_rows).jdbc(url, table, "append", properties)
+            (
+                batch.write.option("batchsize", batch_rows)
+                .option("numPartitions", max_connections)
+                .jdbc(url, table, "append", properties)
+            )
             return
         except Exception:
             if attempt == retries:
@@ -124,6 +131,7 @@ def jdbc_sink(
     batch_rows: int = 100,
     retries: int = 3,
     flush_interval: str = "3 seconds",
+    max_connections: int = 8,
 ) -> DataStreamWriter:
     """Append every micro-batch to a JDBC table by plain inserts (no upsert).
 
@@ -134,7 +142,7 @@ def jdbc_sink(
     props = dict(properties or {})
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_jdbc(batch, url, table, props, batch_rows, retries)
+        append_jdbc(batch, url, table, props, batch_rows, retries, max_connections)
 
     return (
         df.writeStream.foreachBatch(write_batch)
