@@ -57,15 +57,32 @@ def _extreme(v, valid, ts, prior, prior_time, have_prior, better):
     return cur, time
 
 
+def _columns(batches: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
+    """The key's rows of this micro-batch as numpy columns, in ``seq`` order."""
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    cols = {
+        "seq": pdf["seq"].to_numpy(dtype="int64"),
+        "id": pdf["id"].to_numpy(),
+        "ts": pdf["ts"].to_numpy(dtype="float64", na_value=np.nan),
+        "vc": pdf["vc"].to_numpy(dtype="float64", na_value=np.nan),
+    }
+    seq = cols["seq"]
+    if len(seq) > 1 and not np.all(seq[1:] > seq[:-1]):
+        order = np.argsort(seq, kind="stable")
+        cols = {k: v[order] for k, v in cols.items()}
+    return cols
+
+
 def _running_fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
     if state.exists:
         has_first, first_time, n_values, total, hi, hi_time, lo, lo_time = state.get
     else:
         has_first, first_time, n_values, total, hi, hi_time, lo, lo_time = False, None, 0, 0, None, None, None, None
 
-    v = pdf["vc"].to_numpy(dtype="float64", na_value=np.nan)
-    ts = pdf["ts"].to_numpy(dtype="float64", na_value=np.nan)
+    cols = _columns(batches)
+    v, ts = cols["vc"], cols["ts"]
+    n = len(v)
     valid = ~np.isnan(v)
     if not has_first:
         has_first, first_time = True, _as_int(ts[0])
@@ -76,11 +93,11 @@ def _running_fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     hi_run, hi_t = _extreme(v, valid, ts, hi, hi_time, n_values > 0, np.greater)
     lo_run, lo_t = _extreme(v, valid, ts, lo, lo_time, n_values > 0, np.less)
 
-    first = np.full(len(pdf), np.nan if first_time is None else float(first_time))
+    first = np.full(n, np.nan if first_time is None else float(first_time))
     out = pd.DataFrame(
         {
-            "seq": pdf["seq"].to_numpy(dtype="int64"),
-            "id": pdf["id"].to_numpy(),
+            "seq": cols["seq"],
+            "id": cols["id"],
             "ts": _nullable(ts, ~np.isnan(ts), "Int64"),
             "vc": _nullable(v, valid, "Int32"),
             "run_sum": _nullable(sums, some, "Int64"),
@@ -93,7 +110,7 @@ def _running_fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
             "min_by_time": _nullable(lo_t, some & ~np.isnan(lo_t), "Int64"),
         }
     )
-    last = len(pdf) - 1
+    last = n - 1
     n_after = int(counts[last])
     state.update(
         (
