@@ -69,10 +69,17 @@ def test_text_files_round_trip_keeps_inner_cr_and_drops_line_ending(spark):
     assert sorted(got) == sorted(["a\rb", "crlf", "", "tab\there", "  spaced  "])
 
 
-def test_hour_bucket_uses_utc_hours(spark):
-    df = spark.createDataFrame([("2026-03-02 07:59:59",), ("2026-03-02 08:00:00",)], "t STRING")
-    got = [r.b for r in df.select(sinks.hour_bucket(F.to_timestamp("t")).alias("b")).collect()]
-    assert got == ["2026-03-02 07", "2026-03-02 08"]
+def test_hour_bucket_uses_utc_hours_in_any_session_zone(spark):
+    micros = [1772438399_000000, 1772438400_000000, -1]  # 2026-03-02 07:59:59, 08:00:00 UTC; 1969-12-31 23:59:59
+    df = spark.createDataFrame([(m,) for m in micros], "m BIGINT").select(F.timestamp_micros("m").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r.b for r in df.select(sinks.hour_bucket(F.col("t")).alias("b")).collect()]
+            assert got == ["2026-03-02 07", "2026-03-02 08", "1969-12-31 23"], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_kafka_records_key_is_text_before_first_comma(spark):

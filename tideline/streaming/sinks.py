@@ -49,8 +49,14 @@ def file_sink(
 
 
 def hour_bucket(t: Column) -> Column:
-    """Hour label ``yyyy-MM-dd HH`` of a timestamp, in the session time zone."""
-    return F.date_format(t, "yyyy-MM-dd HH")
+    """Hour label ``yyyy-MM-dd HH`` of a timestamp in UTC, whatever the session time zone.
+
+    Computed from hours since the epoch: the day part goes through a DATE,
+    which formats the same in every zone.
+    """
+    hours = F.floor(F.unix_micros(t) / F.lit(3_600_000_000))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hours / 24).cast("int"))
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), F.lpad(F.pmod(hours, 24).cast("string"), 2, "0"))
 
 
 def hourly_text_sink(
@@ -58,17 +64,19 @@ def hourly_text_sink(
     time_col: str,
     checkpoint: str,
     max_records_per_file: int = 16_384,
-    roll_interval: str = "1 minute",
+    commit_interval: str = COMMIT_INTERVAL,
 ) -> DataStreamWriter:
-    """UTF-8 text files in one folder per hour of ``time_col`` (``bucket=<hour>``).
+    """UTF-8 text files in one folder per UTC hour of ``time_col`` (``bucket=<hour>``).
 
-    Late rows go to the folder of their own hour. Files roll per micro-batch
-    (``roll_interval``) and after ``max_records_per_file`` lines, which at the
-    line sizes of sensor feeds is about 1 MiB.
+    Late rows go to the folder of their own hour. Every commit (each
+    ``commit_interval``, well under a minute) closes the files it wrote, and a
+    file also closes after ``max_records_per_file`` lines, which at the line
+    sizes of sensor feeds is about 1 MiB. Files become visible to readers only
+    through the sink's commit log.
     """
     bucketed = lines.select("value", hour_bucket(F.col(time_col)).alias("bucket"))
     return file_sink(bucketed, checkpoint, "text", ["bucket"], max_records_per_file).trigger(
-        processingTime=roll_interval
+        processingTime=commit_interval
     )
 
 
