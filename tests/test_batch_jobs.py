@@ -17,6 +17,7 @@ CASES = [
     (number_jobs.split_by_filter, number_jobs.split_by_filter_sql()),
     (number_jobs.partition_custom, number_jobs.partition_custom_sql()),
     (number_jobs.connect_co_map, number_jobs.connect_co_map_sql()),
+    (number_jobs.connect_co_flat_map, number_jobs.connect_co_flat_map_sql()),
     (text_jobs.tokenize, text_jobs.TOKENIZE_SQL),
     (feed_jobs.keyed_inner_join_job, feed_jobs.KEYED_INNER_JOIN_SQL),
     (feed_jobs.keyed_join_render, feed_jobs.KEYED_JOIN_RENDER_SQL),

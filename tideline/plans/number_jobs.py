@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.numbers import parse_any_script_int
-from tideline.functions.text import split_on_spaces
+from tideline.functions.text import split_on_spaces, strip_one_cr
 from tideline.operators import combine, distribution, routing
 from tideline.operators.rich import AddOne, TaskFunction, rich_map
 from tideline.sources.tables import read_table
@@ -90,7 +90,7 @@ def connect_co_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The number side gives one row per valid integer (its plain decimal form)
     and none for an invalid line; the text side gives one row per token of the
-    line.
+    line (one trailing carriage return removed, as for every text line).
     """
     numbers = number_lines(spark, base_dir)
     texts = read_table(spark, base_dir, "text_lines")
@@ -99,7 +99,7 @@ def connect_co_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
         numbers,
         texts,
         lambda d: F.when(num.isNotNull(), F.array(num.cast("string"))).otherwise(F.array().cast("array<string>")),
-        lambda d: split_on_spaces(F.col("value")),
+        lambda d: split_on_spaces(strip_one_cr(F.col("value"))),
     )
 
 
@@ -144,3 +144,13 @@ def connect_co_map_sql() -> str:
         f"SELECT '{FROM_NUMBERS}' || CAST(v AS VARCHAR) AS value FROM (SELECT {_valid_int_sql()} AS v FROM number_lines) "
         f"WHERE v IS NOT NULL UNION ALL SELECT '{FROM_LETTERS}' || value FROM text_lines"
     )
+
+
+def connect_co_flat_map_sql() -> str:
+    from tideline.plans.text_jobs import TOKENS_SQL
+
+    return (
+        TOKENS_SQL
+        + f"SELECT CAST(v AS VARCHAR) AS value FROM (SELECT {_valid_int_sql()} AS v FROM number_lines) WHERE v IS NOT NULL "
+        "UNION ALL SELECT unnest(words) AS value FROM arrays"
+    )

@@ -353,3 +353,9 @@ FROM sensor_readings
 """
 
 COMMITTED_READINGS_SQL = "SELECT seq, id, ts, vc FROM sensor_readings"
+
+LINES_TO_KAFKA_SQL = """
+SELECT 'ws' AS topic, CAST(NULL AS BLOB) AS "key",
+       encode(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END) AS "value"
+FROM text_lines
+"""
