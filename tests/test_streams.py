@@ -221,3 +221,13 @@ def test_stream_join_over_full_history(spark, odd_dir, salted):
         hot = spark.createDataFrame([(1000000000, 3, 2), (1000000001, 2, 1), (1, 1, 4)], "k BIGINT, left_splits BIGINT, right_splits BIGINT")
     got = stream_jobs.keyed_join_stream(spark, pairs, triples, f"{run}/job", hot=hot)
     assert_same_bag(got, duckdb_rows(odd_dir, feed_jobs.KEYED_INNER_JOIN_SQL))
+
+
+def test_bounded_dedup_horizon_still_drops_near_copies(spark, odd_dir):
+    run = new_run_dir(spark, "dedup-horizon-test")
+    stream = topic_jobs.drop_redeliveries(stream_table(spark, odd_dir, "sensor_topic"), horizon="1 hour")
+    from tideline.streaming import sinks
+
+    sinks.drain(sinks.file_sink(stream, f"{run}/ck"), f"{run}/out")
+    got = spark.read.parquet(f"{run}/out")
+    assert_same_bag(got, duckdb_rows(odd_dir, topic_jobs.KAFKA_REDELIVERY_DEDUP_SQL))

@@ -10,9 +10,8 @@ from row to row, across Arrow batches, so memory stays bounded whatever the
 size of a key. A key's rows are folded by one task, in order.
 
 When ``fn`` is associative (``fn(fn(a, b), c) == fn(a, fn(b, c))``), hot keys
-are cut into contiguous ranges of ``order`` that are folded in parallel; the
-results of earlier ranges are folded per key (a few rows per key) and applied
-to each row of a range with one more call of ``fn``.
+are cut into contiguous ranges of ``order`` that are folded in parallel, each
+starting from the folded result of the key's earlier ranges.
 """
 
 from __future__ import annotations
@@ -31,22 +30,43 @@ _GK = "__group"
 _BLK = "__range"
 
 
-def _fold_sorted(fn: Fold, fields: Sequence[str], order: str, segment: Sequence[str]):
-    """mapInPandas body: fold consecutive rows of equal ``segment`` columns."""
+def _fold_sorted(fn: Fold, fields: Sequence[str], order: str, segment: Sequence[str], last_only: bool = False):
+    """mapInPandas body: fold consecutive rows of equal ``segment`` columns.
+
+    A segment starts from the fields of its first row, or from the
+    ``__pre_<field>`` columns when ``__has_pre`` is true (the result of all
+    earlier ranges of the key). With ``last_only`` only each segment's final
+    result is emitted.
+    """
+    pre_cols = [f"__pre_{f}" for f in fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, acc = None, None
+        current, acc, pending = None, None, None
         for pdf in batches:
             out = []
+            has_pre = "__has_pre" in pdf.columns
             for row in pdf.to_dict("records"):
                 seg = tuple(_hashable(row[c]) for c in segment)
                 cur = {f: _clean(row[f]) for f in fields}
                 if seg != current:
-                    current, acc = seg, cur
+                    if last_only and pending is not None:
+                        out.append(pending)
+                    current = seg
+                    if has_pre and row["__has_pre"] is True:
+                        acc = fn({f: _clean(row[p]) for f, p in zip(fields, pre_cols)}, cur)
+                    else:
+                        acc = cur
                 else:
                     acc = fn(acc, cur)
-                out.append({order: row[order], **acc, **{c: row[c] for c in segment}})
-            yield pd.DataFrame(out, columns=[order, *fields, *segment])
+                result = {order: row[order], **acc, **{c: row[c] for c in segment}}
+                if last_only:
+                    pending = result
+                else:
+                    out.append(result)
+            if out:
+                yield pd.DataFrame(out, columns=[order, *fields, *segment])
+        if last_only and pending is not None:
+            yield pd.DataFrame([pending], columns=[order, *fields, *segment])
 
     return run
 
@@ -71,36 +91,40 @@ def running_fold(
     rows_per_split: int = ROWS_PER_SPLIT,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
-    """``order`` plus the folded fields (``fields_ddl``, e.g. ``"id STRING, ts BIGINT, vc BIGINT"``)."""
+    """``order`` plus the folded fields (``fields_ddl``, e.g. ``"id STRING, ts BIGINT, vc BIGINT"``).
+
+    With ``associative``: pass 1 folds only the rows of hot keys, range by
+    range, keeping each range's final result; these are folded per key into
+    the result of all earlier ranges (a few rows per key); pass 2 folds every
+    row once, each hot range starting from its earlier-ranges result.
+    """
     fields = [f.strip().split(" ")[0] for f in fields_ddl.split(",")]
     order_type = df.schema[order].dataType.simpleString()
     gk_type = "struct<is_null:boolean,value:" + df.schema[key].dataType.simpleString() + ">"
     rows = df.select(order, *fields).withColumn(_GK, group_key(df, key))
+    schema = f"{order} {order_type}, {fields_ddl}, {_GK} {gk_type}, {_BLK} BIGINT"
 
-    if not associative:
-        rows = rows.withColumn(_BLK, F.lit(0).cast("long"))
-    else:
-        hot = hot_keys(rows, _GK, order, rows_per_split, max_hot_keys).select(_GK, "order_lo", "order_width")
-        rows = rows.join(F.broadcast(hot), _GK, "left").withColumn(
-            _BLK,
-            F.when(
-                F.col("order_width").isNotNull(),
-                F.floor((F.col(order) - F.col("order_lo")) / F.col("order_width")),
-            ).otherwise(F.lit(0)).cast("long"),
-        ).drop("order_lo", "order_width")
+    def fold(frame: DataFrame, last_only: bool = False) -> DataFrame:
+        return (
+            frame.repartition(_GK, _BLK)
+            .sortWithinPartitions(_GK, _BLK, order)
+            .mapInPandas(_fold_sorted(fn, fields, order, [_GK, _BLK], last_only), schema)
+        )
 
-    schema = f"{order} {order_type}, {fields_ddl}, {_GK} {gk_type}, {_BLK} BIGINT"
-    local = (
-        rows.repartition(_GK, _BLK)
-        .sortWithinPartitions(_GK, _BLK, order)
-        .mapInPandas(_fold_sorted(fn, fields, order, [_GK, _BLK]), schema)
-    )
     if not associative:
-        return local.select(order, *fields)
+        return fold(rows.withColumn(_BLK, F.lit(0).cast("long"))).select(order, *fields)
+
+    hot = hot_keys(rows, _GK, order, rows_per_split, max_hot_keys).select(_GK, "order_lo", "order_width")
+    rows = rows.join(F.broadcast(hot), _GK, "left").withColumn(
+        _BLK,
+        F.when(
+            F.col("order_width").isNotNull(),
+            F.floor((F.col(order) - F.col("order_lo")) / F.col("order_width")),
+        ).otherwise(F.lit(0)).cast("long"),
+    )
 
-    # Result of each range = its last row; fold those per key over earlier ranges.
-    last = local.groupBy(_GK, _BLK).agg(F.max_by(F.struct(*fields), F.col(order)).alias("__last"))
-    last = last.select(_GK, _BLK, *[F.col(f"__last.{f}").alias(f) for f in fields])
+    # Pass 1: final result of every range of a hot key.
+    last = fold(rows.where(F.col("order_width").isNotNull()).drop("order_lo", "order_width"), last_only=True)
 
     def earlier_ranges(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(_BLK)
@@ -115,21 +139,11 @@ def running_fold(
     pre_ddl = ", ".join(f"__pre_{d.strip()}" for d in fields_ddl.split(","))
     prefix = last.groupBy(_GK).applyInPandas(
         earlier_ranges, f"{_GK} {gk_type}, {_BLK} BIGINT, {pre_ddl}, __has_pre BOOLEAN"
-    ).where("__has_pre")
-
-    joined = local.join(prefix, [_GK, _BLK], "left")
-
-    def apply_prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                cur = {f: _clean(row[f]) for f in fields}
-                if row.get("__has_pre") is True:
-                    cur = fn({f: _clean(row[f"__pre_{f}"]) for f in fields}, cur)
-                out.append({order: row[order], **cur})
-            yield pd.DataFrame(out, columns=[order, *fields])
+    )
 
-    return joined.mapInPandas(apply_prefix, f"{order} {order_type}, {fields_ddl}")
+    # Pass 2: every row once, hot ranges starting from their prefix.
+    seeded = rows.drop("order_lo", "order_width").join(prefix, [_GK, _BLK], "left")
+    return fold(seeded).select(order, *fields)
 
 
 def newest_time_total_level(acc: dict, cur: dict) -> dict:
