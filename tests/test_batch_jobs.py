@@ -1,4 +1,4 @@
-"""Number, text, feed and layout jobs against reference SQL and placement laws."""
+"""Number, text, feed and layout jobs against SQL statements of their results and placement laws."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Sensor-reading jobs against their reference SQL, on the regular and the odd tables."""
+"""Sensor-reading jobs against SQL statements of their results, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -54,8 +54,8 @@ def test_hot_key_split_gives_unsplit_result(spark, odd_dir, rows_per_split):
     assert_same_bag(got, duckdb_rows(odd_dir, sql))
 
 
-def test_reference_fixtures(spark):
-    """Inputs of the original demos and the tie fixture, with expected rows worked out by hand."""
+def test_demo_and_tie_fixtures(spark):
+    """Small demo inputs and a fixture with ties and falling values; expected rows worked out by hand."""
     from tideline.sources.generators import from_elements
 
     sensor4 = from_elements(spark, [("s1", 1, 1), ("s1", 11, 11), ("s2", 2, 2), ("s3", 3, 3)], "id STRING, ts BIGINT, vc INT")

@@ -188,7 +188,7 @@ def test_running_word_count_resumes(spark):
     run = new_run_dir(spark, "word-count-test")
     landing = f"{run}/landing"
     # made-up lines, including empty, blank and double-spaced ones
-    first = ["hello flink", "hello world", "", "  a  b ", "hello java\r"]
+    first = ["hello river", "hello tide", "", "  a  b ", "hello delta\r"]
     second = ["hello", "   ", "a a"]
     spark.createDataFrame([(x,) for x in first], "value STRING").coalesce(1).write.text(f"{landing}/one")
     stream_jobs.running_word_count_files(spark, landing, f"{run}/job", max_files_per_trigger=1)

@@ -103,7 +103,7 @@ def connect_co_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB). Non-ASCII digits are folded to ASCII by a translate
+# The same results in SQL (DuckDB). Non-ASCII digits are folded to ASCII by a translate
 # whose table is passed in, built from the same Unicode rule as the jobs.
 def _valid_int_sql() -> str:
     from tideline.functions.numbers import _ND_FROM, _ND_TO

@@ -146,7 +146,7 @@ def sink_render(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink_render_of(readings(spark, base_dir))
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results in SQL ------------------------------------------------
 
 _W = "(PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
