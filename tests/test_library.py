@@ -91,3 +91,17 @@ def test_kafka_records_key_is_text_before_first_comma(spark):
     ]
     unkeyed = sinks.kafka_records(df, "other", keyed=False).collect()
     assert all(r.key is None and r.topic == "other" for r in unkeyed)
+
+
+def test_routes_first_match_and_independent_branches(spark):
+    from tideline.operators.routing import first_match_route, independent_branches, split_routes
+
+    df = spark.createDataFrame([("s1", 4), ("s2", -3), (None, 0), ("S1", 1)], "id STRING, v INT")
+    routed = df.withColumn("route", first_match_route([("s1", F.col("id") == "s1"), ("s2", F.col("id") == "s2")]))
+    outs = split_routes(routed, ["s1", "s2", "main"])
+    assert [tuple(r) for r in outs["s1"].collect()] == [("s1", 4)]
+    assert [tuple(r) for r in outs["s2"].collect()] == [("s2", -3)]
+    assert sorted(r.v for r in outs["main"].collect()) == [0, 1]
+    branched = independent_branches(df, [("even", F.col("v") % 2 == 0), ("odd", F.col("v") % 2 == 1), ("pos", F.col("v") > 0)])
+    got = sorted((r.v, r.branch) for r in branched.collect())
+    assert got == [(0, "even"), (1, "odd"), (1, "pos"), (4, "even"), (4, "pos")]

@@ -2,9 +2,9 @@
 
 A route is a column; the named outputs are filters of one DataFrame on it. To
 fan out to several sinks without reading the input once per output, write the
-routed DataFrame once with ``partitionBy("route")`` (see
-:func:`tideline.streaming.sinks.write_routed`), or persist it inside
-``foreachBatch``.
+routed DataFrame once with one folder per route
+(``tideline.streaming.sinks.file_sink(df, checkpoint, partition_by=["route"])``),
+or persist the micro-batch inside ``foreachBatch`` before writing each output.
 """
 
 from __future__ import annotations
@@ -27,18 +27,13 @@ def first_match_route(rules: Sequence[tuple[str, Column]], default: str = "main"
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
-def outputs(df: DataFrame, route: str = "route") -> dict[str, DataFrame]:
-    """Lazily filtered views of a routed DataFrame, keyed by route name.
+def split_routes(df: DataFrame, names: Sequence[str], route: str = "route") -> dict[str, DataFrame]:
+    """Named outputs of a routed DataFrame: one filtered view per route name.
 
-    The names are discovered from the data only when asked for; callers that
-    know their routes should filter directly.
+    Each view is lazy; writing several of them reads ``df`` once per view
+    unless ``df`` is persisted (batch) or written once partitioned by route.
     """
-
-    class _Outputs(dict):
-        def __missing__(self, name):
-            return df.where(F.col(route) == F.lit(name))
-
-    return _Outputs()
+    return {name: df.where(F.col(route) == F.lit(name)).drop(route) for name in names}
 
 
 def independent_branches(df: DataFrame, branches: Sequence[tuple[str, Column]], name: str = "branch") -> DataFrame:
