@@ -333,7 +333,7 @@ def start_readings_to_files(
     resumes from the checkpoint without losing or repeating rows.
     """
     writer, out = _readings_copy(spark, landing, run, max_files_per_trigger)
-    return writer.trigger(processingTime=interval).start(out)
+    return sinks.start(writer.trigger(processingTime=interval), out)
 
 
 def readings_to_files(spark: SparkSession, landing: str, run: str, max_files_per_trigger: int | None = 1):

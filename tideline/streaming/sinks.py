@@ -15,7 +15,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -25,9 +25,32 @@ from tideline.functions.sensor import sensor_key
 COMMIT_INTERVAL = "2 seconds"
 
 
-def drain(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, path: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets how many partitions its state is kept in.
+
+    A stateful query keeps the partition count it first started with (it is
+    recorded in the checkpoint), so the count is chosen here, from the
+    cluster's parallelism by default, rather than inherited from whatever
+    ``spark.sql.shuffle.partitions`` the session carries. Spark snapshots the
+    session settings when the query starts, so the session is restored
+    right after.
+    """
+    spark = SparkSession.getActiveSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def drain(writer: DataStreamWriter, path: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Run a query over all input available now, then stop; re-raises a query failure."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+    query = start(writer.trigger(availableNow=True), path, state_partitions)
     query.awaitTermination()
     return query
 
