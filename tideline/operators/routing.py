@@ -27,6 +27,15 @@ def first_match_route(rules: Sequence[tuple[str, Column]], default: str = "main"
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+# Sensors with outputs of their own; every other reading goes to ``main``.
+SENSOR_OUTPUTS = ("s1", "s2")
+
+
+def sensor_route(sensor_id: Column) -> Column:
+    """``s1`` or ``s2`` when the id is exactly that, else ``main`` (null ids included)."""
+    return first_match_route([(name, sensor_id == F.lit(name)) for name in SENSOR_OUTPUTS])
+
+
 def split_routes(df: DataFrame, names: Sequence[str], route: str = "route") -> dict[str, DataFrame]:
     """Named outputs of a routed DataFrame: one filtered view per route name.
 

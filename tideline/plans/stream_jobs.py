@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.sensor import READING_DDL, decode_utf8
 from tideline.operators.combine import keyed_inner_join, union_all
-from tideline.operators.routing import first_match_route
+from tideline.operators.routing import sensor_route
 from tideline.plans import topic_jobs
 from tideline.session import new_run_dir
 from tideline.sources.files import stream_text
@@ -104,9 +104,7 @@ def running_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_readings(readings: DataFrame) -> DataFrame:
     """``s1`` and ``s2`` by exact id, everything else (null included) ``main``."""
-    return readings.withColumn(
-        "route", first_match_route([("s1", F.col("id") == "s1"), ("s2", F.col("id") == "s2")])
-    )
+    return readings.withColumn("route", sensor_route(F.col("id")))
 
 
 def routed_folders(spark: SparkSession, readings: DataFrame, run: str) -> DataFrame:
@@ -219,17 +217,26 @@ def sensor_lines_to_kafka_keyed(
     With ``servers`` the records go to Kafka. Without, the job is a dry run:
     the exact records are committed to files instead, and returned.
     """
-    return _publish(spark, record_lines(_topic_stream(spark, base_dir)), "sensor_lines_to_kafka_keyed", servers, topic, True)
+    lines = record_lines(_topic_stream(spark, base_dir))
+    return publish_lines(spark, lines, new_run_dir(spark, "sensor_lines_to_kafka_keyed"), servers, topic, keyed=True)
+
 
+def publish_lines(
+    spark: SparkSession, lines: DataFrame, run: str, servers: str | None, topic: str = "ws", keyed: bool = False
+) -> DataFrame:
+    """Publish a stream of ``line`` rows as Kafka records, restartable from ``run``.
 
-def _publish(spark, lines: DataFrame, job: str, servers: str | None, topic: str, keyed: bool) -> DataFrame:
+    With ``servers`` the records go to the Kafka topic and the topic is read
+    back. Without, the job is a dry run: the exact records (``topic``, ``key``,
+    ``value``) are committed to files under ``run`` and returned.
+    """
     records = sinks.kafka_records(lines, topic, keyed)
-    run = new_run_dir(spark, job)
     if servers:
         sinks.drain(sinks.kafka_sink(records, servers, f"{run}/checkpoint"))
-        return records.sparkSession.read.format("kafka").option("kafka.bootstrap.servers", servers).option(
-            "subscribe", topic
-        ).load().select("topic", "key", "value")
+        return (
+            spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+            .load().select("topic", "key", "value")
+        )
     out = _to_files(spark, records, run)
     return spark.read.schema("topic STRING, key BINARY, value BINARY").parquet(out)
 
@@ -308,14 +315,7 @@ def lines_to_kafka_files(
 ) -> DataFrame:
     """Publish every landed line as an unkeyed record (dry run to files without ``servers``)."""
     lines = stream_text(spark, landing).withColumnRenamed("value", "line")
-    records = sinks.kafka_records(lines, topic, keyed=False)
-    if servers:
-        sinks.drain(sinks.kafka_sink(records, servers, f"{run}/checkpoint"))
-        return spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option(
-            "subscribe", topic
-        ).load().select("topic", "key", "value")
-    out = _to_files(spark, records, run)
-    return spark.read.schema("topic STRING, key BINARY, value BINARY").parquet(out)
+    return publish_lines(spark, lines, run, servers, topic, keyed=False)
 
 
 def _readings_copy(spark: SparkSession, landing: str, run: str, max_files_per_trigger: int | None):
