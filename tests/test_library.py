@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -105,3 +107,26 @@ def test_routes_first_match_and_independent_branches(spark):
     branched = independent_branches(df, [("even", F.col("v") % 2 == 0), ("odd", F.col("v") % 2 == 1), ("pos", F.col("v") > 0)])
     got = sorted((r.v, r.branch) for r in branched.collect())
     assert got == [(0, "even"), (1, "odd"), (1, "pos"), (4, "even"), (4, "pos")]
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    from tideline.session import checkpoint_root
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert checkpoint_root(spark) == root.rstrip("/")
+    assert new_run_dir(spark, "job").startswith(root.rstrip("/") + "/tideline/job/")
+    assert new_run_dir(spark, "job") != new_run_dir(spark, "job")
+
+
+def test_state_partitions_are_chosen_at_start_and_session_restored(spark):
+    run = new_run_dir(spark, "partitions-test")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.createDataFrame([("a",), ("b",), ("a",)], "word STRING").coalesce(1).write.parquet(f"{run}/in")
+    from tideline.streaming.state import running_word_count
+
+    words = spark.readStream.schema("word STRING").parquet(f"{run}/in")
+    sinks.drain(sinks.file_sink(running_word_count(words), f"{run}/ck"), f"{run}/out", state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state_dirs = glob.glob(f"{run.replace('file:', '')}/ck/state/0/*")
+    assert sorted(int(x.rsplit("/", 1)[1]) for x in state_dirs if x.rsplit("/", 1)[1].isdigit()) == [0, 1, 2]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect()) == [("a", 1), ("a", 2), ("b", 1)]

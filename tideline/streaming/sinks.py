@@ -84,20 +84,24 @@ def hour_bucket(t: Column) -> Column:
 
 def hourly_text_sink(
     lines: DataFrame,
-    time_col: str,
+    time_col: str | None,
     checkpoint: str,
     max_records_per_file: int = 16_384,
     commit_interval: str = COMMIT_INTERVAL,
 ) -> DataStreamWriter:
     """UTF-8 text files in one folder per UTC hour of ``time_col`` (``bucket=<hour>``).
 
+    With ``time_col=None`` the hour is the processing time at which the row is
+    written (wall-clock buckets); with a record-time column it is the record's.
+
     Late rows go to the folder of their own hour. Every commit (each
     ``commit_interval``, well under a minute) closes the files it wrote, and a
     file also closes after ``max_records_per_file`` lines, which at the line
     sizes of sensor feeds is about 1 MiB. Files become visible to readers only
     through the sink's commit log.
     """
-    bucketed = lines.select("value", hour_bucket(F.col(time_col)).alias("bucket"))
+    when = F.current_timestamp() if time_col is None else F.col(time_col)
+    bucketed = lines.select("value", hour_bucket(when).alias("bucket"))
     return file_sink(bucketed, checkpoint, "text", ["bucket"], max_records_per_file).trigger(
         processingTime=commit_interval
     )
