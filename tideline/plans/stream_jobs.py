@@ -30,10 +30,17 @@ def _readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_table(spark, base_dir, "sensor_readings")
 
 
+# Upper bound on Kafka records per micro-batch: keeps the rows one key brings
+# into a stateful step per batch (held by one task) bounded.
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
+
+
 def _topic_stream(spark: SparkSession, base_dir: str, servers: str | None = None, group_id: str | None = None):
     """The sensor topic as a stream: from Kafka when ``servers`` is given, else from captured records."""
     if servers:
-        return read_kafka(spark, servers, "ws", group_id, starting_offsets="earliest")
+        return read_kafka(
+            spark, servers, "ws", group_id, starting_offsets="earliest", max_offsets_per_trigger=MAX_OFFSETS_PER_TRIGGER
+        )
     return stream_table(spark, base_dir, "sensor_topic")
 
 
