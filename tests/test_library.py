@@ -130,3 +130,27 @@ def test_state_partitions_are_chosen_at_start_and_session_restored(spark):
     state_dirs = glob.glob(f"{run.replace('file:', '')}/ck/state/0/*")
     assert sorted(int(x.rsplit("/", 1)[1]) for x in state_dirs if x.rsplit("/", 1)[1].isdigit()) == [0, 1, 2]
     assert sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect()) == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_executor_functions_unpickle_without_the_package(tmp_path):
+    """Executors may not have the package installed: its functions travel by value."""
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tideline.operators.fold import newest_time_total_level
+    from tideline.streaming.state import _count_occurrences
+
+    payload = tmp_path / "fn.pkl"
+    payload.write_bytes(cloudpickle.dumps((_count_occurrences, newest_time_total_level)))
+    code = (
+        "import pickle, sys\n"
+        "count, fold = pickle.load(open(sys.argv[1], 'rb'))\n"
+        "assert fold({'id': 'a', 'ts': 1, 'vc': 2}, {'id': 'a', 'ts': 5, 'vc': None}) == {'id': 'a', 'ts': 5, 'vc': 2}\n"
+        "try:\n    import tideline\n    sys.exit(3)\nexcept ImportError:\n    pass\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code, str(payload)], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr
