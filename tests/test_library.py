@@ -154,3 +154,12 @@ def test_executor_functions_unpickle_without_the_package(tmp_path):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", code, str(payload)], cwd=tmp_path, env=env, capture_output=True, text=True)
     assert done.returncode == 0, done.stderr
+
+
+def test_console_sink_prints_every_row(spark):
+    """The printed text goes to the JVM's console; the query must take every row."""
+    run = new_run_dir(spark, "console-test")
+    spark.createDataFrame([("s1,1,1",), ("s2,2,2",)], "value STRING").write.parquet(f"{run}/in")
+    lines = spark.readStream.schema("value STRING").parquet(f"{run}/in")
+    query = sinks.drain(sinks.console_sink(lines, label="main").option("checkpointLocation", f"{run}/ck"))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
