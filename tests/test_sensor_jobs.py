@@ -101,3 +101,19 @@ def test_fold_with_non_commutative_function(spark):
     got = sorted(tuple(r) for r in running_fold(df, concat, "id STRING, s STRING", associative=True,
                                                   rows_per_split=1, max_hot_keys=5).collect())
     assert got == [(0, "a", "x"), (1, "b", "p"), (2, "a", "xy"), (3, "a", "xyz"), (4, "b", "pq")]
+
+
+def test_fold_function_sees_python_ints_and_none(spark):
+    """Nullable integer fields reach the user function as int or None, never as floats."""
+    from tideline.operators.fold import running_fold
+    from tideline.sources.generators import from_elements
+
+    df = from_elements(spark, [("a", 1772409681201, None), ("a", None, 3), ("a", 7, 4)], "id STRING, ts BIGINT, vc BIGINT")
+
+    def typed(acc, cur):
+        for v in (*acc.values(), *cur.values()):
+            assert v is None or isinstance(v, (int, str)), repr(v)
+        return {"id": acc["id"], "ts": cur["ts"], "vc": (acc["vc"] or 0) + (cur["vc"] or 0)}
+
+    got = sorted(tuple(r) for r in running_fold(df, typed, "id STRING, ts BIGINT, vc BIGINT").collect())
+    assert got == [(0, "a", 1772409681201, None), (1, "a", None, 3), (2, "a", 7, 7)]

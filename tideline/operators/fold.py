@@ -30,7 +30,20 @@ _GK = "__group"
 _BLK = "__range"
 
 
-def _fold_sorted(fn: Fold, fields: Sequence[str], order: str, segment: Sequence[str], last_only: bool = False):
+def _records(pdf: pd.DataFrame, columns: Sequence[str], integral: set[str]) -> list[dict]:
+    """Rows as dicts with Python values: integers stay integers, nulls become None."""
+    cols = {}
+    for c in columns:
+        if c in integral:
+            cols[c] = [None if v is pd.NA else int(v) for v in pdf[c].astype("Int64")]
+        else:
+            cols[c] = [None if (isinstance(v, float) and v != v) else v for v in pdf[c].tolist()]
+    return [dict(zip(columns, vals)) for vals in zip(*(cols[c] for c in columns))] if columns else []
+
+
+def _fold_sorted(
+    fn: Fold, fields: Sequence[str], integral: set[str], order: str, segment: Sequence[str], last_only: bool = False
+):
     """mapInPandas body: fold consecutive rows of equal ``segment`` columns.
 
     A segment starts from the fields of its first row, or from the
@@ -39,48 +52,43 @@ def _fold_sorted(fn: Fold, fields: Sequence[str], order: str, segment: Sequence[
     result is emitted.
     """
     pre_cols = [f"__pre_{f}" for f in fields]
+    out_cols = [order, *fields, *segment]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, acc, pending = None, None, None
         for pdf in batches:
-            out = []
             has_pre = "__has_pre" in pdf.columns
-            for row in pdf.to_dict("records"):
-                seg = tuple(_hashable(row[c]) for c in segment)
-                cur = {f: _clean(row[f]) for f in fields}
+            rows = _records(pdf, fields, integral)
+            pres = _records(pdf, pre_cols, {f"__pre_{f}" for f in integral}) if has_pre else None
+            flags = pdf["__has_pre"].tolist() if has_pre else None
+            segs = list(zip(*(pdf[c].tolist() for c in segment)))
+            orders = pdf[order].tolist()
+            out = []
+            for i, cur in enumerate(rows):
+                seg = segs[i]
                 if seg != current:
                     if last_only and pending is not None:
                         out.append(pending)
                     current = seg
-                    if has_pre and row["__has_pre"] is True:
-                        acc = fn({f: _clean(row[p]) for f, p in zip(fields, pre_cols)}, cur)
+                    if has_pre and flags[i] is True:
+                        acc = fn({f: pres[i][p] for f, p in zip(fields, pre_cols)}, cur)
                     else:
                         acc = cur
                 else:
                     acc = fn(acc, cur)
-                result = {order: row[order], **acc, **{c: row[c] for c in segment}}
+                result = (orders[i], *(acc.get(f) for f in fields), *seg)
                 if last_only:
                     pending = result
                 else:
                     out.append(result)
             if out:
-                yield pd.DataFrame(out, columns=[order, *fields, *segment])
+                yield pd.DataFrame(out, columns=out_cols)
         if last_only and pending is not None:
-            yield pd.DataFrame([pending], columns=[order, *fields, *segment])
+            yield pd.DataFrame([pending], columns=out_cols)
 
     return run
 
 
-def _clean(v):
-    return None if (v is None or (isinstance(v, float) and pd.isna(v))) else v
-
-
-def _hashable(v):
-    if isinstance(v, dict):
-        return tuple(sorted((k, _hashable(x)) for k, x in v.items()))
-    return v
-
-
 def running_fold(
     df: DataFrame,
     fn: Fold,
@@ -93,23 +101,35 @@ def running_fold(
 ) -> DataFrame:
     """``order`` plus the folded fields (``fields_ddl``, e.g. ``"id STRING, ts BIGINT, vc BIGINT"``).
 
-    With ``associative``: pass 1 folds only the rows of hot keys, range by
-    range, keeping each range's final result; these are folded per key into
-    the result of all earlier ranges (a few rows per key); pass 2 folds every
-    row once, each hot range starting from its earlier-ranges result.
+    ``fn`` sees Python values: integers as ``int``, nulls as ``None``. With
+    ``associative``: pass 1 folds only the rows of hot keys, range by range,
+    keeping each range's final result; these are folded per key into the
+    result of all earlier ranges (a few rows per key); pass 2 folds every row
+    once, each hot range starting from its earlier-ranges result.
     """
     fields = [f.strip().split(" ")[0] for f in fields_ddl.split(",")]
+    integral = {
+        f.name for f in df.schema.fields if f.name in fields and f.dataType.typeName() in ("long", "integer", "short", "byte")
+    }
     order_type = df.schema[order].dataType.simpleString()
-    gk_type = "struct<is_null:boolean,value:" + df.schema[key].dataType.simpleString() + ">"
+    key_type = df.schema[key].dataType.simpleString()
+    gk_type = f"struct<is_null:boolean,value:{key_type}>"
     rows = df.select(order, *fields).withColumn(_GK, group_key(df, key))
-    schema = f"{order} {order_type}, {fields_ddl}, {_GK} {gk_type}, {_BLK} BIGINT"
+    segment = ["__key_null", "__key", _BLK]
+    schema = f"{order} {order_type}, {fields_ddl}, __key_null BOOLEAN, __key {key_type}, {_BLK} BIGINT"
 
     def fold(frame: DataFrame, last_only: bool = False) -> DataFrame:
-        return (
-            frame.repartition(_GK, _BLK)
-            .sortWithinPartitions(_GK, _BLK, order)
-            .mapInPandas(_fold_sorted(fn, fields, order, [_GK, _BLK], last_only), schema)
+        # The group key goes to Python as plain columns, cheap to compare per row.
+        flat = frame.withColumn("__key_null", F.col(f"{_GK}.is_null")).withColumn("__key", F.col(f"{_GK}.value"))
+        folded = (
+            flat.drop(_GK)
+            .repartition(*segment)
+            .sortWithinPartitions(*segment, order)
+            .mapInPandas(_fold_sorted(fn, fields, integral, order, segment, last_only), schema)
         )
+        return folded.withColumn(
+            _GK, F.struct(F.col("__key_null").alias("is_null"), F.col("__key").alias("value"))
+        ).drop("__key_null", "__key")
 
     if not associative:
         return fold(rows.withColumn(_BLK, F.lit(0).cast("long"))).select(order, *fields)
@@ -129,10 +149,9 @@ def running_fold(
     def earlier_ranges(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(_BLK)
         acc, out = None, []
-        for row in pdf.to_dict("records"):
-            out.append({_GK: row[_GK], _BLK: row[_BLK], **{f"__pre_{f}": (acc or {}).get(f) for f in fields},
-                        "__has_pre": acc is not None})
-            cur = {f: _clean(row[f]) for f in fields}
+        for i, cur in enumerate(_records(pdf, fields, integral)):
+            out.append({_GK: pdf[_GK].iloc[i], _BLK: int(pdf[_BLK].iloc[i]),
+                        **{f"__pre_{f}": (acc or {}).get(f) for f in fields}, "__has_pre": acc is not None})
             acc = cur if acc is None else fn(acc, cur)
         return pd.DataFrame(out)
 
@@ -152,5 +171,5 @@ def newest_time_total_level(acc: dict, cur: dict) -> dict:
     Associative, so hot sensors can be folded in parallel ranges.
     """
     a, b = acc.get("vc"), cur.get("vc")
-    total = b if a is None else a if b is None else int(a) + int(b)
+    total = b if a is None else a if b is None else a + b
     return {"id": acc.get("id"), "ts": cur.get("ts"), "vc": total}
