@@ -163,3 +163,15 @@ def test_console_sink_prints_every_row(spark):
     lines = spark.readStream.schema("value STRING").parquet(f"{run}/in")
     query = sinks.drain(sinks.console_sink(lines, label="main").option("checkpointLocation", f"{run}/ck"))
     assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf_dir):
+    import inspect
+
+    from tideline.__main__ import main
+    from tideline.plans import JOBS
+
+    assert all(list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"] for fn in JOBS.values())
+    out = new_run_dir(spark, "cli-test")
+    main(["group_sum", sf_dir, "--out", out])
+    assert spark.read.parquet(out).count() == JOBS["group_sum"](spark, sf_dir).count()
