@@ -175,3 +175,35 @@ def test_command_line_runner_writes_a_job_result(spark, sf_dir):
     out = new_run_dir(spark, "cli-test")
     main(["group_sum", sf_dir, "--out", out])
     assert spark.read.parquet(out).count() == JOBS["group_sum"](spark, sf_dir).count()
+
+
+def test_late_records_pass_a_stateless_stream(spark):
+    """Record times 100 ms, 200 ms, 201 ms, then 1 s earlier: one micro-batch each, none dropped."""
+    from tideline.sources.kafka import decode_records, with_tolerated_disorder
+
+    run = new_run_dir(spark, "late-test")
+    base = 1_772_409_600_000_000
+    for i, offset_ms in enumerate([100, 200, 201, -1000]):
+        spark.createDataFrame(
+            [("ws", 0, i, base + offset_ms * 1000, 0, None, f"s1,{i},1".encode())],
+            "topic STRING, partition INT, offset BIGINT, micros BIGINT, timestamp_type INT, key BINARY, value BINARY",
+        ).select(
+            "topic", "partition", "offset", F.timestamp_micros("micros").alias("timestamp"), "timestamp_type", "key", "value"
+        ).coalesce(1).write.parquet(f"{run}/in/b{i}")
+    from tideline.sources.tables import stream_table
+
+    records = stream_table(spark, f"{run}/in", "sensor_topic", max_files_per_trigger=1, file_glob="*.parquet")
+    decoded = with_tolerated_disorder(decode_records(records))
+    query = sinks.drain(sinks.file_sink(decoded, f"{run}/ck"), f"{run}/out")
+    assert len(query.recentProgress) >= 4
+    assert sorted(r.value for r in spark.read.parquet(f"{run}/out").collect()) == ["s1,0,1", "s1,1,1", "s1,2,1", "s1,3,1"]
+
+
+def test_file_sink_bounds_rows_per_file(spark):
+    run = new_run_dir(spark, "rows-per-file-test")
+    spark.range(0, 1001, 1, 1).write.parquet(f"{run}/in")
+    src = spark.readStream.schema("id BIGINT").parquet(f"{run}/in")
+    sinks.drain(sinks.file_sink(src, f"{run}/ck", max_records_per_file=100), f"{run}/out")
+    files = glob.glob(f"{run.replace('file:', '')}/out/*.parquet")
+    assert len(files) == 11
+    assert spark.read.parquet(f"{run}/out").count() == 1001
