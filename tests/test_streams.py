@@ -231,3 +231,15 @@ def test_bounded_dedup_horizon_still_drops_near_copies(spark, odd_dir):
     sinks.drain(sinks.file_sink(stream, f"{run}/ck"), f"{run}/out")
     got = spark.read.parquet(f"{run}/out")
     assert_same_bag(got, duckdb_rows(odd_dir, topic_jobs.KAFKA_REDELIVERY_DEDUP_SQL))
+
+
+def test_table_written_as_a_folder_streams_in_bounded_batches(spark, odd_dir):
+    """A table stored as a folder of files streams in several micro-batches; results are unchanged."""
+    run = new_run_dir(spark, "folder-table-test")
+    readings = sj.readings(spark, odd_dir)
+    for i in range(5):  # appended one after another, so files arrive in seq order
+        piece = readings.where((F.col("seq") > i * 2600) & (F.col("seq") <= (i + 1) * 2600))
+        piece.coalesce(1).write.mode("append").parquet(f"{run}/tables/sensor_readings.parquet")
+    src = stream_table(spark, f"{run}/tables", "sensor_readings", max_files_per_trigger=2)
+    got = stream_jobs.running_state_files(spark, src, f"{run}/job")
+    assert_same_bag(got, duckdb_rows(odd_dir, ALL_SQL))

@@ -26,8 +26,13 @@ from tideline.operators.aggregate import tokenize as tokenize_lines
 READINGS = "seq BIGINT, id STRING, ts BIGINT, vc INT"
 
 
+# Files per micro-batch when a table is a folder of files: bounds what one key
+# brings into a stateful step per batch (a key's rows of a batch meet in one task).
+FILES_PER_TRIGGER = 64
+
+
 def _readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_table(spark, base_dir, "sensor_readings")
+    return stream_table(spark, base_dir, "sensor_readings", FILES_PER_TRIGGER)
 
 
 # Upper bound on Kafka records per micro-batch: keeps the rows one key brings
@@ -41,7 +46,7 @@ def _topic_stream(spark: SparkSession, base_dir: str, servers: str | None = None
         return read_kafka(
             spark, servers, "ws", group_id, starting_offsets="earliest", max_offsets_per_trigger=MAX_OFFSETS_PER_TRIGGER
         )
-    return stream_table(spark, base_dir, "sensor_topic")
+    return stream_table(spark, base_dir, "sensor_topic", FILES_PER_TRIGGER)
 
 
 def _to_files(spark: SparkSession, df: DataFrame, run: str, fmt: str = "parquet", partition_by=()) -> str:
@@ -156,8 +161,8 @@ def keyed_join_stream(
 
 
 def keyed_inner_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    pairs = stream_table(spark, base_dir, "pair_feed")
-    triples = stream_table(spark, base_dir, "triple_feed")
+    pairs = stream_table(spark, base_dir, "pair_feed", FILES_PER_TRIGGER)
+    triples = stream_table(spark, base_dir, "triple_feed", FILES_PER_TRIGGER)
     return keyed_join_stream(spark, pairs, triples, new_run_dir(spark, "keyed_inner_join_stream"))
 
 

@@ -40,18 +40,19 @@ def stream_table(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
-    """Parquet files of table ``name`` in ``folder`` read as a stream.
-
-    By default only ``<name>.parquet`` is read, as one micro-batch; pass
-    ``file_glob`` (for example ``"*.parquet"``) to read a landing folder, and
-    its subfolders, that files keep arriving in. Files are taken in modification-time order;
-    ``max_files_per_trigger`` bounds the size of each micro-batch.
+    """Table ``name`` under ``folder`` read as a stream of its Parquet files.
+
+    By default the table is ``<folder>/<name>.parquet``, either one file (one
+    micro-batch) or a folder of files written by Spark, which are taken in
+    modification-time order, at most ``max_files_per_trigger`` per
+    micro-batch. Pass ``file_glob`` (for example ``"*.parquet"``) to read
+    every matching file under ``folder`` and its subfolders instead, as for a
+    landing folder that files keep arriving in.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", file_glob or f"{name}.parquet"
-    )
-    if file_glob:
-        reader = reader.option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true").parquet(folder)
+    # A one-name glob: the stream source expands it, so a single file and a folder both work.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
