@@ -296,7 +296,7 @@ def _local_path(path: str) -> str:
 def sink_custom(spark: SparkSession, base_dir: str, servers: str | None = None) -> DataFrame:
     """Hand every topic line to a user writer; the demo writer records the lines it receives."""
     run = new_run_dir(spark, "sink_custom")
-    received = f"{_local_path(run)}/received"
+    received = f"{run}/received"
     writer = sinks.JsonLinesFolderWriter(received)
     sinks.drain(sinks.custom_sink(record_lines(_topic_stream(spark, base_dir, servers)), writer, f"{run}/checkpoint"))
     return spark.read.schema("line STRING").json(received)

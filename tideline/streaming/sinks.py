@@ -10,7 +10,6 @@ at-least-once: a batch replayed after a failure may write its rows again.
 from __future__ import annotations
 
 import json
-import os
 import time
 import uuid
 from collections.abc import Sequence
@@ -236,27 +235,35 @@ def custom_sink(df: DataFrame, writer: LineWriter, checkpoint: str, column: str
 class JsonLinesFolderWriter(LineWriter):
     """Records what it receives: one JSON-lines file per task and micro-batch under ``folder``.
 
-    A retried task writes the same file name again, so a retry replaces its
-    earlier attempt instead of adding to it. The file appears under its final
-    name only when the task closes without error.
+    ``folder`` may be a local path or a URI of any file system pyarrow reaches
+    (``file:``, ``s3://``, ``hdfs://`` ...). A retried task writes the same
+    file name again, so a retry replaces its earlier attempt instead of adding
+    to it. The file appears under its final name only when the task closes
+    without error; a failed attempt removes the partial file it made.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def open(self, partition_id, epoch_id):
-        os.makedirs(self.folder, exist_ok=True)
-        self.final = os.path.join(self.folder, f"epoch-{epoch_id}-part-{partition_id}.jsonl")
-        self.tmp = os.path.join(self.folder, f".{uuid.uuid4().hex}.tmp")
-        self.fh = open(self.tmp, "w", encoding="utf-8")
+        from pyarrow import fs
+
+        if "://" in self.folder or self.folder.startswith("file:"):
+            self.fs, root = fs.FileSystem.from_uri(self.folder)
+        else:
+            self.fs, root = fs.LocalFileSystem(), self.folder
+        self.fs.create_dir(root, recursive=True)
+        self.final = f"{root}/epoch-{epoch_id}-part-{partition_id}.jsonl"
+        self.tmp = f"{root}/.{uuid.uuid4().hex}.tmp"
+        self.out = self.fs.open_output_stream(self.tmp)
         return True
 
     def write(self, line):
-        self.fh.write(json.dumps({"line": line}) + "\n")
+        self.out.write((json.dumps({"line": line}) + "\n").encode("utf-8"))
 
     def close(self, error):
-        self.fh.close()
+        self.out.close()
         if error is None:
-            os.replace(self.tmp, self.final)
+            self.fs.move(self.tmp, self.final)
         else:
-            os.remove(self.tmp)
+            self.fs.delete_file(self.tmp)

@@ -57,20 +57,23 @@ def _extreme(v, valid, ts, prior, prior_time, have_prior, better):
     return cur, time
 
 
-def _columns(batches: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
-    """The key's rows of this micro-batch as numpy columns, in ``seq`` order."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    cols = {
-        "seq": pdf["seq"].to_numpy(dtype="int64"),
-        "id": pdf["id"].to_numpy(),
-        "ts": pdf["ts"].to_numpy(dtype="float64", na_value=np.nan),
-        "vc": pdf["vc"].to_numpy(dtype="float64", na_value=np.nan),
-    }
+def _columns(key, batches: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
+    """The key's rows of this micro-batch as numpy columns, in ``seq`` order.
+
+    Only the three numeric columns are kept (24 bytes a row); the id is the
+    grouping key itself.
+    """
+    seqs, tss, vcs = [], [], []
+    for pdf in batches:
+        seqs.append(pdf["seq"].to_numpy(dtype="int64"))
+        tss.append(pdf["ts"].to_numpy(dtype="float64", na_value=np.nan))
+        vcs.append(pdf["vc"].to_numpy(dtype="float64", na_value=np.nan))
+    cols = {"seq": np.concatenate(seqs), "ts": np.concatenate(tss), "vc": np.concatenate(vcs)}
     seq = cols["seq"]
     if len(seq) > 1 and not np.all(seq[1:] > seq[:-1]):
         order = np.argsort(seq, kind="stable")
         cols = {k: v[order] for k, v in cols.items()}
+    cols["id"] = np.full(len(seq), key[0], dtype=object)
     return cols
 
 
@@ -80,7 +83,7 @@ def _running_fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     else:
         has_first, first_time, n_values, total, hi, hi_time, lo, lo_time = False, None, 0, 0, None, None, None, None
 
-    cols = _columns(batches)
+    cols = _columns(key, batches)
     v, ts = cols["vc"], cols["ts"]
     n = len(v)
     valid = ~np.isnan(v)
