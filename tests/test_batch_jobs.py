@@ -12,12 +12,12 @@ from tideline.plans import feed_jobs, layout_jobs, number_jobs, text_jobs
 from support import assert_same_bag, duckdb_rows
 
 CASES = [
-    (number_jobs.parse_int_lines, number_jobs.parse_int_lines_sql()),
-    (number_jobs.rich_map_job, number_jobs.rich_map_sql()),
-    (number_jobs.split_by_filter, number_jobs.split_by_filter_sql()),
-    (number_jobs.partition_custom, number_jobs.partition_custom_sql()),
-    (number_jobs.connect_co_map, number_jobs.connect_co_map_sql()),
-    (number_jobs.connect_co_flat_map, number_jobs.connect_co_flat_map_sql()),
+    (number_jobs.parse_int_lines, number_jobs.PARSE_INT_LINES_SQL),
+    (number_jobs.rich_map_job, number_jobs.RICH_MAP_SQL),
+    (number_jobs.split_by_filter, number_jobs.SPLIT_BY_FILTER_SQL),
+    (number_jobs.partition_custom, number_jobs.PARTITION_CUSTOM_SQL),
+    (number_jobs.connect_co_map, number_jobs.CONNECT_CO_MAP_SQL),
+    (number_jobs.connect_co_flat_map, number_jobs.CONNECT_CO_FLAT_MAP_SQL),
     (text_jobs.tokenize, text_jobs.TOKENIZE_SQL),
     (feed_jobs.keyed_inner_join_job, feed_jobs.KEYED_INNER_JOIN_SQL),
     (feed_jobs.keyed_join_render, feed_jobs.KEYED_JOIN_RENDER_SQL),

@@ -11,6 +11,7 @@ from tideline.sources.generators import from_elements
 
 
 def test_sensor_line_edge_cases(spark):
+    # made-up sensor lines, several deliberately malformed
     cases = {
         "s1,10,5": ("s1", 10, 5),
         "s1,10,5,extra": ("s1", 10, 5),

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.numbers import parse_any_script_int
+from tideline.functions.numbers import OTHER_SCRIPT_DIGITS, OTHER_SCRIPT_DIGIT_VALUES, parse_any_script_int
 from tideline.functions.text import split_on_spaces, strip_one_cr
 from tideline.operators import combine, distribution, routing
 from tideline.operators.rich import AddOne, TaskFunction, rich_map
+from tideline.plans.text_jobs import TOKENS_SQL
 from tideline.sources.tables import read_table
 
 FROM_NUMBERS = "来源于数字流:"  # label of the number side: "from the number stream"
@@ -103,54 +104,30 @@ def connect_co_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# The same results in SQL (DuckDB). Non-ASCII digits are folded to ASCII by a translate
-# whose table is passed in, built from the same Unicode rule as the jobs.
-def _valid_int_sql() -> str:
-    from tideline.functions.numbers import _ND_FROM, _ND_TO
-
-    norm = f"translate(value, '{_ND_FROM}', '{_ND_TO}')"
-    return (
-        f"CASE WHEN regexp_full_match({norm}, '[+-]?[0-9]+') "
-        f"THEN TRY_CAST({norm} AS INTEGER) END"
-    )
+# The same results in SQL (DuckDB). Non-ASCII digits are folded to ASCII by a
+# translate whose table comes from the same Unicode rule as the jobs.
+_NORM = f"translate(value, '{OTHER_SCRIPT_DIGITS}', '{OTHER_SCRIPT_DIGIT_VALUES}')"
+_VALID_INT = f"CASE WHEN regexp_full_match({_NORM}, '[+-]?[0-9]+') THEN TRY_CAST({_NORM} AS INTEGER) END"
+_PARSED = f"SELECT seq, value, {_VALID_INT} AS v FROM number_lines"
 
+PARSE_INT_LINES_SQL = f"SELECT seq, v AS value FROM ({_PARSED}) WHERE v IS NOT NULL"
 
-def parse_int_lines_sql() -> str:
-    return f"SELECT seq, v AS value FROM (SELECT seq, {_valid_int_sql()} AS v FROM number_lines) WHERE v IS NOT NULL"
+RICH_MAP_SQL = f"SELECT seq, CAST(v AS BIGINT) + 1 AS value FROM ({_PARSED}) WHERE v IS NOT NULL"
 
+SPLIT_BY_FILTER_SQL = (
+    f"SELECT seq, 'even' AS branch, value FROM ({_PARSED}) WHERE v % 2 = 0 "
+    f"UNION ALL SELECT seq, 'odd' AS branch, value FROM ({_PARSED}) WHERE v % 2 = 1"
+)
 
-def rich_map_sql() -> str:
-    return (
-        f"SELECT seq, CAST(v AS BIGINT) + 1 AS value FROM (SELECT seq, {_valid_int_sql()} AS v FROM number_lines) "
-        "WHERE v IS NOT NULL"
-    )
-
-
-def split_by_filter_sql() -> str:
-    inner = f"SELECT seq, value, {_valid_int_sql()} AS v FROM number_lines"
-    return (
-        f"SELECT seq, 'even' AS branch, value FROM ({inner}) WHERE v % 2 = 0 "
-        f"UNION ALL SELECT seq, 'odd' AS branch, value FROM ({inner}) WHERE v % 2 = 1"
-    )
-
+PARTITION_CUSTOM_SQL = f"SELECT seq, value, CAST(((v % 2) + 2) % 2 AS INTEGER) AS part FROM ({_PARSED}) WHERE v IS NOT NULL"
 
-def partition_custom_sql(n: int = 2) -> str:
-    inner = f"SELECT seq, value, {_valid_int_sql()} AS v FROM number_lines"
-    return f"SELECT seq, value, CAST(((v % {n}) + {n}) % {n} AS INTEGER) AS part FROM ({inner}) WHERE v IS NOT NULL"
+CONNECT_CO_MAP_SQL = (
+    f"SELECT '{FROM_NUMBERS}' || CAST(v AS VARCHAR) AS value FROM ({_PARSED}) WHERE v IS NOT NULL "
+    f"UNION ALL SELECT '{FROM_LETTERS}' || value FROM text_lines"
+)
 
-
-def connect_co_map_sql() -> str:
-    return (
-        f"SELECT '{FROM_NUMBERS}' || CAST(v AS VARCHAR) AS value FROM (SELECT {_valid_int_sql()} AS v FROM number_lines) "
-        f"WHERE v IS NOT NULL UNION ALL SELECT '{FROM_LETTERS}' || value FROM text_lines"
-    )
-
-
-def connect_co_flat_map_sql() -> str:
-    from tideline.plans.text_jobs import TOKENS_SQL
-
-    return (
-        TOKENS_SQL
-        + f"SELECT CAST(v AS VARCHAR) AS value FROM (SELECT {_valid_int_sql()} AS v FROM number_lines) WHERE v IS NOT NULL "
-        "UNION ALL SELECT unnest(words) AS value FROM arrays"
-    )
+CONNECT_CO_FLAT_MAP_SQL = (
+    TOKENS_SQL
+    + f"SELECT CAST(v AS VARCHAR) AS value FROM ({_PARSED}) WHERE v IS NOT NULL "
+    "UNION ALL SELECT unnest(words) AS value FROM arrays"
+)
