@@ -207,3 +207,9 @@ def test_file_sink_bounds_rows_per_file(spark):
     files = glob.glob(f"{run.replace('file:', '')}/out/*.parquet")
     assert len(files) == 11
     assert spark.read.parquet(f"{run}/out").count() == 1001
+
+
+def test_kafka_records_carry_a_record_id_header(spark):
+    df = spark.createDataFrame([("s1,10,5", "ws-0-7")], "line STRING, src STRING")
+    rec = sinks.kafka_records(df, "out", keyed=True, record_id=F.col("src")).first()
+    assert rec.headers[0].key == "record-id" and bytes(rec.headers[0].value) == b"ws-0-7"

@@ -8,7 +8,7 @@ second run with the same folder would resume where the first stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.sensor import READING_DDL, decode_utf8
@@ -227,14 +227,25 @@ def sensor_lines_to_kafka_keyed(
     """Publish each topic line keyed by its sensor id.
 
     With ``servers`` the records go to Kafka. Without, the job is a dry run:
-    the exact records are committed to files instead, and returned.
+    the exact records are committed to files instead, and returned. Each
+    record carries its source identity (topic, partition, offset) as a
+    ``record-id`` header, so consumers can drop repeats after a replay.
     """
-    lines = record_lines(_topic_stream(spark, base_dir))
-    return publish_lines(spark, lines, new_run_dir(spark, "sensor_lines_to_kafka_keyed"), servers, topic, keyed=True)
+    lines = record_lines(_topic_stream(spark, base_dir), ["topic", "partition", "offset"])
+    source_id = F.concat_ws("-", "topic", "partition", "offset")
+    return publish_lines(
+        spark, lines, new_run_dir(spark, "sensor_lines_to_kafka_keyed"), servers, topic, keyed=True, record_id=source_id
+    )
 
 
 def publish_lines(
-    spark: SparkSession, lines: DataFrame, run: str, servers: str | None, topic: str = "ws", keyed: bool = False
+    spark: SparkSession,
+    lines: DataFrame,
+    run: str,
+    servers: str | None,
+    topic: str = "ws",
+    keyed: bool = False,
+    record_id: Column | None = None,
 ) -> DataFrame:
     """Publish a stream of ``line`` rows as Kafka records, restartable from ``run``.
 
@@ -242,7 +253,7 @@ def publish_lines(
     back. Without, the job is a dry run: the exact records (``topic``, ``key``,
     ``value``) are committed to files under ``run`` and returned.
     """
-    records = sinks.kafka_records(lines, topic, keyed)
+    records = sinks.kafka_records(lines, topic, keyed, record_id=record_id)
     if servers:
         sinks.drain(sinks.kafka_sink(records, servers, f"{run}/checkpoint"))
         return (
@@ -250,7 +261,7 @@ def publish_lines(
             .load().select("topic", "key", "value")
         )
     out = _to_files(spark, records, run)
-    return spark.read.schema("topic STRING, key BINARY, value BINARY").parquet(out)
+    return spark.read.parquet(out).select("topic", "key", "value")
 
 
 def sensor_lines_to_database(

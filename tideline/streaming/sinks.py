@@ -117,19 +117,32 @@ def hourly_text_sink(
     )
 
 
-def kafka_records(lines: DataFrame, topic: str = "ws", keyed: bool = False, line: str = "line") -> DataFrame:
+def kafka_records(
+    lines: DataFrame,
+    topic: str = "ws",
+    keyed: bool = False,
+    line: str = "line",
+    record_id: Column | None = None,
+) -> DataFrame:
     """Kafka record columns for text lines: ``topic``, ``key`` (sensor id or null), ``value``.
 
     With ``keyed`` the key is the text before the first comma, so one sensor's
-    records share a topic partition.
+    records share a topic partition. With ``record_id``, each record also
+    carries a ``record-id`` header: Spark's Kafka sink is at-least-once, and a
+    stable id per input record lets consumers drop the repeats a replayed
+    micro-batch can produce.
     """
     value = F.encode(F.col(line), "UTF-8")
     key = F.encode(sensor_key(F.col(line)), "UTF-8") if keyed else F.lit(None).cast("binary")
-    return lines.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"))
+    cols = [F.lit(topic).alias("topic"), key.alias("key"), value.alias("value")]
+    if record_id is not None:
+        header = F.struct(F.lit("record-id").alias("key"), F.encode(record_id.cast("string"), "UTF-8").alias("value"))
+        cols.append(F.array(header).alias("headers"))
+    return lines.select(*cols)
 
 
 def kafka_sink(records: DataFrame, servers: str, checkpoint: str) -> DataStreamWriter:
-    """Publish ``topic, key, value`` rows to Kafka, committing every :data:`COMMIT_INTERVAL`."""
+    """Publish ``topic, key, value`` (and ``headers``) rows to Kafka, committing every :data:`COMMIT_INTERVAL`."""
     return (
         records.writeStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
