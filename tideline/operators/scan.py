@@ -75,6 +75,9 @@ def running_stats(
     form one group.
     """
     stats = list(stats)
+    unknown = sorted(set(stats) - set(ALL_STATS))
+    if unknown:
+        raise ValueError(f"unknown running statistics {unknown}; choose from {list(ALL_STATS)}")
     parts = {s: p for s, p in _stat_parts(value, order, time).items() if s in stats}
 
     base = df.withColumn(_GK, group_key(df, key))
