@@ -38,22 +38,14 @@ def _add_nullable(prev: Column, cur: Column) -> Column:
     return F.coalesce(prev + cur, prev, cur)
 
 
-def _stat_parts(value: str, order: str, time: str) -> dict:
-    """Per stat: (row expression, aggregate, combine of earlier-ranges and own-range values)."""
-    v, o, t = F.col(value), F.col(order), F.col(time)
-    has_v = v.isNotNull()
-    return {
-        # running sum, widened to 64 bits; null while all values are null
-        "sum": (v.cast("bigint"), F.sum, _add_nullable),
-        "max": (v, F.max, F.greatest),
-        "min": (v, F.min, F.least),
-        # the key's first row: lowest order value, whatever its time (null included)
-        "first": (F.struct(o.alias("o"), t.alias("t")), F.min, F.least),
-        # greatest value, earliest row winning ties; rows without a value never win
-        "max_by": (F.when(has_v, F.struct(v.alias("v"), (-o).alias("o"), t.alias("t"))), F.max, F.greatest),
-        # least value, earliest row winning ties
-        "min_by": (F.when(has_v, F.struct(v.alias("v"), o.alias("o"), t.alias("t"))), F.min, F.least),
-    }
+def _later_wins(pre_v: Column, pre_t: Column, own_v: Column, own_t: Column, better) -> Column:
+    """Time of the winner between earlier ranges and this range; earlier ranges win ties."""
+    return (
+        F.when(pre_v.isNull(), own_t)
+        .when(own_v.isNull(), pre_t)
+        .when(better(own_v, pre_v), own_t)
+        .otherwise(pre_t)
+    )
 
 
 def running_stats(
@@ -71,14 +63,19 @@ def running_stats(
     Output columns, for the requested ``stats``: ``run_sum`` (BIGINT),
     ``run_max``, ``run_min``, ``first_time`` (``time`` of the key's first row),
     ``max_by_value``/``max_by_time`` and ``min_by_value``/``min_by_time`` (the
-    winning row's fields). ``order`` must be unique within a key. All null keys
-    form one group.
+    winning row's fields; the earliest row wins ties and rows without a value
+    never win). ``order`` must be unique within a key. All null keys form one
+    group.
+
+    Inside a range every statistic is a plain numeric window aggregate: the
+    time of the running maximum is carried from the last row that raised it
+    (``last(..., ignorenulls)``), so no row compares structs.
     """
     stats = list(stats)
     unknown = sorted(set(stats) - set(ALL_STATS))
     if unknown:
         raise ValueError(f"unknown running statistics {unknown}; choose from {list(ALL_STATS)}")
-    parts = {s: p for s, p in _stat_parts(value, order, time).items() if s in stats}
+    v, o, t = F.col(value), F.col(order), F.col(time)
 
     base = df.withColumn(_GK, group_key(df, key))
     hot = hot_keys(base, _GK, order, rows_per_split, max_hot_keys).select(
@@ -91,41 +88,91 @@ def running_stats(
     ).otherwise(F.lit(0))
     rows = rows.withColumn(_BLK, rng.cast("long"))
 
-    # Step 2: running aggregate within each range.
-    w = (
-        Window.partitionBy(_GK, _BLK)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = rows.select(
-        *df.columns, _GK, _BLK, *[agg(expr).over(w).alias(f"__own_{s}") for s, (expr, agg, _) in parts.items()]
-    )
+    # Step 2: running aggregates within each range.
+    w = Window.partitionBy(_GK, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(_GK, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    marks = []
+    if "max_by" in stats:
+        marks.append(F.max(v).over(before).alias("__before_max"))
+    if "min_by" in stats:
+        marks.append(F.min(v).over(before).alias("__before_min"))
+    marked = rows.select("*", *marks) if marks else rows
+
+    def raised(prev: str, better) -> Column:
+        # this row sets a new extreme of its range
+        return v.isNotNull() & (F.col(prev).isNull() | better(v, F.col(prev)))
+
+    own = []
+    if "sum" in stats:
+        own.append(F.sum(v.cast("bigint")).over(w).alias("__own_sum"))
+    if "max" in stats or "max_by" in stats:
+        own.append(F.max(v).over(w).alias("__own_max"))
+    if "min" in stats or "min_by" in stats:
+        own.append(F.min(v).over(w).alias("__own_min"))
+    if "first" in stats:
+        own.append(F.first(t).over(w).alias("__own_first"))
+    if "max_by" in stats:
+        holder = F.when(raised("__before_max", lambda a, b: a > b), F.struct(t.alias("t")))
+        own.append(F.last(holder, ignorenulls=True).over(w)["t"].alias("__own_max_t"))
+    if "min_by" in stats:
+        holder = F.when(raised("__before_min", lambda a, b: a < b), F.struct(t.alias("t")))
+        own.append(F.last(holder, ignorenulls=True).over(w)["t"].alias("__own_min_t"))
+    local = marked.select(*df.columns, _GK, _BLK, *own)
+
+    # Step 3: totals of hot ranges (one row per range), combined over the earlier ranges of each key.
+    tot = []
+    if "sum" in stats:
+        tot.append(F.sum(v.cast("bigint")).alias("__tot_sum"))
+    if "max" in stats:
+        tot.append(F.max(v).alias("__tot_max"))
+    if "min" in stats:
+        tot.append(F.min(v).alias("__tot_min"))
+    if "first" in stats:
+        tot.append(F.min_by(t, o).alias("__tot_first"))
+    if "max_by" in stats:
+        tot.append(F.max(F.when(v.isNotNull(), F.struct(v.alias("v"), (-o).alias("o"), t.alias("t")))).alias("__tot_max_by"))
+    if "min_by" in stats:
+        tot.append(F.min(F.when(v.isNotNull(), F.struct(v.alias("v"), o.alias("o"), t.alias("t")))).alias("__tot_min_by"))
+    totals = rows.where(F.col("order_width").isNotNull()).groupBy(_GK, _BLK).agg(*tot)
 
-    # Step 3: totals of hot ranges, prefix-combined over the earlier ranges of each key.
-    totals = (
-        rows.where(F.col("order_width").isNotNull())
-        .groupBy(_GK, _BLK)
-        .agg(*[agg(expr).alias(f"__tot_{s}") for s, (expr, agg, _) in parts.items()])
-    )
     wp = Window.partitionBy(_GK).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.select(
-        _GK, _BLK, *[agg(F.col(f"__tot_{s}")).over(wp).alias(f"__pre_{s}") for s, (_, agg, _) in parts.items()]
-    )
+    pre = []
+    if "sum" in stats:
+        pre.append(F.sum("__tot_sum").over(wp).alias("__pre_sum"))
+    if "max" in stats:
+        pre.append(F.max("__tot_max").over(wp).alias("__pre_max"))
+    if "min" in stats:
+        pre.append(F.min("__tot_min").over(wp).alias("__pre_min"))
+    if "first" in stats:
+        # the first range of a key is range 0, so its first row leads every later range
+        pre.append(F.first("__tot_first").over(wp).alias("__pre_first"))
+    if "max_by" in stats:
+        pre.append(F.max("__tot_max_by").over(wp).alias("__pre_max_by"))
+    if "min_by" in stats:
+        pre.append(F.min("__tot_min_by").over(wp).alias("__pre_min_by"))
+    earlier = totals.select(_GK, _BLK, *pre)
     joined = local.join(earlier, [_GK, _BLK], "left")
 
-    out = [F.col(c) for c in df.columns]
-    for s, (_, _, combine) in parts.items():
-        full = combine(F.col(f"__pre_{s}"), F.col(f"__own_{s}"))
-        if s == "sum":
-            out.append(full.alias("run_sum"))
-        elif s == "max":
-            out.append(full.alias("run_max"))
-        elif s == "min":
-            out.append(full.alias("run_min"))
-        elif s == "first":
-            out.append(full["t"].alias("first_time"))
-        elif s == "max_by":
-            out += [full["v"].alias("max_by_value"), full["t"].alias("max_by_time")]
-        elif s == "min_by":
-            out += [full["v"].alias("min_by_value"), full["t"].alias("min_by_time")]
+    c = F.col
+    out = [c(x) for x in df.columns]
+    if "sum" in stats:
+        out.append(_add_nullable(c("__pre_sum"), c("__own_sum")).alias("run_sum"))
+    if "max" in stats:
+        out.append(F.greatest(c("__pre_max"), c("__own_max")).alias("run_max"))
+    if "min" in stats:
+        out.append(F.least(c("__pre_min"), c("__own_min")).alias("run_min"))
+    if "first" in stats:
+        out.append(F.when(c(_BLK) == 0, c("__own_first")).otherwise(c("__pre_first")).alias("first_time"))
+    if "max_by" in stats:
+        pv, pt = c("__pre_max_by")["v"], c("__pre_max_by")["t"]
+        out += [
+            F.greatest(pv, c("__own_max")).alias("max_by_value"),
+            _later_wins(pv, pt, c("__own_max"), c("__own_max_t"), lambda a, b: a > b).alias("max_by_time"),
+        ]
+    if "min_by" in stats:
+        pv, pt = c("__pre_min_by")["v"], c("__pre_min_by")["t"]
+        out += [
+            F.least(pv, c("__own_min")).alias("min_by_value"),
+            _later_wins(pv, pt, c("__own_min"), c("__own_min_t"), lambda a, b: a < b).alias("min_by_time"),
+        ]
     return joined.select(*out)

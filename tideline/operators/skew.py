@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Rows one task should handle for one key before the key is split.
-ROWS_PER_SPLIT = 1 << 20
+ROWS_PER_SPLIT = 1 << 18
 # Upper bound on the number of keys treated as hot (rows of the broadcast table).
 MAX_HOT_KEYS = 10_000
 
