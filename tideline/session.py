@@ -26,15 +26,12 @@ RECOMMENDED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings above to an existing session."""
+    """Apply the runtime settings above to an existing session.
+
+    The state store provider applies to stateful queries started afterwards;
+    a query resumed from a checkpoint keeps the provider it was started with.
+    """
     for k, v in RECOMMENDED_CONF.items():
-        if k == "spark.sql.streaming.stateStore.providerClass":
-            # The provider can only be chosen before the first stateful query runs.
-            try:
-                spark.conf.set(k, v)
-            except Exception:
-                pass
-            continue
         spark.conf.set(k, v)
     return spark
 
