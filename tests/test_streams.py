@@ -243,3 +243,18 @@ def test_table_written_as_a_folder_streams_in_bounded_batches(spark, odd_dir):
     src = stream_table(spark, f"{run}/tables", "sensor_readings", max_files_per_trigger=2)
     got = stream_jobs.running_state_files(spark, src, f"{run}/job")
     assert_same_bag(got, duckdb_rows(odd_dir, ALL_SQL))
+
+
+def test_stream_join_with_hot_keys_counted_from_the_tables(spark, odd_dir):
+    from tideline.operators.combine import join_hot_keys
+    from tideline.plans import feed_jobs
+
+    pairs_t = spark.read.parquet(os.path.join(odd_dir, "pair_feed.parquet"))
+    triples_t = spark.read.parquet(os.path.join(odd_dir, "triple_feed.parquet"))
+    hot = join_hot_keys(pairs_t.select("k"), triples_t.select("k"), "k", rows_per_split=3)
+    assert hot.count() > 1
+    run = new_run_dir(spark, "join-hot-test")
+    got = stream_jobs.keyed_join_stream(
+        spark, stream_table(spark, odd_dir, "pair_feed"), stream_table(spark, odd_dir, "triple_feed"), f"{run}/job", hot=hot
+    )
+    assert_same_bag(got, duckdb_rows(odd_dir, feed_jobs.KEYED_INNER_JOIN_SQL))

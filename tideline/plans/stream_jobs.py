@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tideline.functions.sensor import READING_DDL, decode_utf8
 from tideline.operators.aggregate import tokenize as tokenize_lines
-from tideline.operators.combine import keyed_inner_join, union_all
+from tideline.operators.combine import join_hot_keys, keyed_inner_join, union_all
 from tideline.operators.routing import sensor_route
 from tideline.plans import topic_jobs
 from tideline.session import new_run_dir
 from tideline.sources.files import stream_text
 from tideline.sources.kafka import decode_records, read_kafka, record_lines, with_tolerated_disorder
-from tideline.sources.tables import stream_table
+from tideline.sources.tables import read_table, stream_table
 from tideline.streaming import sinks
 from tideline.streaming.state import running_state, running_word_count
 
@@ -161,9 +161,18 @@ def keyed_join_stream(
 
 
 def keyed_inner_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream join of the two feed tables replayed as streams.
+
+    The hot keys are counted from the tables being replayed (one map-side
+    combined count, at most ``MAX_HOT_KEYS`` rows), so a key that dominates
+    both feeds is joined in a grid of cells rather than in one state partition.
+    """
+    hot = join_hot_keys(
+        read_table(spark, base_dir, "pair_feed").select("k"), read_table(spark, base_dir, "triple_feed").select("k"), "k"
+    )
     pairs = stream_table(spark, base_dir, "pair_feed", FILES_PER_TRIGGER)
     triples = stream_table(spark, base_dir, "triple_feed", FILES_PER_TRIGGER)
-    return keyed_join_stream(spark, pairs, triples, new_run_dir(spark, "keyed_inner_join_stream"))
+    return keyed_join_stream(spark, pairs, triples, new_run_dir(spark, "keyed_inner_join_stream"), hot=hot)
 
 
 # --- the sensor topic as a live feed ---------------------------------------
