@@ -117,3 +117,33 @@ def test_fold_function_sees_python_ints_and_none(spark):
 
     got = sorted(tuple(r) for r in running_fold(df, typed, "id STRING, ts BIGINT, vc BIGINT").collect())
     assert got == [(0, "a", 1772409681201, None), (1, "a", None, 3), (2, "a", 7, 7)]
+
+
+@pytest.mark.parametrize("rows_per_split", [1 << 18, 40])
+def test_scan_in_chunks_with_carried_totals_equals_one_scan(spark, odd_dir, rows_per_split):
+    """Scanning seq chunks one after another, carrying per-key totals, gives the whole-table result."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from tideline.operators import scan
+
+    df = sj.readings(spark, odd_dir)
+    cuts = [0, 3000, 3001, 9000, 13001]
+    carry, parts = None, []
+    for lo, hi in zip(cuts, cuts[1:]):
+        chunk = df.where((F.col("seq") > lo) & (F.col("seq") <= hi))
+        parts.append(scan.running_stats(chunk, rows_per_split=rows_per_split, max_hot_keys=50, carry=carry))
+        carry = scan.carry_totals(chunk, carry)
+    got = reduce(lambda a, b: a.unionByName(b), parts).select(
+        "seq", "id", F.col("first_time").alias("ts"), "run_sum", "run_max", "run_min",
+        "max_by_value", "max_by_time", "min_by_value", "min_by_time",
+    )
+    sql = f"""
+    SELECT seq, id, first_value(ts) OVER {sj._W} AS ts, CAST(sum(vc) OVER {sj._W} AS BIGINT),
+           max(vc) OVER {sj._W}, min(vc) OVER {sj._W}, mx.vc, mx.ts, mn.vc, mn.ts
+    FROM (SELECT *, max(CASE WHEN vc IS NOT NULL THEN {{'vc': vc, 'o': -seq, 'ts': ts}} END) OVER {sj._W} AS mx,
+                    min(CASE WHEN vc IS NOT NULL THEN {{'vc': vc, 'o': seq, 'ts': ts}} END) OVER {sj._W} AS mn
+          FROM sensor_readings)
+    """
+    assert_same_bag(got, duckdb_rows(odd_dir, sql))

@@ -258,3 +258,19 @@ def test_stream_join_with_hot_keys_counted_from_the_tables(spark, odd_dir):
         spark, stream_table(spark, odd_dir, "pair_feed"), stream_table(spark, odd_dir, "triple_feed"), f"{run}/job", hot=hot
     )
     assert_same_bag(got, duckdb_rows(odd_dir, feed_jobs.KEYED_INNER_JOIN_SQL))
+
+
+@pytest.mark.parametrize("rows_per_split", [1 << 18, 30])
+def test_batch_scan_stream_many_batches_and_restart(spark, odd_dir, rows_per_split):
+    """The split-scan stream form equals the table form across micro-batches and a restart."""
+    from tideline.streaming.batch_scan import running_stats_by_batch
+
+    run = new_run_dir(spark, "batch-scan-test")
+    landing = f"{run}/landing"
+    _land_pieces(spark, odd_dir, landing, 5, range(0, 3))
+    src = stream_table(spark, landing, "sensor_readings", max_files_per_trigger=1, file_glob="*.parquet")
+    running_stats_by_batch(spark, src, f"{run}/job", rows_per_split=rows_per_split, max_hot_keys=40)
+    _land_pieces(spark, odd_dir, landing, 5, range(3, 5))
+    src = stream_table(spark, landing, "sensor_readings", max_files_per_trigger=1, file_glob="*.parquet")
+    got = running_stats_by_batch(spark, src, f"{run}/job", rows_per_split=rows_per_split, max_hot_keys=40)
+    assert_same_bag(got, duckdb_rows(odd_dir, ALL_SQL))

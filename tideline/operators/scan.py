@@ -57,9 +57,14 @@ def running_stats(
     stats: Iterable[str] = ALL_STATS,
     rows_per_split: int = ROWS_PER_SPLIT,
     max_hot_keys: int = MAX_HOT_KEYS,
+    carry: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus running aggregate columns per ``key`` in ``order``.
 
+    ``carry`` holds per-key totals of rows that came before ``df`` (see
+    :func:`carry_totals`); they enter the scan as each key's earliest range,
+    so a stream can be scanned batch by batch with the same split plan.
+
     Output columns, for the requested ``stats``: ``run_sum`` (BIGINT),
     ``run_max``, ``run_min``, ``first_time`` (``time`` of the key's first row),
     ``max_by_value``/``max_by_time`` and ``min_by_value``/``min_by_time`` (the
@@ -120,23 +125,13 @@ def running_stats(
     local = marked.select(*df.columns, _GK, _BLK, *own)
 
     # Step 3: totals of hot ranges (one row per range), combined over the earlier ranges of each key.
-    tot = []
-    if "sum" in stats:
-        tot.append(F.sum(v.cast("bigint")).alias("__tot_sum"))
-    if "max" in stats:
-        tot.append(F.max(v).alias("__tot_max"))
-    if "min" in stats:
-        tot.append(F.min(v).alias("__tot_min"))
-    if "first" in stats:
-        tot.append(F.min_by(t, o).alias("__tot_first"))
-    if "max_by" in stats:
-        tot.append(F.max(F.when(v.isNotNull(), F.struct(v.alias("v"), (-o).alias("o"), t.alias("t")))).alias("__tot_max_by"))
-    if "min_by" in stats:
-        tot.append(F.min(F.when(v.isNotNull(), F.struct(v.alias("v"), o.alias("o"), t.alias("t")))).alias("__tot_min_by"))
+    tot = _tot_columns(v, o, t, stats)
     totals = rows.where(F.col("order_width").isNotNull()).groupBy(_GK, _BLK).agg(*tot)
+    if carry is not None:
+        totals = totals.unionByName(_carried_ranges(carry, rows, hot, stats))
 
     wp = Window.partitionBy(_GK).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    pre = []
+    pre = [F.count(F.lit(1)).over(wp).alias("__pre_n")]
     if "sum" in stats:
         pre.append(F.sum("__tot_sum").over(wp).alias("__pre_sum"))
     if "max" in stats:
@@ -144,13 +139,13 @@ def running_stats(
     if "min" in stats:
         pre.append(F.min("__tot_min").over(wp).alias("__pre_min"))
     if "first" in stats:
-        # the first range of a key is range 0, so its first row leads every later range
+        # a key's earliest range (carried totals, else range 0) holds its first row
         pre.append(F.first("__tot_first").over(wp).alias("__pre_first"))
     if "max_by" in stats:
         pre.append(F.max("__tot_max_by").over(wp).alias("__pre_max_by"))
     if "min_by" in stats:
         pre.append(F.min("__tot_min_by").over(wp).alias("__pre_min_by"))
-    earlier = totals.select(_GK, _BLK, *pre)
+    earlier = totals.select(_GK, _BLK, *pre).where(F.col(_BLK) >= 0)
     joined = local.join(earlier, [_GK, _BLK], "left")
 
     c = F.col
@@ -162,7 +157,8 @@ def running_stats(
     if "min" in stats:
         out.append(F.least(c("__pre_min"), c("__own_min")).alias("run_min"))
     if "first" in stats:
-        out.append(F.when(c(_BLK) == 0, c("__own_first")).otherwise(c("__pre_first")).alias("first_time"))
+        has_earlier = F.coalesce(c("__pre_n"), F.lit(0)) > 0
+        out.append(F.when(has_earlier, c("__pre_first")).otherwise(c("__own_first")).alias("first_time"))
     if "max_by" in stats:
         pv, pt = c("__pre_max_by")["v"], c("__pre_max_by")["t"]
         out += [
@@ -176,3 +172,77 @@ def running_stats(
             _later_wins(pv, pt, c("__own_min"), c("__own_min_t"), lambda a, b: a < b).alias("min_by_time"),
         ]
     return joined.select(*out)
+
+
+def _tot_columns(v: Column, o: Column, t: Column, stats: list[str]) -> list[Column]:
+    cols = []
+    if "sum" in stats:
+        cols.append(F.sum(v.cast("bigint")).alias("__tot_sum"))
+    if "max" in stats:
+        cols.append(F.max(v).alias("__tot_max"))
+    if "min" in stats:
+        cols.append(F.min(v).alias("__tot_min"))
+    if "first" in stats:
+        cols.append(F.min_by(t, o).alias("__tot_first"))
+    if "max_by" in stats:
+        cols.append(F.max(F.when(v.isNotNull(), F.struct(v.alias("v"), (-o).alias("o"), t.alias("t")))).alias("__tot_max_by"))
+    if "min_by" in stats:
+        cols.append(F.min(F.when(v.isNotNull(), F.struct(v.alias("v"), o.alias("o"), t.alias("t")))).alias("__tot_min_by"))
+    return cols
+
+
+_TOT_NAMES = {
+    "sum": "__tot_sum", "max": "__tot_max", "min": "__tot_min", "first": "__tot_first",
+    "max_by": "__tot_max_by", "min_by": "__tot_min_by",
+}
+
+
+def _carried_ranges(carry: DataFrame, rows: DataFrame, hot: DataFrame, stats: list[str]) -> DataFrame:
+    """Carried totals of the keys present in ``rows``, as range -1, plus a range-0 slot for unsplit keys."""
+    active = rows.select(_GK).distinct()
+    present = carry.join(active, _GK, "left_semi")
+    names = [_TOT_NAMES[s] for s in ALL_STATS if s in stats]
+    earliest = present.select(_GK, F.lit(-1).cast("long").alias(_BLK), *names)
+    # unsplit keys have no totals row of their own; give range 0 an empty one so it can take the prefix
+    slots = present.join(F.broadcast(hot.select(_GK)), _GK, "left_anti").select(
+        _GK, F.lit(0).cast("long").alias(_BLK), *[F.lit(None).cast(present.schema[n].dataType).alias(n) for n in names]
+    )
+    return earliest.unionByName(slots)
+
+
+def carry_totals(
+    df: DataFrame,
+    carry: DataFrame | None = None,
+    key: str = "id",
+    order: str = "seq",
+    value: str = "vc",
+    time: str = "ts",
+    stats: Iterable[str] = ALL_STATS,
+) -> DataFrame:
+    """Per-key totals of ``df`` combined with earlier ``carry``: the state to pass to the next batch.
+
+    One row per key ever seen, with ``__group`` and the ``__tot_*`` columns
+    :func:`running_stats` reads back as a key's earliest range. The batch's
+    totals are a map-side combined aggregate; combining them with the carry
+    is a join of one row per key on each side.
+    """
+    stats = [s for s in ALL_STATS if s in list(stats)]
+    v, o, t = F.col(value), F.col(order), F.col(time)
+    now = df.withColumn(_GK, group_key(df, key)).groupBy(_GK).agg(*_tot_columns(v, o, t, stats))
+    if carry is None:
+        return now.withColumn("__seen", F.lit(True))
+    old = carry.select(_GK, "__seen", *[F.col(_TOT_NAMES[s]).alias(f"__old_{s}") for s in stats])
+    both = old.join(now, _GK, "full_outer")
+    c = F.col
+    merged = [c(_GK), F.lit(True).alias("__seen")]
+    for s in stats:
+        prev, cur = c(f"__old_{s}"), c(_TOT_NAMES[s])
+        if s == "sum":
+            merged.append(_add_nullable(prev, cur).alias(_TOT_NAMES[s]))
+        elif s in ("max", "max_by"):
+            merged.append(F.greatest(prev, cur).alias(_TOT_NAMES[s]))
+        elif s in ("min", "min_by"):
+            merged.append(F.least(prev, cur).alias(_TOT_NAMES[s]))
+        elif s == "first":
+            merged.append(F.when(c("__seen").isNotNull(), prev).otherwise(cur).alias(_TOT_NAMES[s]))
+    return both.select(*merged)

@@ -21,6 +21,7 @@ from tideline.sources.files import stream_text
 from tideline.sources.kafka import decode_records, read_kafka, record_lines, with_tolerated_disorder
 from tideline.sources.tables import read_table, stream_table
 from tideline.streaming import sinks
+from tideline.streaming.batch_scan import running_stats_by_batch
 from tideline.streaming.state import running_state, running_word_count
 
 READINGS = "seq BIGINT, id STRING, ts BIGINT, vc INT"
@@ -65,7 +66,8 @@ def running_state_files(spark: SparkSession, readings: DataFrame, run: str) -> D
 
 
 def _running(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
-    return running_state_files(spark, _readings_stream(spark, base_dir), new_run_dir(spark, job))
+    """Running aggregates of the readings stream, each micro-batch scanned with hot keys split."""
+    return running_stats_by_batch(spark, _readings_stream(spark, base_dir), new_run_dir(spark, job))
 
 
 def stream_running_state(spark: SparkSession, base_dir: str) -> DataFrame:
