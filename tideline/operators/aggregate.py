@@ -28,20 +28,24 @@ def word_count(lines: DataFrame, line: str = "value") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def occurrence_numbers(counts: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+def occurrence_numbers(counts: DataFrame, chunk: int = 1 << 16, start: str | None = None) -> DataFrame:
     """Expand ``(word, cnt)`` into the rows ``(word, 1) .. (word, cnt)``.
 
     This is the bag of a running count: the n-th occurrence of a word carries
-    n. Large counts are cut into chunks first and the chunks are spread
-    by (word, chunk), so a hot word is expanded by many tasks.
+    n. With ``start``, a column of occurrences already counted, the numbers
+    continue from there: ``start + 1 .. start + cnt``. Large counts are cut
+    into chunks first and the chunks are spread by (word, chunk), so a hot
+    word is expanded by many tasks.
     """
+    base = F.col(start) if start else F.lit(0).cast("long")
     chunks = counts.select(
         "word",
         "cnt",
+        base.alias("__start"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("cnt") - 1) / chunk).cast("long"))).alias(
             "chunk"
         ),
     ).repartition("word", "chunk")
-    lo = F.col("chunk") * chunk + 1
-    hi = F.least(F.col("cnt"), (F.col("chunk") + 1) * chunk)
+    lo = F.col("__start") + F.col("chunk") * chunk + 1
+    hi = F.col("__start") + F.least(F.col("cnt"), (F.col("chunk") + 1) * chunk)
     return chunks.select("word", F.explode(F.sequence(lo, hi)).alias("cnt"))

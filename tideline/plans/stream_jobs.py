@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.sensor import READING_DDL, decode_utf8
-from tideline.operators.aggregate import tokenize as tokenize_lines
 from tideline.operators.combine import join_hot_keys, keyed_inner_join, union_all
 from tideline.operators.routing import sensor_route
 from tideline.plans import topic_jobs
@@ -21,8 +20,8 @@ from tideline.sources.files import stream_text
 from tideline.sources.kafka import decode_records, read_kafka, record_lines, with_tolerated_disorder
 from tideline.sources.tables import read_table, stream_table
 from tideline.streaming import sinks
-from tideline.streaming.batch_scan import running_stats_by_batch
-from tideline.streaming.state import running_state, running_word_count
+from tideline.streaming.batch_scan import running_stats_by_batch, running_word_count_by_batch
+from tideline.streaming.state import running_state
 
 READINGS = "seq BIGINT, id STRING, ts BIGINT, vc INT"
 
@@ -339,9 +338,7 @@ def running_word_count_files(spark: SparkSession, landing: str, run: str, max_fi
     Calling it again with the same ``run`` folder after more files landed
     resumes from the checkpoint: counts continue, nothing is emitted twice.
     """
-    words = tokenize_lines(stream_text(spark, landing, max_files_per_trigger))
-    sinks.drain(sinks.file_sink(running_word_count(words), f"{run}/checkpoint"), f"{run}/out")
-    return spark.read.schema("word STRING, cnt BIGINT").parquet(f"{run}/out")
+    return running_word_count_by_batch(spark, stream_text(spark, landing, max_files_per_trigger), run)
 
 
 def lines_to_kafka_files(

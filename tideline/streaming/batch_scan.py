@@ -18,8 +18,10 @@ without expiry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.operators import scan
+from tideline.operators.aggregate import occurrence_numbers, word_count
 from tideline.operators.skew import MAX_HOT_KEYS, ROWS_PER_SPLIT
 from tideline.streaming import sinks
 
@@ -57,3 +59,35 @@ def running_stats_by_batch(
     writer = readings.writeStream.foreachBatch(step).option("checkpointLocation", f"{run}/checkpoint")
     sinks.drain(writer)
     return spark.read.parquet(out).select(*OUTPUT_COLUMNS)
+
+
+def running_word_count_by_batch(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
+    """Running word count of a stream of text lines, to the end of its input; every row read back.
+
+    Each micro-batch counts its words (combined map-side), continues each
+    word's numbering from the count carried from earlier batches, and expands
+    ``(word, n + 1) .. (word, n + k)`` in chunks spread over tasks, so a hot
+    word is never handled by one task. Rows and carried counts are written
+    under the batch id, as for :func:`running_stats_by_batch`.
+    """
+    out, carried = f"{run}/out", f"{run}/carry"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        counts = word_count(batch).persist()
+        try:
+            if batch_id > 0:
+                before = spark.read.parquet(f"{carried}/batch={batch_id - 1}")
+                seeded = counts.join(before, "word", "left").withColumn("seen", F.coalesce("seen", F.lit(0).cast("long")))
+                totals = before.join(counts, "word", "full_outer").select(
+                    "word", (F.coalesce("seen", F.lit(0).cast("long")) + F.coalesce("cnt", F.lit(0).cast("long"))).alias("seen")
+                )
+            else:
+                seeded = counts.withColumn("seen", F.lit(0).cast("long"))
+                totals = counts.select("word", F.col("cnt").alias("seen"))
+            occurrence_numbers(seeded, start="seen").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+            totals.write.mode("overwrite").parquet(f"{carried}/batch={batch_id}")
+        finally:
+            counts.unpersist()
+
+    sinks.drain(lines.writeStream.foreachBatch(step).option("checkpointLocation", f"{run}/checkpoint"))
+    return spark.read.parquet(out).select("word", "cnt")
