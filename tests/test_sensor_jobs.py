@@ -147,3 +147,19 @@ def test_scan_in_chunks_with_carried_totals_equals_one_scan(spark, odd_dir, rows
           FROM sensor_readings)
     """
     assert_same_bag(got, duckdb_rows(odd_dir, sql))
+
+
+def test_scan_without_splitting_matches_and_plans_no_hot_table(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from tideline.operators import scan
+
+    df = sj.readings(spark, odd_dir)
+    unsplit = scan.running_stats(df, split=False)
+    assert "TakeOrderedAndProject" not in unsplit._jdf.queryExecution().executedPlan().toString()
+    cols = ["seq", "id", "run_sum", "run_max", "run_min", "first_time", "max_by_value", "max_by_time", "min_by_value", "min_by_time"]
+    assert_same_bag(unsplit.select(*cols), scan.running_stats(df).select(*cols).collect())
+    half = df.where(F.col("seq") <= 6500)
+    carried = scan.running_stats(df.where(F.col("seq") > 6500), carry=scan.carry_totals(half), split=False)
+    whole = scan.running_stats(df).where(F.col("seq") > 6500)
+    assert_same_bag(carried.select(*cols), whole.select(*cols).collect())

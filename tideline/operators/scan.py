@@ -58,12 +58,15 @@ def running_stats(
     rows_per_split: int = ROWS_PER_SPLIT,
     max_hot_keys: int = MAX_HOT_KEYS,
     carry: DataFrame | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """``df`` plus running aggregate columns per ``key`` in ``order``.
 
     ``carry`` holds per-key totals of rows that came before ``df`` (see
     :func:`carry_totals`); they enter the scan as each key's earliest range,
     so a stream can be scanned batch by batch with the same split plan.
+    ``split=False`` skips hot-key detection: for inputs known to hold fewer
+    than ``2 * rows_per_split`` rows, where no key can be hot.
 
     Output columns, for the requested ``stats``: ``run_sum`` (BIGINT),
     ``run_max``, ``run_min``, ``first_time`` (``time`` of the key's first row),
@@ -83,15 +86,20 @@ def running_stats(
     v, o, t = F.col(value), F.col(order), F.col(time)
 
     base = df.withColumn(_GK, group_key(df, key))
-    hot = hot_keys(base, _GK, order, rows_per_split, max_hot_keys).select(
-        _GK, "order_lo", "order_width"
-    )
-    rows = base.join(F.broadcast(hot), _GK, "left")
-    rng = F.when(
-        F.col("order_width").isNotNull(),
-        F.floor((F.col(order) - F.col("order_lo")) / F.col("order_width")),
-    ).otherwise(F.lit(0))
-    rows = rows.withColumn(_BLK, rng.cast("long"))
+    if split:
+        hot = hot_keys(base, _GK, order, rows_per_split, max_hot_keys).select(_GK, "order_lo", "order_width")
+        rows = base.join(F.broadcast(hot), _GK, "left")
+        rng = F.when(
+            F.col("order_width").isNotNull(),
+            F.floor((F.col(order) - F.col("order_lo")) / F.col("order_width")),
+        ).otherwise(F.lit(0))
+        rows = rows.withColumn(_BLK, rng.cast("long"))
+        hot_rows = rows.where(F.col("order_width").isNotNull())
+    else:
+        hot = None
+        rows = base.withColumn(_BLK, F.lit(0).cast("long"))
+        # an always-false filter: the optimizer drops this branch and its join
+        hot_rows = rows.where(F.lit(False))
 
     # Step 2: running aggregates within each range.
     w = Window.partitionBy(_GK, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -126,7 +134,7 @@ def running_stats(
 
     # Step 3: totals of hot ranges (one row per range), combined over the earlier ranges of each key.
     tot = _tot_columns(v, o, t, stats)
-    totals = rows.where(F.col("order_width").isNotNull()).groupBy(_GK, _BLK).agg(*tot)
+    totals = hot_rows.groupBy(_GK, _BLK).agg(*tot)
     if carry is not None:
         totals = totals.unionByName(_carried_ranges(carry, rows, hot, stats))
 
@@ -197,14 +205,15 @@ _TOT_NAMES = {
 }
 
 
-def _carried_ranges(carry: DataFrame, rows: DataFrame, hot: DataFrame, stats: list[str]) -> DataFrame:
+def _carried_ranges(carry: DataFrame, rows: DataFrame, hot: DataFrame | None, stats: list[str]) -> DataFrame:
     """Carried totals of the keys present in ``rows``, as range -1, plus a range-0 slot for unsplit keys."""
     active = rows.select(_GK).distinct()
     present = carry.join(active, _GK, "left_semi")
     names = [_TOT_NAMES[s] for s in ALL_STATS if s in stats]
     earliest = present.select(_GK, F.lit(-1).cast("long").alias(_BLK), *names)
     # unsplit keys have no totals row of their own; give range 0 an empty one so it can take the prefix
-    slots = present.join(F.broadcast(hot.select(_GK)), _GK, "left_anti").select(
+    unsplit = present if hot is None else present.join(F.broadcast(hot.select(_GK)), _GK, "left_anti")
+    slots = unsplit.select(
         _GK, F.lit(0).cast("long").alias(_BLK), *[F.lit(None).cast(present.schema[n].dataType).alias(n) for n in names]
     )
     return earliest.unionByName(slots)

@@ -50,7 +50,11 @@ def running_stats_by_batch(
         batch = batch.select("seq", "id", "ts", "vc").persist()
         try:
             carry = spark.read.parquet(f"{carried}/batch={batch_id - 1}") if batch_id > 0 else None
-            rows = scan.running_stats(batch, rows_per_split=rows_per_split, max_hot_keys=max_hot_keys, carry=carry)
+            # a batch smaller than the hot threshold cannot hold a hot key
+            split = batch.count() >= 2 * rows_per_split
+            rows = scan.running_stats(
+                batch, rows_per_split=rows_per_split, max_hot_keys=max_hot_keys, carry=carry, split=split
+            )
             rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
             scan.carry_totals(batch, carry).write.mode("overwrite").parquet(f"{carried}/batch={batch_id}")
         finally:
