@@ -171,6 +171,8 @@ def keyed_inner_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     hot = join_hot_keys(
         read_table(spark, base_dir, "pair_feed").select("k"), read_table(spark, base_dir, "triple_feed").select("k"), "k"
     )
+    if hot.isEmpty():  # the table is bounded; with no hot key the plain join is the same join
+        hot = None
     pairs = stream_table(spark, base_dir, "pair_feed", FILES_PER_TRIGGER)
     triples = stream_table(spark, base_dir, "triple_feed", FILES_PER_TRIGGER)
     return keyed_join_stream(spark, pairs, triples, new_run_dir(spark, "keyed_inner_join_stream"), hot=hot)
