@@ -49,7 +49,8 @@ def running_stats_by_batch(
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("seq", "id", "ts", "vc").persist()
         try:
-            carry = spark.read.parquet(f"{carried}/batch={batch_id - 1}") if batch_id > 0 else None
+            session = batch.sparkSession
+            carry = session.read.parquet(f"{carried}/batch={batch_id - 1}") if batch_id > 0 else None
             # a batch smaller than the hot threshold cannot hold a hot key
             split = batch.count() >= 2 * rows_per_split
             rows = scan.running_stats(
@@ -80,7 +81,7 @@ def running_word_count_by_batch(spark: SparkSession, lines: DataFrame, run: str)
         counts = word_count(batch).persist()
         try:
             if batch_id > 0:
-                before = spark.read.parquet(f"{carried}/batch={batch_id - 1}")
+                before = batch.sparkSession.read.parquet(f"{carried}/batch={batch_id - 1}")
                 seeded = counts.join(before, "word", "left").withColumn("seen", F.coalesce("seen", F.lit(0).cast("long")))
                 totals = before.join(counts, "word", "full_outer").select(
                     "word", (F.coalesce("seen", F.lit(0).cast("long")) + F.coalesce("cnt", F.lit(0).cast("long"))).alias("seen")
