@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.skew import MAX_HOT_KEYS, ROWS_PER_SPLIT
+from tideline.operators.skew import JOIN_ROWS_PER_SPLIT, MAX_HOT_KEYS
 
 
 def union_all(*inputs: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def join_hot_keys(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    rows_per_split: int = ROWS_PER_SPLIT,
+    rows_per_split: int = JOIN_ROWS_PER_SPLIT,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Keys with many rows on either side, with a salt grid: ``(key, left_splits, right_splits)``.
@@ -105,7 +105,7 @@ def keyed_inner_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    rows_per_split: int = ROWS_PER_SPLIT,
+    rows_per_split: int = JOIN_ROWS_PER_SPLIT,
     max_hot_keys: int = MAX_HOT_KEYS,
     left_salt: str | None = None,
     right_salt: str | None = None,

@@ -16,6 +16,11 @@ from pyspark.sql import types as T
 
 # Rows one task should handle for one key before the key is split.
 ROWS_PER_SPLIT = 1 << 18
+# Rows of one join side per grid cell: a cell then yields at most about
+# 4 M (2,048 x 2,048) pairs, so a key whose product is large is split even
+# when neither side is large on its own. Copying a hot key's input rows to
+# their cells costs little next to the pairs the key produces.
+JOIN_ROWS_PER_SPLIT = 1 << 11
 # Upper bound on the number of keys treated as hot (rows of the broadcast table).
 MAX_HOT_KEYS = 10_000
 
