@@ -91,3 +91,15 @@ def test_custom_placement_by_value_modulo(spark):
     placed = distribution.custom(df, 2, F.col("v"))
     got = sorted((r.part, r.v) for r in placed.collect())
     assert got == [(0, 0), (0, 2), (0, 4), (1, 1), (1, 3)]
+
+
+def test_join_default_grid_engages_for_a_large_key(spark):
+    """A key with 5,000 left rows is cut into a grid by default; every pair still appears once."""
+    from tideline.operators.combine import join_hot_keys, keyed_inner_join
+
+    left = spark.range(0, 5000).select(F.lit(1).cast("bigint").alias("k"), F.col("id").alias("left_seq"))
+    right = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 13)], "k BIGINT, right_seq BIGINT")
+    assert [tuple(r) for r in join_hot_keys(left, right, "k").collect()] == [(1, 3, 1)]
+    joined = keyed_inner_join(left, right, "k", left_salt="left_seq", right_salt="right_seq")
+    got = joined.groupBy("left_seq", "right_seq").count()
+    assert got.count() == 15000 and got.where("count != 1").count() == 0
