@@ -50,8 +50,8 @@ _PARITY = [f"parity{i}" for i in range(8)]
 
 def _sets(batch: pa.RecordBatch, column: str, k: int):
     for rows, data, offsets in tokens.chunks(batch, column):
-        hashes, _, bounds = tokens.words(data, offsets)
-        grams, row = tokens.distinct(*tokens.shingles(hashes, bounds, k))
+        word = tokens.words(data, offsets)
+        grams, row = tokens.distinct(*tokens.shingles(word.hash, word.bounds, k))
         yield rows, grams, row, np.searchsorted(row, np.arange(len(offsets)))
 
 

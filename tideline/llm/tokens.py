@@ -8,6 +8,7 @@ process and on every machine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -81,23 +82,43 @@ def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
         start = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and row bounds of every word.
+class Words(NamedTuple):
+    """The words of some rows; ``bounds[i]:bounds[i + 1]`` are those of row ``i``."""
 
-    ``bounds[i]:bounds[i + 1]`` are the words of row ``i``.
-    """
+    hash: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    bounds: np.ndarray
+
+
+def words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = SPACED) -> Words:
+    """Every word, told apart by the bytes that ``values`` gives 0."""
     v = values[data]
     inside = v != 0
     first = np.ones(len(data), dtype=bool)
     first[1:] = ~inside[:-1]
     first[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(inside & first)
+    last = np.ones(len(data), dtype=bool)
+    last[:-1] = first[1:] | ~inside[1:]
+    ends = np.flatnonzero(inside & last) + 1
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), starts, bounds
+        return Words(np.zeros(0, np.uint64), starts, ends, bounds)
     powers, inverses = _tables(len(data))
     v *= powers[: len(data)]
-    return mix(np.add.reduceat(v, starts) * inverses[starts]), starts, bounds
+    return Words(mix(np.add.reduceat(v, starts) * inverses[starts]), starts, ends, bounds)
+
+
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
+"""Every byte counts as itself."""
+
+
+def spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = EXACT) -> np.ndarray:
+    """A hash of each byte range."""
+    powers, inverses = _tables(len(data) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * powers[: len(data)])])
+    return mix((total[end] - total[start]) * inverses[start] + (end - start).astype(np.uint64))
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
