@@ -36,6 +36,8 @@ from .storage import stored
 
 WORDS = 4
 PERCENT = 85
+NARROW = 300
+"""Sets beyond this size fill the 512 parities and are told apart by wider ones."""
 NEAREST = 2
 """How many of the most alike members of other classes each member is first compared with."""
 ROUNDS = 2
@@ -66,6 +68,20 @@ def _keys(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _wide_parity(grams: np.ndarray) -> bytes:
+    """Parities of a large set over about as many bits as it has members."""
+    size = 1 << (len(grams) - 1).bit_length()
+    return np.packbits(np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).tobytes()
+
+
+def _differ(one: bytes, two: bytes) -> int:
+    """A lower bound on the shingles that only one of two sets has. The wider parities are folded to the other's width."""
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(two, np.uint8)), key=len)
+    if len(b) > len(a):
+        b = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _frequent(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, ascending, and a rough count of each, over all rows."""
 
@@ -106,18 +122,20 @@ def _sketches(docs: DataFrame, k: int, percent: int) -> DataFrame:
                     word = (grams >> np.uint64(6)) & np.uint64(7)
                     for j in range(8):
                         parity[j, full] = np.bitwise_xor.reduceat(np.where(word == j, bit, np.uint64(0)), bounds[:-1][full])
+                wide = [_wide_parity(grams[a:b]) if b - a > NARROW else None for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.record_batch(
                     [
                         rows.column(0),
                         pa.array(n),
                         pa.array(_keys(grams, bounds).view(np.int64), mask=~full),
                         tokens.lists(ordered[take], np.concatenate([[0], ends])),
+                        pa.array(wide, pa.binary()),
                         *(pa.array(p.view(np.int64)) for p in parity),
                     ],
-                    ["doc_id", "n", "key", "prefix", *_PARITY],
+                    ["doc_id", "n", "key", "prefix", "wide", *_PARITY],
                 )
 
-    schema = "doc_id long, n long, key long, prefix array<long>, " + ", ".join(f"{w} long" for w in _PARITY)
+    schema = "doc_id long, n long, key long, prefix array<long>, wide binary, " + ", ".join(f"{w} long" for w in _PARITY)
     return docs.mapInArrow(sketch, schema)
 
 
@@ -152,13 +170,14 @@ def _near(postings: DataFrame, percent: int, nearest: int | None) -> DataFrame:
         b = a if i[0] == j[0] else np.flatnonzero(own != i[0])
         if not len(a) or not len(b):
             return None
-        other = part[a][:, None] != part[b][None, :]
+        small, large = np.minimum(n[a][:, None], n[b][None, :]), np.maximum(n[a][:, None], n[b][None, :])
+        other = (part[a][:, None] != part[b][None, :]) & (100 * small >= percent * large)
         if not other.any():
             return None
         differ = np.zeros(other.shape, dtype=np.int64)
         for w in range(8):
             differ += np.bitwise_count(bits[w][a][:, None] ^ bits[w][b][None, :])
-        total = n[a][:, None] + n[b][None, :]
+        total = small + large
         # Sets that link differ in at most (1 - t) / (1 + t) of their summed sizes, and in no fewer shingles than parities.
         may = other & (differ * (100 + percent) <= (100 - percent) * total)
         if nearest is not None and min(may.shape) > nearest:
@@ -198,6 +217,22 @@ def _near(postings: DataFrame, percent: int, nearest: int | None) -> DataFrame:
     return cells.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that wide parities do not rule out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column(2).to_numpy()
+            sides = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())
+            apart = np.array([_differ(x, y) if x and y else 0 for x, y in sides], dtype=np.int64)
+            yield batch.filter(pa.array(apart * (100 + percent) <= (100 - percent) * total)).select(["a", "b"])
+
+    one = nodes.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("wide").alias("x"))
+    two = nodes.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("wide").alias("y"))
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), "x", "y")
+    return both.mapInArrow(run, "a long, b long")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
 
@@ -229,12 +264,12 @@ def jaccard_classes(
     nodes = (
         sketches.where("key is not null and doc_id is not null")
         .groupBy("key", "n")
-        .agg(F.min("doc_id").alias("first"), F.min("prefix").alias("prefix"), *(F.min(w).alias(w) for w in _PARITY))
+        .agg(F.min("doc_id").alias("first"), F.min("prefix").alias("prefix"), F.min("wide").alias("wide"), *(F.min(w).alias(w) for w in _PARITY))
         .withColumn("group", F.xxhash64("n", "prefix"))
     )
     nodes = stored(nodes, "jaccard-nodes")
     postings = stored(
-        _groups(nodes).join(nodes.drop("prefix", "first"), "group").select("gram", "key", "n", *_PARITY), "jaccard-postings"
+        _groups(nodes).join(nodes.drop("prefix", "first", "wide"), "group").select("gram", "key", "n", *_PARITY), "jaccard-postings"
     )
     links, classes = None, None
     for nearest in [NEAREST] * ROUNDS + [None]:
@@ -244,8 +279,10 @@ def jaccard_classes(
                 postings.join(classes.withColumnRenamed("node", "key"), "key", "left")
                 .withColumn("component", F.coalesce("component", "key"))
             )
-        pairs = stored(_near(known, percent, nearest), "jaccard-pairs")
+        pairs = stored(_close(_near(known, percent, nearest), nodes, percent), "jaccard-pairs")
         found = stored(_linked(pairs, docs, nodes, k, percent), "jaccard-links")
+        if links is not None and found.isEmpty():
+            continue
         links = found if links is None else links.union(found)
         classes = stored(components(links), "jaccard-classes")
     of_node = nodes.select("key", "first").join(classes.withColumnRenamed("node", "key"), "key", "left")
