@@ -32,11 +32,13 @@ def test_sensor_line_edge_cases(spark):
 
 
 def test_project_filter_flat_map(spark):
-    sensor4 = from_elements(spark, [("s1", 1, 1), ("s1", 11, 11), ("s2", 2, 2), ("s3", 3, 3)], "id STRING, ts BIGINT, vc INT")
-    assert [r.id for r in sensor4.orderBy("seq").select("id").collect()] == ["s1", "s1", "s2", "s3"]
-    assert [tuple(r)[1:] for r in sensor_jobs.filter_equals_of(sensor4).orderBy("seq").collect()] == [("s1", 1, 1), ("s1", 11, 11)]
-    flat = sensor_jobs.flat_map_conditional_of(sensor4)
-    assert [r.value for r in flat.orderBy("seq", "pos").collect()] == ["1", "11", "2", "2"]
+    # s10 starts like s1, and time and level differ in every row, so that a mix-up shows.
+    rows = [("s10", 20, 7), ("s2", 15, -3), ("s1", 40, 0), ("S1", 5, 9), ("s1", 35, 8)]
+    mixed = from_elements(spark, rows, "id STRING, ts BIGINT, vc INT")
+    assert [r.id for r in mixed.orderBy("seq").select("id").collect()] == ["s10", "s2", "s1", "S1", "s1"]
+    assert [tuple(r)[1:] for r in sensor_jobs.filter_equals_of(mixed).orderBy("seq").collect()] == [("s1", 40, 0), ("s1", 35, 8)]
+    flat = sensor_jobs.flat_map_conditional_of(mixed)
+    assert [r.value for r in flat.orderBy("seq", "pos").collect()] == ["15", "-3", "0", "8"]
 
 
 def test_split_by_filter_sends_negative_odds_nowhere(spark):
@@ -48,13 +50,10 @@ def test_split_by_filter_sends_negative_odds_nowhere(spark):
 
 
 def test_join_fixture(spark):
-    left = from_elements(spark, [(1, "a1"), (1, "a2"), (2, "b"), (3, "c"), (4, "d"), (2, "b")], "k BIGINT, a STRING")
-    right = from_elements(spark, [(1, "aa1", 1), (1, "aa2", 2), (2, "bb", 1), (3, "cc", 1)], "k BIGINT, b STRING, n INT")
-    got = sorted((r.k, r.a, r.b, r.n) for r in feed_jobs.join_of(left, right, rows_per_split=1, max_hot_keys=5).collect())
-    assert got == [
-        (1, "a1", "aa1", 1), (1, "a1", "aa2", 2), (1, "a2", "aa1", 1), (1, "a2", "aa2", 2),
-        (2, "b", "bb", 1), (2, "b", "bb", 1), (3, "c", "cc", 1),
-    ]
+    left = from_elements(spark, [(7, "kelp"), (None, "lost"), (9, "reef"), (7, "dune")], "k BIGINT, a STRING")
+    right = from_elements(spark, [(8, "high", 2), (7, "low", 4), (None, "lost", 1), (7, "low", 4), (7, None, 6)], "k BIGINT, b STRING, n INT")
+    got = sorted((r.k, r.a, r.n, r.b) for r in feed_jobs.join_of(left, right, rows_per_split=1, max_hot_keys=5).collect())
+    assert got == [(7, a, n, b) for a in ("dune", "kelp") for n, b in ((4, "low"), (4, "low"), (6, None))]
 
 
 def test_union_keeps_duplicates_and_checks_types(spark):

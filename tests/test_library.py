@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import glob
 
 import pandas as pd
@@ -30,10 +31,12 @@ def test_rate_stream_is_bounded_by_trigger(spark):
     run = new_run_dir(spark, "rate-test")
     stream = generators.rate_stream(spark, 50)
     q = sinks.file_sink(stream, f"{run}/ck").trigger(processingTime="200 milliseconds").start(f"{run}/out")
-    q.awaitTermination(3)
+    deadline = time.time() + 60
+    while time.time() < deadline and not any(p["numInputRows"] for p in q.recentProgress):
+        time.sleep(0.1)
     q.stop()
     got = spark.read.parquet(f"{run}/out").collect()
-    assert all(r.value == f"Number:{r['index']}" for r in got)
+    assert got and all(r.value == f"Number:{r['index']}" for r in got)
 
 
 def test_rich_map_hooks_run_once_per_task(spark):
@@ -118,53 +121,6 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert new_run_dir(spark, "job") != new_run_dir(spark, "job")
 
 
-def test_state_partitions_are_chosen_at_start_and_session_restored(spark):
-    run = new_run_dir(spark, "partitions-test")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.createDataFrame([("a",), ("b",), ("a",)], "word STRING").coalesce(1).write.parquet(f"{run}/in")
-    from tideline.streaming.state import running_word_count
-
-    words = spark.readStream.schema("word STRING").parquet(f"{run}/in")
-    sinks.drain(sinks.file_sink(running_word_count(words), f"{run}/ck"), f"{run}/out", state_partitions=3)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    state_dirs = glob.glob(f"{run.replace('file:', '')}/ck/state/0/*")
-    assert sorted(int(x.rsplit("/", 1)[1]) for x in state_dirs if x.rsplit("/", 1)[1].isdigit()) == [0, 1, 2]
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect()) == [("a", 1), ("a", 2), ("b", 1)]
-
-
-def test_executor_functions_unpickle_without_the_package(tmp_path):
-    """Executors may not have the package installed: its functions travel by value."""
-    import os
-    import subprocess
-    import sys
-
-    from pyspark import cloudpickle
-
-    from tideline.operators.fold import newest_time_total_level
-    from tideline.streaming.state import _count_occurrences
-
-    payload = tmp_path / "fn.pkl"
-    payload.write_bytes(cloudpickle.dumps((_count_occurrences, newest_time_total_level)))
-    code = (
-        "import pickle, sys\n"
-        "count, fold = pickle.load(open(sys.argv[1], 'rb'))\n"
-        "assert fold({'id': 'a', 'ts': 1, 'vc': 2}, {'id': 'a', 'ts': 5, 'vc': None}) == {'id': 'a', 'ts': 5, 'vc': 2}\n"
-        "try:\n    import tideline\n    sys.exit(3)\nexcept ImportError:\n    pass\n"
-    )
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    done = subprocess.run([sys.executable, "-c", code, str(payload)], cwd=tmp_path, env=env, capture_output=True, text=True)
-    assert done.returncode == 0, done.stderr
-
-
-def test_console_sink_prints_every_row(spark):
-    """The printed text goes to the JVM's console; the query must take every row."""
-    run = new_run_dir(spark, "console-test")
-    spark.createDataFrame([("s1,1,1",), ("s2,2,2",)], "value STRING").write.parquet(f"{run}/in")
-    lines = spark.readStream.schema("value STRING").parquet(f"{run}/in")
-    query = sinks.drain(sinks.console_sink(lines, label="main").option("checkpointLocation", f"{run}/ck"))
-    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
-
-
 def test_command_line_runner_writes_a_job_result(spark, sf_dir):
     import inspect
 

@@ -54,14 +54,12 @@ def test_hot_key_split_gives_unsplit_result(spark, odd_dir, rows_per_split):
     assert_same_bag(got, duckdb_rows(odd_dir, sql))
 
 
-def test_demo_and_tie_fixtures(spark):
-    """Small demo inputs and a fixture with ties and falling values; expected rows worked out by hand."""
+def test_interleaved_and_tie_fixtures(spark):
+    """Interleaved sensors and a fixture with ties and falling values; expected rows worked out by hand."""
     from tideline.sources.generators import from_elements
 
-    sensor4 = from_elements(spark, [("s1", 1, 1), ("s1", 11, 11), ("s2", 2, 2), ("s3", 3, 3)], "id STRING, ts BIGINT, vc INT")
-    assert sorted(tuple(r)[1:] for r in sj.running_sum_of(sensor4).collect()) == sorted(
-        [("s1", 1, 1), ("s1", 1, 12), ("s2", 2, 2), ("s3", 3, 3)]
-    )
+    mixed = from_elements(spark, [("s5", 8, 6), ("s4", 5, 4), ("s5", 2, -1)], "id STRING, ts BIGINT, vc INT")
+    assert [tuple(r)[1:] for r in sj.running_sum_of(mixed).orderBy("seq").collect()] == [("s5", 8, 6), ("s4", 5, 4), ("s5", 8, 5)]
     ties = from_elements(
         spark, [("s1", 30, 5), ("s1", 10, 9), ("s1", 50, 9), ("s1", 20, 2), ("s1", 40, 2)], "id STRING, ts BIGINT, vc INT"
     )
@@ -75,8 +73,8 @@ def test_demo_and_tie_fixtures(spark):
     assert rows(sj.running_max_by_of(ties)) == [("s1", 30, 5), ("s1", 10, 9), ("s1", 10, 9), ("s1", 10, 9), ("s1", 10, 9)]
     assert rows(sj.running_min_by_of(ties)) == [("s1", 30, 5), ("s1", 30, 5), ("s1", 30, 5), ("s1", 20, 2), ("s1", 20, 2)]
     assert rows(sj.running_reduce_of(ties)) == [("s1", 30, 5), ("s1", 10, 14), ("s1", 50, 23), ("s1", 20, 25), ("s1", 40, 27)]
-    rendered = sj.sink_render_of(sensor4, label="main").orderBy("seq").first()["value"]
-    assert rendered == "main> WaterSensor{id='s1', ts=1, vc=1}"
+    rendered = sj.sink_render_of(mixed, label="main").orderBy("seq").first()["value"]
+    assert rendered == "main> WaterSensor{id='s5', ts=8, vc=6}"
 
 
 @pytest.mark.parametrize("associative,rows_per_split", [(False, 1 << 20), (True, 1 << 20), (True, 5)])
@@ -163,3 +161,13 @@ def test_scan_without_splitting_matches_and_plans_no_hot_table(spark, odd_dir):
     carried = scan.running_stats(df.where(F.col("seq") > 6500), carry=scan.carry_totals(half), split=False)
     whole = scan.running_stats(df).where(F.col("seq") > 6500)
     assert_same_bag(carried.select(*cols), whole.select(*cols).collect())
+
+
+def test_fold_keeps_large_integers_beside_nulls(spark):
+    from tideline.sources.generators import from_elements
+
+    big = (1 << 60) + 1
+    df = from_elements(spark, [("a", big, 1), ("a", None, None), ("a", big + 2, 3)], "id STRING, ts BIGINT, vc BIGINT")
+    for split in (1 << 20, 1):
+        got = sj.running_fold_custom_of(df, associative=True, rows_per_split=split, max_hot_keys=5).orderBy("seq").collect()
+        assert [(r.ts, r.vc) for r in got] == [(big, 1), (None, 1), (big + 2, 4)]

@@ -157,18 +157,6 @@ FROM (SELECT *, max(CASE WHEN vc IS NOT NULL THEN {{'vc': vc, 'o': -seq, 'ts': t
 """
 
 
-def test_running_state_many_batches_and_restart(spark, odd_dir):
-    run = new_run_dir(spark, "running-state-test")
-    landing = f"{run}/landing"
-    _land_pieces(spark, odd_dir, landing, 6, range(0, 3))
-    src = stream_table(spark, landing, "sensor_readings", max_files_per_trigger=1, file_glob="*.parquet")
-    stream_jobs.running_state_files(spark, src, f"{run}/job")
-    _land_pieces(spark, odd_dir, landing, 6, range(3, 6))
-    src = stream_table(spark, landing, "sensor_readings", max_files_per_trigger=2, file_glob="*.parquet")
-    got = stream_jobs.running_state_files(spark, src, f"{run}/job")
-    assert_same_bag(got, duckdb_rows(odd_dir, ALL_SQL))
-
-
 def test_checkpoint_resume_after_stop(spark, odd_dir):
     run = new_run_dir(spark, "resume-test")
     landing = f"{run}/landing"
@@ -188,8 +176,8 @@ def test_running_word_count_resumes(spark):
     run = new_run_dir(spark, "word-count-test")
     landing = f"{run}/landing"
     # made-up lines, including empty, blank and double-spaced ones
-    first = ["hello river", "hello tide", "", "  a  b ", "hello delta\r"]
-    second = ["hello", "   ", "a a"]
+    first = ["tern  gull tern", "", " heron", "gull \r", "   "]
+    second = ["heron  tern", "wader", "gull gull  "]
     spark.createDataFrame([(x,) for x in first], "value STRING").coalesce(1).write.text(f"{landing}/one")
     stream_jobs.running_word_count_files(spark, landing, f"{run}/job", max_files_per_trigger=1)
     spark.createDataFrame([(x,) for x in second], "value STRING").coalesce(1).write.text(f"{landing}/two")
@@ -233,18 +221,6 @@ def test_bounded_dedup_horizon_still_drops_near_copies(spark, odd_dir):
     assert_same_bag(got, duckdb_rows(odd_dir, topic_jobs.KAFKA_REDELIVERY_DEDUP_SQL))
 
 
-def test_table_written_as_a_folder_streams_in_bounded_batches(spark, odd_dir):
-    """A table stored as a folder of files streams in several micro-batches; results are unchanged."""
-    run = new_run_dir(spark, "folder-table-test")
-    readings = sj.readings(spark, odd_dir)
-    for i in range(5):  # appended one after another, so files arrive in seq order
-        piece = readings.where((F.col("seq") > i * 2600) & (F.col("seq") <= (i + 1) * 2600))
-        piece.coalesce(1).write.mode("append").parquet(f"{run}/tables/sensor_readings.parquet")
-    src = stream_table(spark, f"{run}/tables", "sensor_readings", max_files_per_trigger=2)
-    got = stream_jobs.running_state_files(spark, src, f"{run}/job")
-    assert_same_bag(got, duckdb_rows(odd_dir, ALL_SQL))
-
-
 def test_stream_join_with_hot_keys_counted_from_the_tables(spark, odd_dir):
     from tideline.operators.combine import join_hot_keys
     from tideline.plans import feed_jobs
@@ -274,3 +250,21 @@ def test_batch_scan_stream_many_batches_and_restart(spark, odd_dir, rows_per_spl
     src = stream_table(spark, landing, "sensor_readings", max_files_per_trigger=1, file_glob="*.parquet")
     got = running_stats_by_batch(spark, src, f"{run}/job", rows_per_split=rows_per_split, max_hot_keys=40)
     assert_same_bag(got, duckdb_rows(odd_dir, ALL_SQL))
+
+
+def test_stream_join_resumes_on_the_grid_it_started_with(spark):
+    """One key grows after the first start; the join then equals that of all rows."""
+    run = new_run_dir(spark, "join-resume-test")
+
+    def land(name, columns, rows):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{run}/{name}.parquet")
+
+    def feeds(seqs):
+        land("pair_feed", "seq BIGINT, k BIGINT, a STRING, arrived_at TIMESTAMP", [(i, 5, f"p{i}", None) for i in seqs])
+        land("triple_feed", "seq BIGINT, k BIGINT, b STRING, n INT, arrived_at TIMESTAMP", [(i, 5, f"t{i}", i, None) for i in seqs])
+
+    feeds(range(20))
+    assert stream_jobs.keyed_inner_join_stream(spark, run, f"{run}/job", rows_per_split=5).count() == 400
+    feeds(range(20, 60))
+    got = stream_jobs.keyed_inner_join_stream(spark, run, f"{run}/job", rows_per_split=5)
+    assert got.count() == got.distinct().count() == 3600

@@ -77,7 +77,7 @@ def join_hot_keys(
         F.sum("__l").alias("left_rows"), F.sum("__r").alias("right_rows")
     )
     biggest = F.greatest("left_rows", "right_rows")
-    hot = counts.where(biggest >= 2 * rows_per_split).orderBy(biggest.desc()).limit(max_hot_keys)
+    hot = counts.where(biggest >= 2 * rows_per_split).orderBy(biggest.desc(), key).limit(max_hot_keys)
 
     def splits(rows: str) -> Column:
         return F.greatest(F.lit(1).cast("long"), F.ceil(F.col(rows) / F.lit(rows_per_split)).cast("long"))

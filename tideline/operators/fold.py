@@ -31,11 +31,11 @@ _BLK = "__range"
 
 
 def _records(pdf: pd.DataFrame, columns: Sequence[str], integral: set[str]) -> list[dict]:
-    """Rows as dicts with Python values: integers stay integers, nulls become None."""
+    """Rows as dicts with Python values. Integers come as text, since pandas holds nullable ones as floats."""
     cols = {}
     for c in columns:
         if c in integral:
-            cols[c] = [None if v is pd.NA else int(v) for v in pdf[c].astype("Int64")]
+            cols[c] = [None if v is None else int(v) for v in pdf[c]]
         else:
             cols[c] = [None if (isinstance(v, float) and v != v) else v for v in pdf[c].tolist()]
     return [dict(zip(columns, vals)) for vals in zip(*(cols[c] for c in columns))] if columns else []
@@ -82,9 +82,9 @@ def _fold_sorted(
                 else:
                     out.append(result)
             if out:
-                yield pd.DataFrame(out, columns=out_cols)
+                yield pd.DataFrame(out, columns=out_cols, dtype=object)
         if last_only and pending is not None:
-            yield pd.DataFrame([pending], columns=out_cols)
+            yield pd.DataFrame([pending], columns=out_cols, dtype=object)
 
     return run
 
@@ -118,6 +118,10 @@ def running_fold(
     segment = ["__key_null", "__key", _BLK]
     schema = f"{order} {order_type}, {fields_ddl}, __key_null BOOLEAN, __key {key_type}, {_BLK} BIGINT"
 
+    def exact(frame: DataFrame) -> DataFrame:
+        whole = [c for c in frame.columns if c.removeprefix("__pre_") in integral]
+        return frame.withColumns({c: F.col(c).cast("string") for c in whole if c != order})
+
     def fold(frame: DataFrame, last_only: bool = False) -> DataFrame:
         # The group key goes to Python as plain columns, cheap to compare per row.
         flat = frame.withColumn("__key_null", F.col(f"{_GK}.is_null")).withColumn("__key", F.col(f"{_GK}.value"))
@@ -125,6 +129,7 @@ def running_fold(
             flat.drop(_GK)
             .repartition(*segment)
             .sortWithinPartitions(*segment, order)
+            .transform(exact)
             .mapInPandas(_fold_sorted(fn, fields, integral, order, segment, last_only), schema)
         )
         return folded.withColumn(
@@ -153,10 +158,10 @@ def running_fold(
             out.append({_GK: pdf[_GK].iloc[i], _BLK: int(pdf[_BLK].iloc[i]),
                         **{f"__pre_{f}": (acc or {}).get(f) for f in fields}, "__has_pre": acc is not None})
             acc = cur if acc is None else fn(acc, cur)
-        return pd.DataFrame(out)
+        return pd.DataFrame(out, dtype=object)
 
     pre_ddl = ", ".join(f"__pre_{d.strip()}" for d in fields_ddl.split(","))
-    prefix = last.groupBy(_GK).applyInPandas(
+    prefix = exact(last).groupBy(_GK).applyInPandas(
         earlier_ranges, f"{_GK} {gk_type}, {_BLK} BIGINT, {pre_ddl}, __has_pre BOOLEAN"
     )
 

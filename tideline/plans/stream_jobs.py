@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.sensor import READING_DDL, decode_utf8
-from tideline.operators.combine import join_hot_keys, keyed_inner_join, union_all
+from tideline.operators.combine import JOIN_ROWS_PER_SPLIT, join_hot_keys, keyed_inner_join, union_all
 from tideline.operators.routing import sensor_route
 from tideline.plans import topic_jobs
 from tideline.session import new_run_dir
@@ -21,7 +21,6 @@ from tideline.sources.kafka import decode_records, read_kafka, record_lines, wit
 from tideline.sources.tables import read_table, stream_table
 from tideline.streaming import sinks
 from tideline.streaming.batch_scan import running_stats_by_batch, running_word_count_by_batch
-from tideline.streaming.state import running_state
 
 READINGS = "seq BIGINT, id STRING, ts BIGINT, vc INT"
 
@@ -40,11 +39,18 @@ def _readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 MAX_OFFSETS_PER_TRIGGER = 5_000_000
 
 
-def _topic_stream(spark: SparkSession, base_dir: str, servers: str | None = None, group_id: str | None = None):
+def _topic_stream(
+    spark: SparkSession,
+    base_dir: str,
+    servers: str | None = None,
+    group_id: str | None = None,
+    topic: str = "ws",
+    starting_offsets: str = "earliest",
+):
     """The sensor topic as a stream: from Kafka when ``servers`` is given, else from captured records."""
     if servers:
         return read_kafka(
-            spark, servers, "ws", group_id, starting_offsets="earliest", max_offsets_per_trigger=MAX_OFFSETS_PER_TRIGGER
+            spark, servers, topic, group_id, starting_offsets=starting_offsets, max_offsets_per_trigger=MAX_OFFSETS_PER_TRIGGER
         )
     return stream_table(spark, base_dir, "sensor_topic", FILES_PER_TRIGGER)
 
@@ -58,12 +64,6 @@ def _to_files(spark: SparkSession, df: DataFrame, run: str, fmt: str = "parquet"
 # --- running aggregates on a stream of readings -----------------------------
 
 
-def running_state_files(spark: SparkSession, readings: DataFrame, run: str) -> DataFrame:
-    """Run the keyed running state over a readings stream into files; read them back."""
-    out = _to_files(spark, running_state(readings), run)
-    return spark.read.parquet(out)
-
-
 def _running(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
     """Running aggregates of the readings stream, each micro-batch scanned with hot keys split."""
     return running_stats_by_batch(spark, _readings_stream(spark, base_dir), new_run_dir(spark, job))
@@ -161,21 +161,30 @@ def keyed_join_stream(
     return spark.read.schema("k BIGINT, left_seq BIGINT, a STRING, right_seq BIGINT, b STRING, n INT").parquet(out)
 
 
-def keyed_inner_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def keyed_inner_join_stream(
+    spark: SparkSession, base_dir: str, run: str | None = None, rows_per_split: int = JOIN_ROWS_PER_SPLIT
+) -> DataFrame:
     """Stream join of the two feed tables replayed as streams.
 
     The hot keys are counted from the tables being replayed (one map-side
     combined count, at most ``MAX_HOT_KEYS`` rows), so a key that dominates
     both feeds is joined in a grid of cells rather than in one state partition.
+    The grid is counted at the first start and kept in ``run`` beside the
+    checkpoint: rows in the join state stay where it put them, so a restart
+    with the same ``run`` must place new rows by the same grid.
     """
-    hot = join_hot_keys(
-        read_table(spark, base_dir, "pair_feed").select("k"), read_table(spark, base_dir, "triple_feed").select("k"), "k"
+    run = run or new_run_dir(spark, "keyed_inner_join_stream")
+    counted = join_hot_keys(
+        read_table(spark, base_dir, "pair_feed").select("k"),
+        read_table(spark, base_dir, "triple_feed").select("k"),
+        "k",
+        rows_per_split,
     )
-    if hot.isEmpty():  # the table is bounded; with no hot key the plain join is the same join
-        hot = None
+    counted.write.mode("ignore").parquet(f"{run}/grid")
+    hot = spark.read.schema("k BIGINT, left_splits BIGINT, right_splits BIGINT").parquet(f"{run}/grid")
     pairs = stream_table(spark, base_dir, "pair_feed", FILES_PER_TRIGGER)
     triples = stream_table(spark, base_dir, "triple_feed", FILES_PER_TRIGGER)
-    return keyed_join_stream(spark, pairs, triples, new_run_dir(spark, "keyed_inner_join_stream"), hot=hot)
+    return keyed_join_stream(spark, pairs, triples, run, hot=hot)
 
 
 # --- the sensor topic as a live feed ---------------------------------------
@@ -189,17 +198,29 @@ def side_outputs(spark: SparkSession, base_dir: str, servers: str | None = None)
 
 
 def kafka_read_decode(
-    spark: SparkSession, base_dir: str, servers: str | None = None, group_id: str = "tideline"
+    spark: SparkSession,
+    base_dir: str,
+    servers: str | None = None,
+    group_id: str = "tideline",
+    topic: str = "ws",
+    starting_offsets: str = "latest",
+    run: str | None = None,
 ) -> DataFrame:
-    """Decode every delivered record, event time = record time with 3 s tolerated disorder."""
-    decoded = with_tolerated_disorder(decode_records(_topic_stream(spark, base_dir, servers, group_id)))
-    out = _to_files(spark, decoded, new_run_dir(spark, "kafka_read_decode"))
+    """Decode every delivered record, event time = record time with 3 s tolerated disorder.
+
+    ``starting_offsets`` counts at the first start; a later one with the same
+    ``run`` folder resumes from its checkpoint.
+    """
+    records = _topic_stream(spark, base_dir, servers, group_id, topic, starting_offsets)
+    out = _to_files(spark, with_tolerated_disorder(decode_records(records)), run or new_run_dir(spark, "kafka_read_decode"))
     return spark.read.schema(
         "value STRING, topic STRING, `partition` INT, `offset` BIGINT, `timestamp` TIMESTAMP"
     ).parquet(out)
 
 
-def kafka_sensor_ingest(spark: SparkSession, base_dir: str, servers: str | None = None) -> DataFrame:
+def kafka_sensor_ingest(
+    spark: SparkSession, base_dir: str, servers: str | None = None, run: str | None = None
+) -> DataFrame:
     """Exactly-once ingest: drop redeliveries, parse, readings and quarantine from one pass.
 
     Both outputs are written by one file sink (``kind=readings`` and
@@ -214,7 +235,7 @@ def kafka_sensor_ingest(spark: SparkSession, base_dir: str, servers: str | None
         "topic", "partition", "offset", "timestamp", "id", "ts", "vc", "value",
         F.when(F.col("valid"), "readings").otherwise("quarantine").alias("kind"),
     )
-    out = _to_files(spark, rows, new_run_dir(spark, "kafka_sensor_ingest"), partition_by=["kind"])
+    out = _to_files(spark, rows, run or new_run_dir(spark, "kafka_sensor_ingest"), partition_by=["kind"])
     return (
         spark.read.parquet(out)
         .where(F.col("kind") == "readings")

@@ -94,5 +94,7 @@ def running_word_count_by_batch(spark: SparkSession, lines: DataFrame, run: str)
         finally:
             counts.unpersist()
 
+    # A folder to read from, also before any file has landed.
+    spark.createDataFrame([], "word STRING, cnt BIGINT").write.mode("ignore").parquet(f"{out}/batch=-1")
     sinks.drain(lines.writeStream.foreachBatch(step).option("checkpointLocation", f"{run}/checkpoint"))
     return spark.read.parquet(out).select("word", "cnt")

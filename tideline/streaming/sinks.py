@@ -70,17 +70,6 @@ def file_sink(
     return w
 
 
-def console_sink(lines: DataFrame, label: str | None = None, column: str = "value") -> DataStreamWriter:
-    """Print each text row to the console of the Spark driver, prefixed ``LABEL> `` when labelled.
-
-    For inspecting small streams only: every row travels to the driver.
-    """
-    from tideline.functions.render import with_label
-
-    shown = lines.select(with_label(F.col(column), label).alias("value"))
-    return shown.writeStream.format("console").option("truncate", "false").outputMode("append")
-
-
 def hour_bucket(t: Column) -> Column:
     """Hour label ``yyyy-MM-dd HH`` of a timestamp in UTC, whatever the session time zone.
 
