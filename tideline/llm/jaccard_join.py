@@ -32,7 +32,7 @@ from tideline.sources.tables import read_table
 
 from . import tokens
 from .components import components
-from .storage import stored
+from .storage import Scratch, stored
 
 WORDS = 4
 PERCENT = 85
@@ -233,7 +233,7 @@ def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +244,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int, percent
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     wanted = nodes.join(ends, "key").select(F.col("first").alias("doc_id"))
     held = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(sets, "key long, grams array<long>")
-    held = stored(held.dropDuplicates(["key"]), "jaccard-sets")
+    held = scratch.stored(held.dropDuplicates(["key"]))
     one = held.select(F.col("key").alias("a"), F.col("grams").alias("x"))
     two = held.select(F.col("key").alias("b"), F.col("grams").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
@@ -260,16 +260,17 @@ def jaccard_classes(
     included. A document without an id takes part in no link and has no class.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    sketches = stored(_sketches(docs, k, percent), "jaccard-sketches")
+    scratch = Scratch(docs.sparkSession, "jaccard-join")
+    sketches = scratch.stored(_sketches(docs, k, percent))
     nodes = (
         sketches.where("key is not null and doc_id is not null")
         .groupBy("key", "n")
         .agg(F.min("doc_id").alias("first"), F.min("prefix").alias("prefix"), F.min("wide").alias("wide"), *(F.min(w).alias(w) for w in _PARITY))
         .withColumn("group", F.xxhash64("n", "prefix"))
     )
-    nodes = stored(nodes, "jaccard-nodes")
-    postings = stored(
-        _groups(nodes).join(nodes.drop("prefix", "first", "wide"), "group").select("gram", "key", "n", *_PARITY), "jaccard-postings"
+    nodes = scratch.stored(nodes)
+    postings = scratch.stored(
+        _groups(nodes).join(nodes.drop("prefix", "first", "wide"), "group").select("gram", "key", "n", *_PARITY)
     )
     links, classes = None, None
     for nearest in [NEAREST] * ROUNDS + [None]:
@@ -279,21 +280,24 @@ def jaccard_classes(
                 postings.join(classes.withColumnRenamed("node", "key"), "key", "left")
                 .withColumn("component", F.coalesce("component", "key"))
             )
-        pairs = stored(_close(_near(known, percent, nearest), nodes, percent), "jaccard-pairs")
-        found = stored(_linked(pairs, docs, nodes, k, percent), "jaccard-links")
+        pairs = scratch.stored(_close(_near(known, percent, nearest), nodes, percent))
+        found = scratch.stored(_linked(pairs, docs, nodes, k, percent, scratch))
         if links is not None and found.isEmpty():
             continue
         links = found if links is None else links.union(found)
-        classes = stored(components(links), "jaccard-classes")
+        classes = scratch.stored(components(links))
     of_node = nodes.select("key", "first").join(classes.withColumnRenamed("node", "key"), "key", "left")
     of_node = of_node.withColumn("component", F.coalesce("component", "key"))
     least = of_node.groupBy("component").agg(F.min("first").alias("component_id"))
     named = of_node.join(least, "component").select("key", "component_id")
-    return (
+    result = (
         sketches.select("doc_id", F.col("n").alias("n_shingles"), "key")
         .join(named, "key", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
     )
+    result = stored(result, "jaccard-classes")
+    scratch.discard()
+    return result
 
 
 def documents_by_class(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A byte goes when it lies in a string of ``length`` bytes that also starts in a
 document with a smaller id. Every such string is told by the least hash among
-its 16-byte pieces, so equal strings meet in one bucket wherever they stand.
+its 12-byte pieces, so equal strings meet in one bucket wherever they stand.
 Neighbouring strings with the same least hash travel as one fragment. A bucket
 first merges equal fragments, then builds a suffix array with common-prefix
 lengths over those left whose hash occurs in several documents. One scan with a
@@ -35,7 +35,7 @@ from tideline.sources.tables import read_table
 from . import tokens
 
 LENGTH = 50
-PIECE = 16
+PIECE = 12
 CHUNK_BYTES = 4_000_000
 BUCKET_BYTES = 1_000_000
 """Input text for each bucket, on average; its fragments are about three times as long."""
@@ -54,7 +54,8 @@ def _loads(data: np.ndarray) -> np.ndarray:
 def _least(data: np.ndarray, length: int) -> np.ndarray:
     """For every position, the least hash of the pieces within the next ``length`` bytes."""
     word = _loads(data)
-    least = tokens.mix(word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ tokens.mix(word[8:]))[: len(data) - PIECE + 1]
+    ahead = PIECE - 8
+    least = tokens.mix(word[:-ahead] * np.uint64(0x9E3779B97F4A7C15) ^ tokens.mix(word[ahead:]))[: len(data) - PIECE + 1]
     width, window = 1, length - PIECE + 1
     while 2 * width <= window:
         least = np.minimum(least[:-width], least[width:])
@@ -84,7 +85,7 @@ def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
 
 def _pack(values: np.ndarray) -> bytes:
     raw = values.tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(raw, asbytes=True)
 
 
 def _unpack(column: pa.ChunkedArray, dtype) -> np.ndarray:
