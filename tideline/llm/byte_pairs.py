@@ -33,7 +33,7 @@ PATTERN = (
 """The tokenizer's split pattern, with white space as Unicode has it."""
 
 SLOTS = 1 << 16
-FREQUENT = 1 << 17
+FREQUENT = 1 << 16
 """Words that are encoded beforehand."""
 LOOKED_AT = 16
 """Frequent words are counted in one text of so many."""
