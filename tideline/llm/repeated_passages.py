@@ -36,7 +36,7 @@ from . import tokens
 
 LENGTH = 50
 PIECE = 12
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 BUCKET_BYTES = 1_000_000
 """Input text for each bucket, on average; its fragments are about three times as long."""
 
@@ -183,6 +183,30 @@ def _suffixes(data: np.ndarray, end: np.ndarray, length: int, most: int) -> tupl
     return order, common
 
 
+def _shared(data: np.ndarray, at: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
+    """Of the suffixes at ``at``, those whose first ``length`` bytes also start a suffix of another document.
+
+    They are sorted by eight bytes at a time, and a group that lies within one
+    document is left out of the next round: it can hold no repeat.
+    """
+    word = _loads(data)
+    group = np.zeros(len(at), dtype=np.int64)
+    for step in [*range(0, length - 8, 8), length - 8]:
+        own = word[at + step]
+        order = np.lexsort((own, group)) if step else np.argsort(own)
+        at, doc, own, group = at[order], doc[order], own[order], group[order]
+        head = np.ones(len(at), dtype=bool)
+        head[1:] = (own[1:] != own[:-1]) | (group[1:] != group[:-1])
+        first = np.flatnonzero(head)
+        several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
+        group = np.cumsum(head) - 1
+        keep = several[group]
+        at, doc, group = at[keep], doc[keep], group[keep]
+        if not len(at):
+            break
+    return at
+
+
 def maximal_repeats(order: np.ndarray, common: np.ndarray, before: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
     """Maximal repeats of at least ``length`` bytes as ``(first, last, size)`` in the suffix array.
 
@@ -235,6 +259,13 @@ def _repeats(length: int):
         return pa.concat_tables(out)
 
     def _search(data, size, doc, at) -> pa.Table:
+        start = np.cumsum(size) - size
+        fragment = np.repeat(np.arange(len(size)), size)
+        whole = np.flatnonzero((start + size)[fragment] - np.arange(len(data)) >= length)
+        held = np.unique(fragment[_shared(data, whole, doc[fragment[whole]], length)])
+        if not len(held):
+            return _spans(*np.zeros((4, 0), dtype=np.int64))
+        data, size, doc, at = _gather(data, start[held], size[held]), size[held], doc[held], at[held]
         start = np.cumsum(size) - size
         fragment = np.repeat(np.arange(len(size)), size)
         order, common = _suffixes(data, (start + size)[fragment], length, int(size.max()))
