@@ -44,6 +44,8 @@ ROUNDS = 2
 """Rounds of such comparisons before all that is left is compared."""
 BLOCK = 1024
 """Members of one side of a comparison block."""
+COUNTED = 400_000
+"""Shingles that a task counts together; those that it sees no more than twice are not frequent."""
 MARKED = 100_000
 """4-grams kept in the list of frequent ones; it only orders the sets, so its length never changes a result."""
 
@@ -86,11 +88,20 @@ def _frequent(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, ascending, and a rough count of each, over all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for _, grams, _, _ in _sets(batch, "text", k):
-                gram, n = np.unique(grams, return_counts=True)
-                often = n > 2
-                yield pa.record_batch([pa.array(gram[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
+                held.append(grams)
+                size += len(grams)
+                if size >= COUNTED:
+                    yield often(held)
+                    held, size = [], 0
+        if held:
+            yield often(held)
+
+    def often(held: list[np.ndarray]) -> pa.RecordBatch:
+        gram, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(gram[n > 2].view(np.int64)), pa.array(n[n > 2])], ["gram", "n"])
 
     counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "gram").limit(MARKED).collect()
