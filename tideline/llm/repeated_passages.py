@@ -37,6 +37,8 @@ from . import tokens
 LENGTH = 50
 PIECE = 12
 CHUNK_BYTES = 2_000_000
+STRETCH = 1 << 17
+"""Positions hashed at once, so that what is held beside the result stays small."""
 BUCKET_BYTES = 1_000_000
 """Input text for each bucket, on average; its fragments are about three times as long."""
 
@@ -53,6 +55,14 @@ def _loads(data: np.ndarray) -> np.ndarray:
 
 def _least(data: np.ndarray, length: int) -> np.ndarray:
     """For every position, the least hash of the pieces within the next ``length`` bytes."""
+    out = np.empty(len(data) - length + 1, dtype=np.uint64)
+    for start in range(0, len(out), STRETCH):
+        own = data[start : start + STRETCH + length - 1]
+        out[start : start + STRETCH] = _least_of_stretch(own, length)
+    return out
+
+
+def _least_of_stretch(data: np.ndarray, length: int) -> np.ndarray:
     word = _loads(data)
     ahead = PIECE - 8
     least = tokens.mix(word[:-ahead] * np.uint64(0x9E3779B97F4A7C15) ^ tokens.mix(word[ahead:]))[: len(data) - PIECE + 1]
@@ -103,20 +113,22 @@ def _fragments(buckets: int, length: int):
                 if len(data) < length:
                     continue
                 least = _least(data, length)
-                row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
-                valid = np.arange(len(least)) + length <= offsets[1:][row]
                 edge = np.ones(len(least), dtype=bool)
-                edge[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1]) | (valid[1:] != valid[:-1])
+                edge[1:] = least[1:] != least[:-1]
+                # A fragment also ends where its document, or the last whole string in it, does.
+                for limit in (offsets[:-1], np.maximum(offsets[1:] - length + 1, offsets[:-1])):
+                    edge[limit[limit < len(least)]] = True
                 start = np.flatnonzero(edge)
                 end = np.append(start[1:], len(least)) - 1 + length
-                own = valid[start]
-                start, end = start[own], end[own]
+                row = np.searchsorted(offsets, start, side="right") - 1
+                own = start + length <= offsets[row + 1]
+                start, end, row = start[own], end[own], row[own]
                 if not len(start):
                     continue
-                doc = rows.column(0).to_numpy()[row[start]]
+                doc = rows.column(0).to_numpy()[row]
                 mark = tokens.spans(data, start, end)
                 keep, later = _merged(mark, doc)
-                at = start - offsets[row[start]]
+                at = start - offsets[row]
                 bucket = (least[start] % np.uint64(buckets)).astype(np.int64)
                 where = np.flatnonzero(keep)
                 where = where[np.argsort(bucket[where], kind="stable")]
@@ -259,10 +271,9 @@ def _repeats(length: int):
         return pa.concat_tables(out)
 
     def _search(data, size, doc, at) -> pa.Table:
-        start = np.cumsum(size) - size
-        fragment = np.repeat(np.arange(len(size)), size)
-        whole = np.flatnonzero((start + size)[fragment] - np.arange(len(data)) >= length)
-        held = np.unique(fragment[_shared(data, whole, doc[fragment[whole]], length)])
+        start, whole = np.cumsum(size) - size, size - length + 1
+        suffix = np.arange(whole.sum()) + np.repeat(start - np.cumsum(whole) + whole, whole)
+        held = np.unique(np.searchsorted(start, _shared(data, suffix, np.repeat(doc, whole), length), side="right") - 1)
         if not len(held):
             return _spans(*np.zeros((4, 0), dtype=np.int64))
         data, size, doc, at = _gather(data, start[held], size[held]), size[held], doc[held], at[held]

@@ -118,7 +118,10 @@ EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
 def spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = EXACT) -> np.ndarray:
     """A hash of each byte range."""
     powers, inverses = _tables(len(data) + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * powers[: len(data)])])
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    total[1:] = values[data]
+    total[1:] *= powers[: len(data)]
+    np.cumsum(total[1:], out=total[1:])
     return mix((total[end] - total[start]) * inverses[start] + (end - start).astype(np.uint64))
 
 
