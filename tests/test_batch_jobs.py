@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.plans import feed_jobs, layout_jobs, number_jobs, text_jobs
+from tideline.plans import feed_jobs, layout_jobs, number_jobs, text_jobs, topic_jobs
+from tideline.session import new_run_dir
 
 from support import assert_same_bag, duckdb_rows
 
@@ -125,3 +126,24 @@ def test_partition_custom_places_by_rule(spark, odd_dir):
     df = number_jobs.partition_custom(spark, odd_dir)
     check = df.select("part", F.spark_partition_id().alias("pid")).where("part != pid")
     assert check.count() == 0
+
+
+@pytest.mark.parametrize(
+    "job", [number_jobs.parse_int_lines, number_jobs.rich_map_job, number_jobs.split_by_filter, number_jobs.partition_custom]
+)
+def test_number_jobs_deliver_rejected_lines(spark, odd_dir, job):
+    run = new_run_dir(spark, "rejects-test")
+    job(spark, odd_dir, run)
+    valid = f"SELECT seq FROM ({number_jobs.PARSE_INT_LINES_SQL})"
+    want = duckdb_rows(odd_dir, f"SELECT seq, value FROM number_lines WHERE seq NOT IN ({valid})")
+    assert want
+    assert_same_bag(number_jobs.rejected_lines(spark, run), want)
+
+
+def test_sensor_lines_are_either_valid_or_rejected(spark, odd_dir):
+    run = new_run_dir(spark, "rejects-test")
+    valid = topic_jobs.parse_sensor_lines(spark, odd_dir, run)
+    rejected = topic_jobs.rejected_lines(spark, run)
+    lines = duckdb_rows(odd_dir, 'SELECT "partition", "offset" FROM sensor_topic WHERE "value" IS NOT NULL')
+    assert rejected.where("line IS NOT NULL").count() == rejected.count() > 0
+    assert_same_bag(valid.select("partition", "offset").union(rejected.select("partition", "offset")), lines)

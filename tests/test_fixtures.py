@@ -43,7 +43,7 @@ def test_project_filter_flat_map(spark):
 
 def test_split_by_filter_sends_negative_odds_nowhere(spark):
     lines = from_elements(spark, [("-3",), ("-2",), ("0",), ("1",), ("2",), ("x",)], "value STRING")
-    got = sorted((r.value, r.branch) for r in number_jobs.split_by_filter_of(lines).collect())
+    got = sorted((r.value, r.branch) for r in number_jobs.split_by_filter_of(number_jobs.parse_routes(lines)["valid"]).collect())
     assert got == [("-2", "even"), ("0", "even"), ("1", "odd"), ("2", "even")]
     rejects = number_jobs.parse_routes(lines.select("seq", "value"))["reject"]
     assert [r.value for r in rejects.collect()] == ["x"]
@@ -82,7 +82,7 @@ def test_connect_labels_each_side(spark):
 
 def test_add_one_per_task(spark):
     lines = from_elements(spark, [("1",), ("2",), ("3",), ("2147483647",)], "value STRING")
-    assert sorted(r.value for r in number_jobs.rich_map_of(lines).collect()) == [2, 3, 4, 2147483648]
+    assert sorted(r.value for r in number_jobs.rich_map_of(number_jobs.parse_routes(lines)["valid"]).collect()) == [2, 3, 4, 2147483648]
 
 
 def test_custom_placement_by_value_modulo(spark):

@@ -268,3 +268,29 @@ def test_stream_join_resumes_on_the_grid_it_started_with(spark):
     feeds(range(20, 60))
     got = stream_jobs.keyed_inner_join_stream(spark, run, f"{run}/job", rows_per_split=5)
     assert got.count() == got.distinct().count() == 3600
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_jobs.sensor_topic_hourly_files,
+        stream_jobs.sensor_lines_to_kafka_keyed,
+        stream_jobs.sensor_lines_to_database,
+        stream_jobs.kafka_sensor_ingest,
+    ],
+)
+def test_topic_jobs_resume_with_what_arrived_since(spark, odd_dir, job):
+    """The topic lands in two parts; the second start of a job takes the second part alone."""
+    run = new_run_dir(spark, "topic-resume-test")
+    records = topic_jobs.topic_records(spark, odd_dir).where("offset < 300")
+    late = F.col("offset") % 3 == 0
+
+    def land(part):
+        part.coalesce(1).write.mode("append").parquet(f"{run}/sensor_topic.parquet")
+
+    land(records.where(~late))
+    first = job(spark, run, run=f"{run}/job").count()
+    land(records.where(late))
+    got = job(spark, run, run=f"{run}/job")
+    assert 0 < first < got.count()
+    assert_same_bag(got, job(spark, run).collect())

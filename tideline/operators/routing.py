@@ -45,6 +45,15 @@ def split_routes(df: DataFrame, names: Sequence[str], route: str = "route") -> d
     return {name: df.where(F.col(route) == F.lit(name)).drop(route) for name in names}
 
 
+def write_routes(df: DataFrame, folder: str, route: str = "route") -> DataFrame:
+    """Write every row to the folder of its route, reading the input once; returns what was written.
+
+    A filter of the result on ``route`` reads only that output's folder.
+    """
+    df.write.partitionBy(route).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def independent_branches(df: DataFrame, branches: Sequence[tuple[str, Column]], name: str = "branch") -> DataFrame:
     """One row per input row and branch whose predicate holds.
 

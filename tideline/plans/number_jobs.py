@@ -2,7 +2,9 @@
 
 A valid line is an optional sign and decimal digits (any script, by digit
 value) and nothing else, within the 32-bit range. Invalid lines are not an
-error: they go to a ``reject`` output with their seq and text.
+error: they go to a ``reject`` output with their seq and text. Jobs that parse
+the feed write both outputs in one pass, under ``run`` (by default a new folder
+below the shared checkpoint folder), and go on with the valid lines.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from tideline.functions.text import split_on_spaces, strip_one_cr
 from tideline.operators import combine, distribution, routing
 from tideline.operators.rich import AddOne, TaskFunction, rich_map
 from tideline.plans.text_jobs import TOKENS_SQL
+from tideline.session import new_run_dir
 from tideline.sources.tables import read_table
 
 FROM_NUMBERS = "来源于数字流:"  # label of the number side: "from the number stream"
@@ -34,42 +37,55 @@ def parse_routes(df: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def parse_int_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_routes(number_lines(spark, base_dir))["valid"].select("seq", "value")
+def valid_lines(spark: SparkSession, base_dir: str, job: str, run: str | None) -> DataFrame:
+    """Parse the feed once into ``<run>/lines``, one folder for each output; the valid rows are returned."""
+    parsed = number_lines(spark, base_dir).select(
+        "seq", F.col("value").alias("text"), parse_any_script_int(F.col("value")).alias("value")
+    )
+    routed = parsed.withColumn("route", F.when(F.col("value").isNull(), "reject").otherwise("valid"))
+    written = routing.write_routes(routed, f"{run or new_run_dir(spark, job)}/lines")
+    return written.where("route = 'valid'").select("seq", "value", "text")
+
+
+def rejected_lines(spark: SparkSession, run: str) -> DataFrame:
+    """``seq`` and text of the lines that a job's ``run`` rejected."""
+    written = spark.read.schema("seq BIGINT, text STRING, value INT, route STRING").parquet(f"{run}/lines")
+    return written.where("route = 'reject'").select("seq", F.col("text").alias("value"))
+
+
+def parse_int_lines(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return valid_lines(spark, base_dir, "parse_int_lines", run).select("seq", "value")
 
 
-def rich_map_of(df: DataFrame, fn: TaskFunction | None = None) -> DataFrame:
-    """Parse (JVM side), then add one in a per-task function with setup and teardown."""
-    valid = parse_routes(df)["valid"].select("seq", "value")
-    return rich_map(valid, fn or AddOne(), "seq BIGINT, value BIGINT")
+def rich_map_of(valid: DataFrame, fn: TaskFunction | None = None) -> DataFrame:
+    """Add one to each parsed line in a per-task function with setup and teardown."""
+    return rich_map(valid.select("seq", "value"), fn or AddOne(), "seq BIGINT, value BIGINT")
 
 
-def rich_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rich_map_of(number_lines(spark, base_dir))
+def rich_map_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return rich_map_of(valid_lines(spark, base_dir, "rich_map", run))
 
 
-def split_by_filter_of(df: DataFrame) -> DataFrame:
+def split_by_filter_of(valid: DataFrame) -> DataFrame:
     """Even and odd branches by two independent predicates; the sign of ``%`` follows the dividend."""
-    valid = parse_routes(df)["valid"]
     branched = routing.independent_branches(
         valid, [("even", F.col("value") % 2 == 0), ("odd", F.col("value") % 2 == 1)]
     )
     return branched.select("seq", "branch", F.col("text").alias("value"))
 
 
-def split_by_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_by_filter_of(number_lines(spark, base_dir))
+def split_by_filter(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return split_by_filter_of(valid_lines(spark, base_dir, "split_by_filter", run))
 
 
-def partition_custom_of(df: DataFrame, n: int = 2) -> DataFrame:
+def partition_custom_of(valid: DataFrame, n: int = 2) -> DataFrame:
     """Each valid line in partition ``v mod n`` (taken into 0..n-1); text kept as it came."""
-    valid = parse_routes(df)["valid"]
     placed = distribution.custom(valid, n, F.col("value"))
     return placed.select("seq", F.col("text").alias("value"), "part")
 
 
-def partition_custom(spark: SparkSession, base_dir: str) -> DataFrame:
-    return partition_custom_of(number_lines(spark, base_dir))
+def partition_custom(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return partition_custom_of(valid_lines(spark, base_dir, "partition_custom", run))
 
 
 def connect_co_map(spark: SparkSession, base_dir: str) -> DataFrame:

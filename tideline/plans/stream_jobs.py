@@ -1,9 +1,10 @@
 """Streaming jobs: each reads its input as a stream, runs to the end of the
 available input, and returns a batch read of what its sink committed.
 
-Each run gets a fresh folder under the shared checkpoint folder
-(:func:`tideline.session.new_run_dir`) holding its checkpoint and output, so a
-second run with the same folder would resume where the first stopped.
+Checkpoint and output stand in a ``run`` folder, by default a new one under the
+shared checkpoint folder (:func:`tideline.session.new_run_dir`). A second run
+with the same folder resumes where the first stopped. Jobs with ``keep_running``
+can also stay up and take what arrives later, until their query is stopped.
 """
 
 from __future__ import annotations
@@ -243,19 +244,26 @@ def kafka_sensor_ingest(
     )
 
 
-def sensor_topic_hourly_files(spark: SparkSession, base_dir: str, servers: str | None = None) -> DataFrame:
+def sensor_topic_hourly_files(
+    spark: SparkSession, base_dir: str, servers: str | None = None, run: str | None = None, keep_running: bool = False
+) -> DataFrame:
     """Topic lines as text files in one folder per hour of record time, read back with the hour."""
     lines = record_lines(_topic_stream(spark, base_dir, servers), ["timestamp"]).withColumnRenamed("line", "value")
-    run = new_run_dir(spark, "sensor_topic_hourly_files")
+    run = run or new_run_dir(spark, "sensor_topic_hourly_files")
     out = f"{run}/out"
-    sinks.drain(sinks.hourly_text_sink(lines, "timestamp", f"{run}/checkpoint"), out)
+    sinks.feed(sinks.hourly_text_sink(lines, "timestamp", f"{run}/checkpoint"), out, keep_running=keep_running)
     return spark.read.schema("value STRING, bucket STRING").option("lineSep", "\n").text(out).select(
         F.regexp_replace("value", "\r\\z", "").alias("value"), "bucket"
     )
 
 
 def sensor_lines_to_kafka_keyed(
-    spark: SparkSession, base_dir: str, servers: str | None = None, topic: str = "ws"
+    spark: SparkSession,
+    base_dir: str,
+    servers: str | None = None,
+    topic: str = "ws",
+    run: str | None = None,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Publish each topic line keyed by its sensor id.
 
@@ -266,9 +274,8 @@ def sensor_lines_to_kafka_keyed(
     """
     lines = record_lines(_topic_stream(spark, base_dir), ["topic", "partition", "offset"])
     source_id = F.concat_ws("-", "topic", "partition", "offset")
-    return publish_lines(
-        spark, lines, new_run_dir(spark, "sensor_lines_to_kafka_keyed"), servers, topic, keyed=True, record_id=source_id
-    )
+    run = run or new_run_dir(spark, "sensor_lines_to_kafka_keyed")
+    return publish_lines(spark, lines, run, servers, topic, keyed=True, record_id=source_id, keep_running=keep_running)
 
 
 def publish_lines(
@@ -279,6 +286,7 @@ def publish_lines(
     topic: str = "ws",
     keyed: bool = False,
     record_id: Column | None = None,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Publish a stream of ``line`` rows as Kafka records, restartable from ``run``.
 
@@ -288,13 +296,13 @@ def publish_lines(
     """
     records = sinks.kafka_records(lines, topic, keyed, record_id=record_id)
     if servers:
-        sinks.drain(sinks.kafka_sink(records, servers, f"{run}/checkpoint"))
+        sinks.feed(sinks.kafka_sink(records, servers, f"{run}/checkpoint"), keep_running=keep_running)
         return (
             spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
             .load().select("topic", "key", "value")
         )
-    out = _to_files(spark, records, run)
-    return spark.read.parquet(out).select("topic", "key", "value")
+    sinks.feed(sinks.file_sink(records, f"{run}/checkpoint"), f"{run}/out", keep_running=keep_running)
+    return spark.read.parquet(f"{run}/out").select("topic", "key", "value")
 
 
 def sensor_lines_to_database(
@@ -303,6 +311,9 @@ def sensor_lines_to_database(
     url: str | None = None,
     properties: dict[str, str] | None = None,
     servers: str | None = None,
+    run: str | None = None,
+    keep_running: bool = False,
+    max_connections: int = 8,
 ) -> DataFrame:
     """Append each valid topic reading to table ``ws``; unparsable lines to a quarantine folder.
 
@@ -310,7 +321,7 @@ def sensor_lines_to_database(
     URL the job uses an embedded Derby database inside its run folder, which
     only this Spark process can see.
     """
-    run = new_run_dir(spark, "sensor_lines_to_database")
+    run = run or new_run_dir(spark, "sensor_lines_to_database")
     if url is None:
         url = f"jdbc:derby:{_local_path(run)}/db;create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -323,13 +334,12 @@ def sensor_lines_to_database(
         try:
             batch.where(~F.col("valid")).select("line").write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
             valid = batch.where("valid").select("id", "ts", "vc")
-            sinks.append_jdbc(valid, url, "ws", props)
+            sinks.append_jdbc(valid, url, "ws", props, max_connections=max_connections)
         finally:
             batch.unpersist()
 
-    sinks.drain(
-        parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{run}/checkpoint")
-    )
+    writer = parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{run}/checkpoint")
+    sinks.feed(writer, interval="3 seconds", keep_running=keep_running)
     return spark.read.jdbc(url, "ws", properties=props).select("id", "ts", "vc")
 
 

@@ -54,6 +54,25 @@ def drain(writer: DataStreamWriter, path: str | None = None, state_partitions: i
     return query
 
 
+def feed(
+    writer: DataStreamWriter, path: str | None = None, interval: str = COMMIT_INTERVAL, keep_running: bool = False
+) -> StreamingQuery:
+    """Run a query that commits every ``interval``; re-raises a query failure.
+
+    It ends when the input available now is taken. With ``keep_running`` it
+    takes what arrives later as well, until someone stops the query.
+    """
+    query = start(writer.trigger(processingTime=interval), path)
+    try:
+        if keep_running:
+            query.awaitTermination()
+        else:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def file_sink(
     df: DataFrame,
     checkpoint: str,
