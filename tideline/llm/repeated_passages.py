@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 from tideline.sources.tables import read_table
 
 from . import tokens
+from .storage import stored
 
 LENGTH = 50
 PIECE = 12
@@ -344,7 +345,8 @@ def without_repeats(
         _fragments(buckets, length), "bucket int, text binary, size binary, doc binary, at binary, spans binary"
     )
     spans = packed.groupBy("bucket").applyInArrow(_repeats(length), _SPAN)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "mark")).alias("spans"))
+    # Written, so that the shuffled fragments can go before the texts are shuffled.
+    spans = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "mark")).alias("spans")), "repeated-passages")
     held = docs.join(spans, "doc_id", "left").select("doc_id", F.col("text").cast("binary").alias("text"), "spans", *docs.columns[2:])
     out = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     out = StructType([*out.fields, *docs.schema.fields[2:]])
