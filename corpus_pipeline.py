@@ -22,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of documents with alike word 4-grams, the one with the smallest id; rows repeated whole stay once."""
-    later = jaccard_join.jaccard_classes(docs).where("component_id < doc_id").select("doc_id").distinct()
+    """Of documents with alike word 5-grams, the one with the smallest id; rows repeated whole stay once."""
+    later = jaccard_join.jaccard_classes(docs, k=5, percent=80).where("component_id < doc_id").select("doc_id").distinct()
     kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
     return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
 
