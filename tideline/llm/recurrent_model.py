@@ -9,6 +9,8 @@ window to window; scoring carries it from the first word of a text to the last.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 STATE = 16
@@ -74,27 +76,28 @@ class RecurrentModel:
                 out[at] += inside[np.arange(len(at)), targets[at] % CLASS_WORDS]
         return out
 
-    def train(self, symbols: np.ndarray, epochs: int = 4, rate: float = 0.01) -> None:
-        """Fit to texts that follow each other in ``symbols``, each ended by 0."""
-        length = len(symbols) // STREAMS
-        if not length:
-            return
-        # Each stream takes the symbols one after the other; a text's first word starts from nothing.
-        target = symbols[: length * STREAMS].reshape(STREAMS, length).T
-        given = np.concatenate([np.zeros((1, STREAMS), target.dtype), target[:-1]])
+    def train(self, blocks: Iterable[np.ndarray], rate: float = 0.01) -> int:
+        """Go once over blocks of texts that follow each other, each ended by 0. Returns how many symbols there were."""
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()}
-        count = 0
-        for epoch in range(epochs):
+        count = total = 0
+        for symbols in blocks:
+            total += len(symbols)
+            # Each stream takes the symbols one after the other; a text's first word starts from nothing.
+            # The last stream is filled up from the start of the block, so that no symbol is left out.
+            length = -(-len(symbols) // STREAMS)
+            target = np.resize(symbols, length * STREAMS).reshape(STREAMS, length).T
+            given = np.concatenate([np.zeros((1, STREAMS), target.dtype), target[:-1]])
             state = np.zeros((STREAMS, STATE), np.float32)
             for start in range(0, length, WINDOW):
                 slopes, state = self._slopes(given[start : start + WINDOW], target[start : start + WINDOW], state)
                 count += 1
+                scale = rate * np.sqrt(1 - 0.999**count) / (1 - 0.9**count)
                 for name, slope in slopes.items():
                     first, second = moments[name]
                     first += 0.1 * (slope - first)
                     second += 0.001 * (slope * slope - second)
-                    scale = rate / (1 + epoch) * np.sqrt(1 - 0.999**count) / (1 - 0.9**count)
                     self.weights[name] -= scale * first / (np.sqrt(second) + 1e-8)
+        return total
 
     def _slopes(self, given: np.ndarray, target: np.ndarray, state: np.ndarray):
         w = self.weights
@@ -113,29 +116,35 @@ class RecurrentModel:
         chance /= n
         slopes["class"], slopes["class_bias"] = states.T @ chance, chance.sum(axis=0)
         back = chance @ w["class"].T
-        word = np.flatnonzero(targets < self.frequent)
-        own = w["word"][kind[word]]
-        inside = np.exp(_log_softmax(np.einsum("nkh,nh->nk", own, states[word]) + w["word_bias"][kind[word]]))
-        inside[np.arange(len(word)), targets[word] % CLASS_WORDS] -= 1
-        inside /= n
-        back[word] += np.einsum("nk,nkh->nh", inside, own)
         slopes["word"], slopes["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-        np.add.at(slopes["word"], kind[word], inside[:, :, None] * states[word][:, None, :])
-        np.add.at(slopes["word_bias"], kind[word], inside)
+        order = np.argsort(kind, kind="stable")
+        bounds = np.searchsorted(kind[order], np.arange(self.word_classes + 1))
+        for c in range(self.word_classes):
+            at = order[bounds[c] : bounds[c + 1]]
+            if len(at):
+                inside = np.exp(_log_softmax(states[at] @ w["word"][c].T + w["word_bias"][c]))
+                inside[np.arange(len(at)), targets[at] % CLASS_WORDS] -= 1
+                inside /= n
+                back[at] += inside @ w["word"][c]
+                slopes["word"][c], slopes["word_bias"][c] = inside.T @ states[at], inside.sum(axis=0)
         slopes["input"], slopes["state"] = np.zeros_like(w["input"]), np.zeros_like(w["state"])
         back = back.reshape(len(given), -1, STATE)
         later = np.zeros_like(state)
+        to_input = np.empty((*given.shape, 3 * STATE), np.float32)
         for t in range(len(given) - 1, -1, -1):
             reset, keep, new, own_new = kept[t]
             slope = back[t] + later
             to_new = slope * (1 - keep) * (1 - new * new)
             to_keep = slope * (before[t] - new) * keep * (1 - keep)
             to_reset = to_new * own_new * reset * (1 - reset)
-            np.add.at(slopes["input"], given[t], np.concatenate([to_reset, to_keep, to_new], axis=1))
+            to_input[t] = np.concatenate([to_reset, to_keep, to_new], axis=1)
             to_state = np.concatenate([to_reset, to_keep, to_new * reset], axis=1)
             slopes["state"] += before[t].T @ to_state
             later = slope * keep + to_state @ w["state"].T
             later[given[t] == 0] = 0
+        order = np.argsort(given, axis=None, kind="stable")
+        symbol, first = np.unique(given.ravel()[order], return_index=True)
+        slopes["input"][symbol] = np.add.reduceat(to_input.reshape(n, -1)[order], first)
         return slopes, state
 
     def score(self, symbols: np.ndarray, bounds: np.ndarray, window: int = 1 << 17) -> np.ndarray:

@@ -6,6 +6,10 @@ tell languages and kinds of text apart. Within such a class a word has its share
 of the class's occurrences, less what the words seen once suggest is left for
 words never seen.
 
+The recurrent model is trained on all training texts. In each round every task
+goes once over its own texts, from the same weights; the next round starts from
+the average of what the tasks reached, weighted by their words.
+
 The counts of frequent words go to every task. A text's other words are joined
 with the table of all counts, which grows with the texts and never leaves it.
 
@@ -34,10 +38,11 @@ FREQUENT = 32 * CLASS_WORDS
 RARE_CLASSES = 32
 HELD = 1 << 18
 """Counts that every task holds; all others are joined."""
-SAMPLE = 1_500
-"""Texts that the recurrent model is trained on, at most; chosen by a hash of their ids."""
+ROUNDS = 4
+"""How often the recurrent model is trained on every text."""
+RATE = 0.01
 BULK = 4_000_000
-"""Words that are scored together."""
+"""Words that are scored, or trained on, together."""
 SMOOTHING = 0.1
 
 END = np.int64(0)
@@ -125,13 +130,56 @@ def fit(docs: DataFrame, counts: DataFrame) -> Model:
     order = np.argsort(ids)
     network = RecurrentModel(FREQUENT, RARE_CLASSES)
     model = Model(network, ids[order], n[order], symbol[order], int(sums.n.sum()), int(sums.words.sum()), mass, (once + 0.5) / (mass + 1))
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("text").toArrow().combine_chunks()
-    symbols = [model.symbols(_ids(data, offsets)[0])[0] for batch in sample.to_batches() for _, data, offsets in tokens.chunks(batch, "text")]
-    if symbols:
-        network.train(np.concatenate(symbols))
+    _train(stored(_symbols(docs, model), "text-symbols"), network)
     return model
 
 
+def _symbols(docs: DataFrame, model: Model) -> DataFrame:
+    """The symbols of every text, as 16-bit integers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in tokens.chunks(batch, "text"):
+                ids, bounds = _ids(data, offsets)
+                ends, symbols = (2 * bounds).astype(np.int32), model.symbols(ids)[0].astype(np.int16)
+                yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(symbols)])], ["symbols"])
+
+    return docs.select("text").mapInArrow(run, "symbols binary")
+
+
+def _train(symbols: DataFrame, network: RecurrentModel) -> None:
+    """Fit ``network`` to all texts, in rounds."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(np.frombuffer(text.as_buffer(), np.int16))
+                size += len(held[-1])
+                if size >= BULK:
+                    yield np.concatenate(held).astype(np.int64)
+                    held, size = [], 0
+        if held:
+            yield np.concatenate(held).astype(np.int64)
+
+    for turn in range(ROUNDS):
+
+        def run(batches: Iterator[pa.RecordBatch], rate: float = RATE / (1 + turn)) -> Iterator[pa.RecordBatch]:
+            n = network.train(blocks(batches), rate)
+            if n:
+                weights = np.concatenate([w.ravel() for w in network.weights.values()]).astype(np.float64)
+                yield pa.record_batch([pa.array(np.arange(len(weights))), pa.array(weights * n), pa.array(np.full(len(weights), n))], ["at", "weight", "n"])
+
+        reached = symbols.mapInArrow(run, "at long, weight double, n long").groupBy("at").agg((F.sum("weight") / F.sum("n")).alias("weight"))
+        reached = reached.toArrow()
+        if not reached.num_rows:
+            return
+        weights = np.empty(reached.num_rows, np.float32)
+        weights[reached.column("at").to_numpy()] = reached.column("weight").to_numpy()
+        for name, old in network.weights.items():
+            network.weights[name], weights = weights[: old.size].reshape(old.shape), weights[old.size :]
+
+
 def _within_class(count: Column, kind: Column, model: Model) -> Column:
     """Log-probability, to base 10, of a rare word within its class."""
     seen = F.array(*(F.lit(float(x)) for x in np.log10(np.maximum(1 - model.unseen, 1e-9)) - np.log10(np.maximum(model.mass, 1))))
