@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import jaccard_join, packing, repeated_passages, toxicity
+from tideline.llm import byte_pairs, jaccard_join, packing, repeated_passages, toxicity
 from tideline.llm.storage import stored
 from tideline.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Training sequences of several lengths that hold all documents."""
-    return packing.packed(docs)
+    return packing.packed(docs, byte_pairs.given_ranks())
 
 
 STAGES = [

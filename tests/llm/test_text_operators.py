@@ -81,7 +81,9 @@ def test_byte_pairs_round_trip_and_fold(docs):
 
 
 def test_packing_keeps_every_word_once(docs):
-    bins = packing.packed(docs, capacities=(32, 64)).collect()
+    # A small made-up vocabulary: all bytes, and runs of x.
+    ranks = {bytes([i]): i for i in range(256)} | {b"x" * (1 << i): 255 + i for i in range(1, 7)}
+    bins = packing.packed(docs, ranks, capacities=(32, 64)).collect()
     assert all(b.used <= b.capacity and b.used == sum(p.tokens for p in b.pieces) for b in bins)
     assert all(b.capacity == 32 or b.used > 32 for b in bins)
     pieces = sorted((p.doc_id, p.start, p.text) for b in bins for p in b.pieces)
@@ -89,6 +91,19 @@ def test_packing_keeps_every_word_once(docs):
     assert sorted(words) == sorted(w for r in docs.collect() for w in (r.text or "").split())
 
 
+def test_packed_sequences_hold_no_more_tokens_than_permitted(spark):
+    # A small made-up vocabulary: all bytes, and one merge.
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256}
+    texts = {1: "漢字かな" * 50, 2: "ab" * 300, 3: "ab ab\n" * 40, 4: "y" * 64, 5: None}
+    bins = packing.packed(spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING"), ranks, capacities=(32, 64)).collect()
+    pieces = sorted((p for b in bins for p in b.pieces), key=lambda p: (p.doc_id, p.start))
+    assert all(sum(len(byte_pairs.fold_word(p.text.encode(), ranks)) if p.text else 0 for p in b.pieces) <= b.used <= b.capacity for b in bins)
+    for doc, text in texts.items():
+        own = [p for p in pieces if p.doc_id == doc]
+        assert "".join(p.text for p in own) == (text or "")
+        assert sum(p.tokens for p in own) == sum(len(p.ids) for p in own) + (text is not None)
+
+
 def test_fingerprints_of_equal_and_edited_texts(docs):
     got = {r.doc_id: r for r in spot_signatures.compare_with_edits(docs.dropDuplicates(["doc_id"])).collect()}
     rows = sorted({(r.doc_id, r.text or "") for r in docs.collect()}, reverse=True)

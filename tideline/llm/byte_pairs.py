@@ -17,11 +17,14 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tideline.sources.tables import read_table
 
@@ -37,6 +40,10 @@ FREQUENT = 1 << 16
 """Words that are encoded beforehand."""
 LOOKED_AT = 16
 """Frequent words are counted in one text of so many."""
+HELD = 1 << 18
+"""Words whose ids a task remembers."""
+ROWS = 200
+"""Texts whose words are looked up together."""
 
 
 _TABLES = "struct<ranks: array<map<string, int>>, words: array<map<string, array<int>>>, pieces: array<string>, numbers: array<string>>"
@@ -156,6 +163,42 @@ def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[part] for part in parts]
 
 
+def encode_distinct(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` in place of its column ``text``; each task encodes a distinct word once.
+
+    It needs no tables beforehand, for callers that want nothing but the ids.
+    """
+    split = docs.withColumn("ids", _words(F.col(text))).drop(text)
+    kept = [c for c in split.columns if c != "ids"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
+                words = rows.column("ids")
+                each = words.flatten().dictionary_encode()
+                folded = []
+                for word in each.dictionary.to_pylist():
+                    if word not in known:
+                        if len(known) >= HELD:
+                            known.clear()
+                        known[word] = np.array(fold_word(word.encode(), ranks), np.int32)
+                    folded.append(known[word])
+                size = np.array([len(ids) for ids in folded], np.int64)
+                flat = np.concatenate([*folded, np.zeros(0, np.int32)])
+                index = each.indices.to_numpy()
+                # Where each word's ids start among those of the distinct words, and among those of the texts.
+                start, ends = (np.cumsum(size) - size)[index], np.cumsum(size[index])
+                n = np.diff(ends, prepend=0)
+                ids = flat[np.arange(n.sum()) + np.repeat(start - (ends - n), n)]
+                bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])]
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), lists], [*kept, "ids"])
+
+    return split.select(*kept, "ids").mapInArrow(run, StructType([*split.select(kept).schema, StructField("ids", ArrayType(IntegerType()))]))
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], tables: Column) -> DataFrame:
     """``docs`` with ``ids``, those of its column ``text``."""
 
@@ -209,11 +252,15 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id",
     return encode(docs, ranks, tables).select("doc_id", F.inline(F.array(found)))
 
 
+def given_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """Ranks from the folder ``tokenizer_dir``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
+    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def documents_encoded(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again.
 
     ``tokenizer_dir`` holds the rank file; by default it is what the environment
     variable ``TOKENIZER_DIR`` names.
     """
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return round_trip(read_table(spark, base_dir, "documents"), ranks)
+    return round_trip(read_table(spark, base_dir, "documents"), given_ranks(tokenizer_dir))

@@ -1,7 +1,8 @@
 """Best-fit packing of documents into training sequences of several lengths.
 
-Every document takes its words and one end mark. Documents longer than the
-longest sequence are cut into full sequences and a rest. Pieces are placed
+Every document takes its tokens, as the byte-pair encoder gives them, and one
+end mark. Documents longer than the longest sequence are cut before the last
+word that does not fit; a longer word is cut between characters. Pieces are placed
 longest first, each into the sequence that it leaves the least room in. When
 none has room, a new one is opened, of the length that costs the least for each
 token it can be expected to hold: long sequences cost more for attention, short
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tideline.sources.tables import read_table
 
-from . import tokens
+from . import byte_pairs
 
 CAPACITIES = (1024, 2048, 4096, 8192)
 SHARD_BYTES = 8_000_000
@@ -68,24 +69,50 @@ def pack(sizes: Sequence[int], capacities: Sequence[int] = CAPACITIES, cost: Cal
     return bins, [next(c for c in capacities if c >= sum(sizes[i] for i in own)) for own in bins]
 
 
-_PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("tokens", pa.int64()), ("text", pa.string())])
+_PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("tokens", pa.int64()), ("text", pa.string()), ("ids", pa.list_(pa.int32()))])
 
 
-def _shard(capacities: Sequence[int]):
+def cuts(ids: np.ndarray, longest: int, word: np.ndarray, character: np.ndarray) -> list[int]:
+    """Where pieces of at most ``longest`` tokens end; the last one has room for the end mark.
+
+    ``word`` and ``character`` tell for each token id whether it starts one.
+    """
+    out, at = [], 0
+    while len(ids) - at >= longest:
+        end = at + longest
+        if end < len(ids):
+            for starts in (word, character):
+                fit = np.flatnonzero(starts[ids[at + 1 : end + 1]])
+                if len(fit):
+                    end = at + 1 + int(fit[-1])
+                    break
+        out.append(end)
+        at = end
+    return [*out, len(ids)]
+
+
+def _shard(capacities: Sequence[int], ranks: dict[bytes, int]):
     longest = max(capacities)
 
     def run(table: pa.Table) -> pa.Table:
+        content = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            content[rank] = token
+        word = np.array([token[:1].isspace() for token in content])
+        character = np.array([not 0x80 <= (token or b" ")[0] < 0xC0 for token in content])
         pieces, sizes = [], []
-        for batch in table.select(["doc_id", "text"]).combine_chunks().to_batches():
-            for rows, data, offsets in tokens.chunks(batch, "text"):
-                word = tokens.words(data, offsets)
-                ids = rows.column(0).to_pylist()
-                for i, (a, b) in enumerate(zip(word.bounds[:-1].tolist(), word.bounds[1:].tolist())):
-                    for at in range(a, b + (b > a), longest):
-                        end = min(at + longest, b)
-                        text = data[word.start[at] : word.end[end - 1]].tobytes().decode("utf-8", "replace") if end > at else ""
-                        sizes.append(end - at + (at + longest > b))
-                        pieces.append({"doc_id": ids[i], "start": at - a, "tokens": sizes[-1], "text": text})
+        for batch in table.select(["doc_id", "ids"]).to_batches():
+            for doc, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids, at = own.values.to_numpy(), 0
+                ends = cuts(ids, longest, word, character)
+                for end in ends:
+                    text = b"".join([content[i] for i in ids[at:end].tolist()]).decode("utf-8", "replace")
+                    sizes.append(end - at)
+                    pieces.append({"doc_id": doc, "start": at, "text": text, "ids": ids[at:end]})
+                    at = end
+                sizes[-1] += 1
+        for piece, size in zip(pieces, sizes):
+            piece["tokens"] = size
         bins, capacity = pack(sizes, capacities)
         shard = table.column("shard")[0].as_py()
         return pa.table(
@@ -101,22 +128,27 @@ def _shard(capacities: Sequence[int]):
     return run
 
 
-def packed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+def packed(
+    docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text", capacities: Sequence[int] = CAPACITIES
+) -> DataFrame:
     """One row per sequence: ``shard``, ``sequence`` within it, ``capacity``, ``used`` tokens, and its ``pieces``.
 
-    A piece has its ``doc_id``, the word it starts at, its ``tokens`` and its ``text``.
+    A piece has its ``doc_id``, the token it starts at, the number of its ``tokens`` with
+    the end mark, its ``text``, and its token ``ids`` without the end mark. ``ranks`` are
+    those of the byte-pair encoder.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = total // SHARD_BYTES + 1
     # The text's length takes part, so that rows without an id are spread as well.
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(
-        _shard(capacities),
-        "shard long, sequence long, capacity int, used int, pieces array<struct<doc_id: long, start: long, tokens: long, text: string>>",
+    encoded = byte_pairs.encode_distinct(dealt.where(F.col("text").rlike(r"[^ \t-\r]")), ranks)
+    return encoded.groupBy("shard").applyInArrow(
+        _shard(capacities, ranks),
+        "shard long, sequence long, capacity int, used int, pieces array<struct<doc_id: long, start: long, tokens: long, text: string, ids: array<int>>>",
     )
 
 
-def documents_packed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole ``documents`` table as training sequences."""
-    return packed(read_table(spark, base_dir, "documents"))
+def documents_packed(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The whole ``documents`` table as training sequences, in tokens of the rank file in ``tokenizer_dir``."""
+    return packed(read_table(spark, base_dir, "documents"), byte_pairs.given_ranks(tokenizer_dir))
