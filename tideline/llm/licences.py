@@ -4,7 +4,9 @@ Notices are classed by length. For each class a text is seen through windows a
 little longer than the notices, which overlap so that every notice lies whole in
 one of them. The least hashes of a window's word 5-grams retrieve the notices it
 may hold. What is retrieved is then verified exactly, by the share of the
-notice's 5-grams that the text has around the window.
+notice's 5-grams that the text has around the window. Licences share wording, so
+where several notices claim the same words, the one that explains most of them
+is kept.
 
 Words are letters and digits, so punctuation and line breaks do not matter.
 Null, empty and very short texts hold no notice. A notice that stands twice is
@@ -104,17 +106,32 @@ def find(data: np.ndarray, offsets: np.ndarray, notices: Sequence[Notice]) -> li
             for at in np.flatnonzero((window == notice.bands[:, None]).any(axis=0)).tolist():
                 low, high = max(last + 1, at * step - length), at * step + size + length
                 same = np.flatnonzero(np.isin(grams[low:high], notice.grams)) + low
-                while len(same):
+                # With fewer 5-grams left than the share needs, no notice follows.
+                while len(same) >= CONTAINED * len(notice.grams):
                     own = same[(row[same] == row[same[0]]) & (same < same[0] + 2 * length)]
                     share = len(np.unique(grams[own])) / len(notice.grams)
                     if share >= CONTAINED:
                         last = int(own[-1])
                         start, end = word.start[first[own[0]]], word.end[first[last] + WORDS - 1]
-                        found.append((int(row[last]), int(start), int(end), notice.licence, share))
+                        found.append((own, share, (int(row[last]), int(start), int(end), notice.licence, share)))
                         same = same[same > last]
                     else:
                         same = same[1:]
-    return found
+    return _best(found, len(grams))
+
+
+def _best(found: list[tuple[np.ndarray, float, tuple]], size: int) -> list[tuple]:
+    """Of matches that share half of their 5-grams or more, the one with the most, then with the highest share.
+
+    The share alone would prefer a two-clause licence to the three-clause one
+    around it as soon as a name in the third clause is changed.
+    """
+    taken, kept = np.zeros(size, bool), []
+    for own, _, match in sorted(found, key=lambda x: (-len(x[0]), -x[1])):
+        if 2 * np.count_nonzero(taken[own]) < len(own):
+            taken[own] = True
+            kept.append(match)
+    return kept
 
 
 _FOUND = pa.struct([("licence", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("contained", pa.float64())])
