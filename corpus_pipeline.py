@@ -23,9 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of documents with alike word 5-grams, the one with the smallest id; rows repeated whole stay once."""
-    later = jaccard_join.jaccard_classes(docs, k=5, percent=80).where("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    classes = jaccard_join.jaccard_classes(docs, k=5, percent=80)
+    # Rows may share an id and differ in text.
+    later = classes.where("component_id < doc_id").select("doc_id", F.col("text_hash").alias("_text")).distinct()
+    kept = docs.withColumn("_text", F.xxhash64("text")).join(later, ["doc_id", "_text"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -11,3 +11,9 @@ def test_near_copies_share_four_fifths_of_their_word_5_grams(spark):
     rows = [(1, " ".join(words)), (2, " ".join([*words[:29], "x", "y", "z"])), (3, " ".join(reversed(words)))]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_class(spark, docs, "").collect()) == [1, 3]
+
+
+def test_a_text_stays_when_another_with_its_id_is_a_copy(spark):
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (2, "an other text with the same id")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    assert sorted(map(tuple, corpus_pipeline.one_of_each_class(spark, docs, "").collect())) == [rows[0], rows[2]]

@@ -137,16 +137,17 @@ def _sketches(docs: DataFrame, k: int, percent: int) -> DataFrame:
                 yield pa.record_batch(
                     [
                         rows.column(0),
+                        rows.column(2),
                         pa.array(n),
                         pa.array(_keys(grams, bounds).view(np.int64), mask=~full),
                         tokens.lists(ordered[take], np.concatenate([[0], ends])),
                         pa.array(wide, pa.binary()),
                         *(pa.array(p.view(np.int64)) for p in parity),
                     ],
-                    ["doc_id", "n", "key", "prefix", "wide", *_PARITY],
+                    ["doc_id", "text_hash", "n", "key", "prefix", "wide", *_PARITY],
                 )
 
-    schema = "doc_id long, n long, key long, prefix array<long>, wide binary, " + ", ".join(f"{w} long" for w in _PARITY)
+    schema = "doc_id long, text_hash long, n long, key long, prefix array<long>, wide binary, " + ", ".join(f"{w} long" for w in _PARITY)
     return docs.mapInArrow(sketch, schema)
 
 
@@ -265,12 +266,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int, percent
 def jaccard_classes(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
+    """``doc_id``, ``text_hash`` (Spark's ``xxhash64``), ``n_shingles`` and ``component_id`` for every document.
 
     ``component_id`` is the smallest id that links lead to, the document's own
     included. A document without an id takes part in no link and has no class.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
     scratch = Scratch(docs.sparkSession, "jaccard-join")
     sketches = scratch.stored(_sketches(docs, k, percent))
     nodes = (
@@ -302,9 +304,9 @@ def jaccard_classes(
     least = of_node.groupBy("component").agg(F.min("first").alias("component_id"))
     named = of_node.join(least, "component").select("key", "component_id")
     result = (
-        sketches.select("doc_id", F.col("n").alias("n_shingles"), "key")
+        sketches.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "key")
         .join(named, "key", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+        .select("doc_id", "text_hash", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
     )
     result = stored(result, "jaccard-classes")
     scratch.discard()
@@ -313,4 +315,4 @@ def jaccard_classes(
 
 def documents_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classes of alike texts over the whole ``documents`` table."""
-    return jaccard_classes(read_table(spark, base_dir, "documents"))
+    return jaccard_classes(read_table(spark, base_dir, "documents")).drop("text_hash")
