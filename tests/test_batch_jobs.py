@@ -62,7 +62,7 @@ def test_join_hot_key_grid_keeps_every_pair_once(spark, odd_dir):
     triples = number_jobs.read_table(spark, odd_dir, "triple_feed")
     expected = duckdb_rows(odd_dir, feed_jobs.KEYED_INNER_JOIN_SQL)
     for split in (2, 4, 9):
-        salted = feed_jobs.join_of(pairs, triples, rows_per_split=split, max_hot_keys=25)
+        salted = feed_jobs.join_of(pairs, triples, rows_per_cell=split)
         assert_same_bag(salted, expected)
 
 

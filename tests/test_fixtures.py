@@ -52,7 +52,7 @@ def test_split_by_filter_sends_negative_odds_nowhere(spark):
 def test_join_fixture(spark):
     left = from_elements(spark, [(7, "kelp"), (None, "lost"), (9, "reef"), (7, "dune")], "k BIGINT, a STRING")
     right = from_elements(spark, [(8, "high", 2), (7, "low", 4), (None, "lost", 1), (7, "low", 4), (7, None, 6)], "k BIGINT, b STRING, n INT")
-    got = sorted((r.k, r.a, r.n, r.b) for r in feed_jobs.join_of(left, right, rows_per_split=1, max_hot_keys=5).collect())
+    got = sorted((r.k, r.a, r.n, r.b) for r in feed_jobs.join_of(left, right, rows_per_cell=1).collect())
     assert got == [(7, a, n, b) for a in ("dune", "kelp") for n, b in ((4, "low"), (4, "low"), (6, None))]
 
 
@@ -68,8 +68,8 @@ def test_union_keeps_duplicates_and_checks_types(spark):
 
 
 def test_connect_labels_each_side(spark):
-    nums = spark.createDataFrame([("1",), ("2",), ("3",)], "value STRING")
-    letters = spark.createDataFrame([("a",), ("b",), ("c",)], "value STRING")
+    nums = spark.createDataFrame([("40",), ("-7",), ("40",)], "value STRING")
+    letters = spark.createDataFrame([("40",), ("tide",), ("",)], "value STRING")
     merged = combine.connect_map(
         nums,
         letters,
@@ -77,7 +77,7 @@ def test_connect_labels_each_side(spark):
         lambda d: d.select(F.concat(F.lit(number_jobs.FROM_LETTERS), "value").alias("value")),
     )
     got = sorted(r.value for r in merged.collect())
-    assert got == sorted([f"{number_jobs.FROM_NUMBERS}{x}" for x in "123"] + [f"{number_jobs.FROM_LETTERS}{x}" for x in "abc"])
+    assert got == sorted([f"{number_jobs.FROM_NUMBERS}{x}" for x in ("40", "-7", "40")] + [f"{number_jobs.FROM_LETTERS}{x}" for x in ("40", "tide", "")])
 
 
 def test_add_one_per_task(spark):
@@ -93,12 +93,12 @@ def test_custom_placement_by_value_modulo(spark):
 
 
 def test_join_default_grid_engages_for_a_large_key(spark):
-    """A key with 5,000 left rows is cut into a grid by default; every pair still appears once."""
+    """A key with 300,000 left rows is cut into a grid by default; every pair still appears once."""
     from tideline.operators.combine import join_hot_keys, keyed_inner_join
 
-    left = spark.range(0, 5000).select(F.lit(1).cast("bigint").alias("k"), F.col("id").alias("left_seq"))
+    left = spark.range(0, 300_000).select(F.lit(1).cast("bigint").alias("k"), F.col("id").alias("left_seq"))
     right = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 13)], "k BIGINT, right_seq BIGINT")
-    assert [tuple(r) for r in join_hot_keys(left, right, "k").collect()] == [(1, 3, 1)]
+    assert [tuple(r) for r in join_hot_keys(left, right, "k").collect()] == [(1, 147, 1)]
     joined = keyed_inner_join(left, right, "k", left_salt="left_seq", right_salt="right_seq")
     got = joined.groupBy("left_seq", "right_seq").count()
-    assert got.count() == 15000 and got.where("count != 1").count() == 0
+    assert got.count() == 900_000 and got.where("count != 1").count() == 0

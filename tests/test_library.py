@@ -15,11 +15,11 @@ from tideline.streaming import sinks
 
 
 def test_sequence_splits_evenly_over_tasks(spark):
-    df = generators.sequence(spark, 100, partitions=2)
+    df = generators.sequence(spark, 21, partitions=3)
     rows = df.select("index", "value", F.spark_partition_id().alias("p")).collect()
-    assert sorted(r.value for r in rows) == sorted(f"Number:{i}" for i in range(100))
-    assert {p: sum(1 for r in rows if r.p == p) for p in (0, 1)} == {0: 50, 1: 50}
-    assert all(r.p == (0 if r["index"] < 50 else 1) for r in rows)
+    assert sorted(r.value for r in rows) == sorted(f"Number:{i}" for i in range(21))
+    assert {p: sum(1 for r in rows if r.p == p) for p in (0, 1, 2)} == {0: 7, 1: 7, 2: 7}
+    assert all(r.p == r["index"] // 7 for r in rows)
 
 
 def test_elements_keep_list_order(spark):

@@ -30,18 +30,17 @@ def test_grouped_sums_and_word_counts_combine_map_side(spark, sf_dir):
     assert "partial_count" in plan(word_count(lines))
 
 
-def test_running_scan_stays_in_the_jvm_and_broadcasts_only_the_hot_table(spark, sf_dir):
+def test_running_scan_stays_in_the_jvm_and_spreads_each_sensor(spark, sf_dir):
     text = plan(sensor_jobs.running_stats(spark, sf_dir))
     for python_step in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_step not in text
-    assert "TakeOrderedAndProject(limit=10000" in text  # the hot-key table is bounded
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert re.search(r"hashpartitioning\(__group#\d+, __block#\d+", text)
 
 
 def test_join_has_no_cartesian_step(spark, sf_dir):
     text = plan(feed_jobs.keyed_inner_join_job(spark, sf_dir))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
-    assert "TakeOrderedAndProject(limit=10000" in text
 
 
 def test_quarantine_filters_before_deduplicating(spark, sf_dir):

@@ -47,7 +47,7 @@ def python_running(rows):
 @given(rows=readings, split=st.integers(1, 6))
 def test_running_stats_equal_a_python_fold(spark, rows, split):
     df = from_elements(spark, rows, "id STRING, ts BIGINT, vc INT")
-    got = scan.running_stats(df, rows_per_split=split, max_hot_keys=3).select(
+    got = scan.running_stats(df, rows_per_block=split).select(
         "seq", "id", "run_sum", "run_max", "run_min", "first_time", "max_by_time", "min_by_time"
     )
     assert sorted(tuple(r) for r in got.collect()) == python_running(rows)

@@ -31,15 +31,15 @@ def test_job_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
     assert_same_bag(job(spark, base), duckdb_rows(base, sql))
 
 
-@pytest.mark.parametrize("rows_per_split", [3, 50])
-def test_hot_key_split_gives_unsplit_result(spark, odd_dir, rows_per_split):
-    """Cutting hot sensors into many ranges must not change any running value."""
+@pytest.mark.parametrize("rows_per_block", [3, 50])
+def test_blocks_do_not_change_any_running_value(spark, odd_dir, rows_per_block):
+    """Small blocks, so that most sensors spread over many."""
     from pyspark.sql import functions as F
 
     from tideline.operators import scan
 
     df = sj.readings(spark, odd_dir)
-    r = scan.running_stats(df, rows_per_split=rows_per_split, max_hot_keys=40)
+    r = scan.running_stats(df, rows_per_block=rows_per_block)
     got = r.select(
         "seq", "id", F.col("first_time").alias("ts"), "run_sum", "run_max", "run_min",
         "max_by_value", "max_by_time", "min_by_value", "min_by_time",
@@ -77,11 +77,11 @@ def test_interleaved_and_tie_fixtures(spark):
     assert rendered == "main> WaterSensor{id='s5', ts=8, vc=6}"
 
 
-@pytest.mark.parametrize("associative,rows_per_split", [(False, 1 << 20), (True, 1 << 20), (True, 5)])
-def test_fold_with_user_function(spark, odd_dir, associative, rows_per_split):
+@pytest.mark.parametrize("associative,rows_per_block", [(False, 1 << 20), (True, 1 << 20), (True, 5)])
+def test_fold_with_user_function(spark, odd_dir, associative, rows_per_block):
     """The default fold equals the reduce job's SQL, sequential or split into ranges."""
     df = sj.readings(spark, odd_dir)
-    got = sj.running_fold_custom_of(df, associative=associative, rows_per_split=rows_per_split, max_hot_keys=30)
+    got = sj.running_fold_custom_of(df, associative=associative, rows_per_block=rows_per_block)
     assert_same_bag(got, duckdb_rows(odd_dir, sj.RUNNING_REDUCE_SQL))
 
 
@@ -97,7 +97,7 @@ def test_fold_with_non_commutative_function(spark):
         return {"id": acc["id"], "s": acc["s"] + cur["s"]}
 
     got = sorted(tuple(r) for r in running_fold(df, concat, "id STRING, s STRING", associative=True,
-                                                  rows_per_split=1, max_hot_keys=5).collect())
+                                                  rows_per_block=1).collect())
     assert got == [(0, "a", "x"), (1, "b", "p"), (2, "a", "xy"), (3, "a", "xyz"), (4, "b", "pq")]
 
 
@@ -117,8 +117,8 @@ def test_fold_function_sees_python_ints_and_none(spark):
     assert got == [(0, "a", 1772409681201, None), (1, "a", None, 3), (2, "a", 7, 7)]
 
 
-@pytest.mark.parametrize("rows_per_split", [1 << 18, 40])
-def test_scan_in_chunks_with_carried_totals_equals_one_scan(spark, odd_dir, rows_per_split):
+@pytest.mark.parametrize("rows_per_block", [1 << 18, 40])
+def test_scan_in_chunks_with_carried_totals_equals_one_scan(spark, odd_dir, rows_per_block):
     """Scanning seq chunks one after another, carrying per-key totals, gives the whole-table result."""
     from functools import reduce
 
@@ -131,8 +131,10 @@ def test_scan_in_chunks_with_carried_totals_equals_one_scan(spark, odd_dir, rows
     carry, parts = None, []
     for lo, hi in zip(cuts, cuts[1:]):
         chunk = df.where((F.col("seq") > lo) & (F.col("seq") <= hi))
-        parts.append(scan.running_stats(chunk, rows_per_split=rows_per_split, max_hot_keys=50, carry=carry))
-        carry = scan.carry_totals(chunk, carry)
+        parts.append(scan.running_stats(chunk, rows_per_block=rows_per_block, carry=carry))
+        totals = scan.key_totals(chunk, rows_per_block=rows_per_block)
+        carry = totals if carry is None else carry.unionByName(totals)
+        carry = carry.groupBy("__group").agg(*[f(c).alias(c) for c, f in scan.TOTALS.items()])
     got = reduce(lambda a, b: a.unionByName(b), parts).select(
         "seq", "id", F.col("first_time").alias("ts"), "run_sum", "run_max", "run_min",
         "max_by_value", "max_by_time", "min_by_value", "min_by_time",
@@ -147,20 +149,20 @@ def test_scan_in_chunks_with_carried_totals_equals_one_scan(spark, odd_dir, rows
     assert_same_bag(got, duckdb_rows(odd_dir, sql))
 
 
-def test_scan_without_splitting_matches_and_plans_no_hot_table(spark, odd_dir):
+def test_a_burst_of_one_sensor_spreads_over_blocks(spark):
+    """One sensor sends 9 of 10 readings within a short stretch; no window partition may hold more than a block of them."""
     from pyspark.sql import functions as F
 
     from tideline.operators import scan
 
-    df = sj.readings(spark, odd_dir)
-    unsplit = scan.running_stats(df, split=False)
-    assert "TakeOrderedAndProject" not in unsplit._jdf.queryExecution().executedPlan().toString()
-    cols = ["seq", "id", "run_sum", "run_max", "run_min", "first_time", "max_by_value", "max_by_time", "min_by_value", "min_by_time"]
-    assert_same_bag(unsplit.select(*cols), scan.running_stats(df).select(*cols).collect())
-    half = df.where(F.col("seq") <= 6500)
-    carried = scan.running_stats(df.where(F.col("seq") > 6500), carry=scan.carry_totals(half), split=False)
-    whole = scan.running_stats(df).where(F.col("seq") > 6500)
-    assert_same_bag(carried.select(*cols), whole.select(*cols).collect())
+    df = spark.range(1000).select(
+        (F.col("id") + F.when(F.col("id") < 900, 0).otherwise(F.col("id") * 1000)).alias("seq"),
+        F.when(F.col("id") < 900, "burst").otherwise("quiet").alias("id"), F.lit(1).cast("bigint").alias("ts"), F.lit(1).alias("vc"),
+    )
+    local = scan._within_blocks(df, "id", "seq", "vc", "ts", ["sum"], 50)
+    assert local.groupBy("__group", "__block").count().agg(F.max("count")).first()[0] == 50
+    got = scan.running_stats(df, stats=["sum"], rows_per_block=50).where("id = 'burst'").orderBy("seq")
+    assert [r.run_sum for r in got.collect()] == list(range(1, 901))
 
 
 def test_fold_keeps_large_integers_beside_nulls(spark):
@@ -169,5 +171,5 @@ def test_fold_keeps_large_integers_beside_nulls(spark):
     big = (1 << 60) + 1
     df = from_elements(spark, [("a", big, 1), ("a", None, None), ("a", big + 2, 3)], "id STRING, ts BIGINT, vc BIGINT")
     for split in (1 << 20, 1):
-        got = sj.running_fold_custom_of(df, associative=True, rows_per_split=split, max_hot_keys=5).orderBy("seq").collect()
+        got = sj.running_fold_custom_of(df, associative=True, rows_per_block=split).orderBy("seq").collect()
         assert [(r.ts, r.vc) for r in got] == [(big, 1), (None, 1), (big + 2, 4)]

@@ -227,7 +227,7 @@ def test_stream_join_with_hot_keys_counted_from_the_tables(spark, odd_dir):
 
     pairs_t = spark.read.parquet(os.path.join(odd_dir, "pair_feed.parquet"))
     triples_t = spark.read.parquet(os.path.join(odd_dir, "triple_feed.parquet"))
-    hot = join_hot_keys(pairs_t.select("k"), triples_t.select("k"), "k", rows_per_split=3)
+    hot = join_hot_keys(pairs_t.select("k"), triples_t.select("k"), "k", rows_per_cell=3)
     assert hot.count() > 1
     run = new_run_dir(spark, "join-hot-test")
     got = stream_jobs.keyed_join_stream(
@@ -236,8 +236,8 @@ def test_stream_join_with_hot_keys_counted_from_the_tables(spark, odd_dir):
     assert_same_bag(got, duckdb_rows(odd_dir, feed_jobs.KEYED_INNER_JOIN_SQL))
 
 
-@pytest.mark.parametrize("rows_per_split", [1 << 18, 30])
-def test_batch_scan_stream_many_batches_and_restart(spark, odd_dir, rows_per_split):
+@pytest.mark.parametrize("rows_per_block", [1 << 18, 30])
+def test_batch_scan_stream_many_batches_and_restart(spark, odd_dir, rows_per_block):
     """The split-scan stream form equals the table form across micro-batches and a restart."""
     from tideline.streaming.batch_scan import running_stats_by_batch
 
@@ -245,11 +245,11 @@ def test_batch_scan_stream_many_batches_and_restart(spark, odd_dir, rows_per_spl
     landing = f"{run}/landing"
     _land_pieces(spark, odd_dir, landing, 5, range(0, 3))
     src = stream_table(spark, landing, "sensor_readings", max_files_per_trigger=1, file_glob="*.parquet")
-    running_stats_by_batch(spark, src, f"{run}/job", rows_per_split=rows_per_split, max_hot_keys=40)
+    running_stats_by_batch(spark, src, f"{run}/job", rows_per_block=rows_per_block, compact_every=2)
     _land_pieces(spark, odd_dir, landing, 5, range(3, 5))
     src = stream_table(spark, landing, "sensor_readings", max_files_per_trigger=1, file_glob="*.parquet")
-    got = running_stats_by_batch(spark, src, f"{run}/job", rows_per_split=rows_per_split, max_hot_keys=40)
-    assert_same_bag(got, duckdb_rows(odd_dir, ALL_SQL))
+    got = running_stats_by_batch(spark, src, f"{run}/job", rows_per_block=rows_per_block, compact_every=2)
+    assert_same_bag(got.drop("max_before"), duckdb_rows(odd_dir, ALL_SQL))
 
 
 def test_stream_join_resumes_on_the_grid_it_started_with(spark):
@@ -264,9 +264,9 @@ def test_stream_join_resumes_on_the_grid_it_started_with(spark):
         land("triple_feed", "seq BIGINT, k BIGINT, b STRING, n INT, arrived_at TIMESTAMP", [(i, 5, f"t{i}", i, None) for i in seqs])
 
     feeds(range(20))
-    assert stream_jobs.keyed_inner_join_stream(spark, run, f"{run}/job", rows_per_split=5).count() == 400
+    assert stream_jobs.keyed_inner_join_stream(spark, run, f"{run}/job", rows_per_cell=5).count() == 400
     feeds(range(20, 60))
-    got = stream_jobs.keyed_inner_join_stream(spark, run, f"{run}/job", rows_per_split=5)
+    got = stream_jobs.keyed_inner_join_stream(spark, run, f"{run}/job", rows_per_cell=5)
     assert got.count() == got.distinct().count() == 3600
 
 

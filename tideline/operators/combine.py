@@ -15,7 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.skew import JOIN_ROWS_PER_SPLIT, MAX_HOT_KEYS
+# Rows of one join side per grid cell: a cell then yields at most about 4 M pairs.
+# Copying a hot key's rows to their cells costs little next to the pairs it gives.
+JOIN_ROWS_PER_CELL = 1 << 11
+# Rows of a table of hot keys that is broadcast; a longer one is joined by a shuffle.
+BROADCAST_ROWS = 10_000
 
 
 def union_all(*inputs: DataFrame) -> DataFrame:
@@ -57,18 +61,13 @@ def connect_flat_map(
     )
 
 
-def join_hot_keys(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    rows_per_split: int = JOIN_ROWS_PER_SPLIT,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """Keys with many rows on either side, with a salt grid: ``(key, left_splits, right_splits)``.
+def join_hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_cell: int = JOIN_ROWS_PER_CELL) -> DataFrame:
+    """Keys too large for one task of a join, with a salt grid: ``(key, left_splits, right_splits)``.
 
-    Row counts of both sides come from one map-side combined aggregate. The
-    table holds at most ``max_hot_keys`` rows (the largest keys above
-    ``2 * rows_per_split`` rows on a side), so it is safe to broadcast.
+    A key counts if it gives more pairs than two cells of ``rows_per_cell`` by
+    ``rows_per_cell`` rows, or if one side alone has 128 times as many rows. So
+    there are at most a few for each task's worth of work, and every one is listed.
+    Row counts of both sides come from one map-side combined aggregate.
     """
     sides = left.select(key, F.lit(1).alias("__l"), F.lit(0).alias("__r")).unionByName(
         right.select(key, F.lit(0).alias("__l"), F.lit(1).alias("__r"))
@@ -76,18 +75,24 @@ def join_hot_keys(
     counts = sides.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.sum("__l").alias("left_rows"), F.sum("__r").alias("right_rows")
     )
-    biggest = F.greatest("left_rows", "right_rows")
-    hot = counts.where(biggest >= 2 * rows_per_split).orderBy(biggest.desc(), key).limit(max_hot_keys)
+    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
+    hot = counts.where((pairs >= 2 * rows_per_cell**2) | (F.greatest("left_rows", "right_rows") >= 128 * rows_per_cell))
 
     def splits(rows: str) -> Column:
-        return F.greatest(F.lit(1).cast("long"), F.ceil(F.col(rows) / F.lit(rows_per_split)).cast("long"))
+        return F.greatest(F.lit(1).cast("long"), F.ceil(F.col(rows) / F.lit(rows_per_cell)).cast("long"))
 
     return hot.select(key, splits("left_rows").alias("left_splits"), splits("right_rows").alias("right_splits"))
 
 
+def sent_to_all(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` to be broadcast if it has at most ``rows`` rows, otherwise as it is, for Spark to join by a shuffle."""
+    held = df.limit(rows + 1).collect()
+    return df if len(held) > rows else F.broadcast(df.sparkSession.createDataFrame(held, df.schema))
+
+
 def _place(df: DataFrame, hot: DataFrame, key: str, own: str, other: str, salt_by: Column) -> DataFrame:
     """Salt rows of hot keys by a stable hash into ``own`` cells; copy them to every ``other`` cell."""
-    placed = df.join(F.broadcast(hot), key, "left")
+    placed = df.join(hot, key, "left")
     own_salt = F.when(F.col(f"{own}_splits").isNull(), F.lit(0).cast("long")).otherwise(
         F.pmod(F.xxhash64(salt_by), F.col(f"{own}_splits"))
     )
@@ -105,8 +110,7 @@ def keyed_inner_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    rows_per_split: int = JOIN_ROWS_PER_SPLIT,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    rows_per_cell: int = JOIN_ROWS_PER_CELL,
     left_salt: str | None = None,
     right_salt: str | None = None,
     hot: DataFrame | None = None,
@@ -125,7 +129,8 @@ def keyed_inner_join(
     lk = left.where(F.col(key).isNotNull())
     rk = right.where(F.col(key).isNotNull())
     if hot is None:
-        hot = join_hot_keys(lk, rk, key, rows_per_split, max_hot_keys)
+        hot = join_hot_keys(lk, rk, key, rows_per_cell)
+    hot = sent_to_all(hot)
     lsalt = F.col(left_salt) if left_salt else F.monotonically_increasing_id()
     rsalt = F.col(right_salt) if right_salt else F.monotonically_increasing_id()
     lp = _place(lk, hot, key, "left", "right", lsalt)

@@ -9,9 +9,9 @@ partition, then one pass over the sorted partition carries the accumulator
 from row to row, across Arrow batches, so memory stays bounded whatever the
 size of a key. A key's rows are folded by one task, in order.
 
-When ``fn`` is associative (``fn(fn(a, b), c) == fn(a, fn(b, c))``), hot keys
-are cut into contiguous ranges of ``order`` that are folded in parallel, each
-starting from the folded result of the key's earlier ranges.
+When ``fn`` is associative (``fn(fn(a, b), c) == fn(a, fn(b, c))``), keys are cut
+into fixed blocks of ``order`` that are folded in parallel, each starting from the
+folded result of the key's earlier blocks.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.skew import MAX_HOT_KEYS, ROWS_PER_SPLIT, group_key, hot_keys
+from tideline.operators.blocks import ROWS_PER_BLOCK, group_key
 
 Fold = Callable[[dict, dict], dict]
 
 _GK = "__group"
-_BLK = "__range"
+_BLK = "__block"
 
 
 def _records(pdf: pd.DataFrame, columns: Sequence[str], integral: set[str]) -> list[dict]:
@@ -48,7 +48,7 @@ def _fold_sorted(
 
     A segment starts from the fields of its first row, or from the
     ``__pre_<field>`` columns when ``__has_pre`` is true (the result of all
-    earlier ranges of the key). With ``last_only`` only each segment's final
+    earlier blocks of the key). With ``last_only`` only each segment's final
     result is emitted.
     """
     pre_cols = [f"__pre_{f}" for f in fields]
@@ -96,16 +96,15 @@ def running_fold(
     key: str = "id",
     order: str = "seq",
     associative: bool = False,
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """``order`` plus the folded fields (``fields_ddl``, e.g. ``"id STRING, ts BIGINT, vc BIGINT"``).
 
     ``fn`` sees Python values: integers as ``int``, nulls as ``None``. With
-    ``associative``: pass 1 folds only the rows of hot keys, range by range,
-    keeping each range's final result; these are folded per key into the
-    result of all earlier ranges (a few rows per key); pass 2 folds every row
-    once, each hot range starting from its earlier-ranges result.
+    ``associative``, ``order`` must hold unique whole numbers: pass 1 folds each
+    block but the last of all, keeping its final result; these are folded per
+    key into the result of all earlier blocks; pass 2 folds every row, each
+    block starting from that result.
     """
     fields = [f.strip().split(" ")[0] for f in fields_ddl.split(",")]
     integral = {
@@ -139,41 +138,38 @@ def running_fold(
     if not associative:
         return fold(rows.withColumn(_BLK, F.lit(0).cast("long"))).select(order, *fields)
 
-    hot = hot_keys(rows, _GK, order, rows_per_split, max_hot_keys).select(_GK, "order_lo", "order_width")
-    rows = rows.join(F.broadcast(hot), _GK, "left").withColumn(
-        _BLK,
-        F.when(
-            F.col("order_width").isNotNull(),
-            F.floor((F.col(order) - F.col("order_lo")) / F.col("order_width")),
-        ).otherwise(F.lit(0)).cast("long"),
-    )
+    rows = rows.withColumn(_BLK, F.floor(F.col(order) / F.lit(rows_per_block)))
+    newest = rows.agg(F.max(_BLK)).first()[0]
 
-    # Pass 1: final result of every range of a hot key.
-    last = fold(rows.where(F.col("order_width").isNotNull()).drop("order_lo", "order_width"), last_only=True)
+    # Pass 1: final result of every block that others follow. Of the last one only the keys matter.
+    last = fold(rows.where(F.col(_BLK) < F.lit(newest)), last_only=True).select(_GK, _BLK, *fields)
+    waiting = rows.where(F.col(_BLK) == F.lit(newest)).select(_GK, _BLK).distinct()
+    last = last.unionByName(waiting, allowMissingColumns=True)
 
-    def earlier_ranges(pdf: pd.DataFrame) -> pd.DataFrame:
+    def earlier_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(_BLK)
         acc, out = None, []
         for i, cur in enumerate(_records(pdf, fields, integral)):
             out.append({_GK: pdf[_GK].iloc[i], _BLK: int(pdf[_BLK].iloc[i]),
                         **{f"__pre_{f}": (acc or {}).get(f) for f in fields}, "__has_pre": acc is not None})
-            acc = cur if acc is None else fn(acc, cur)
+            if i + 1 < len(pdf):
+                acc = cur if acc is None else fn(acc, cur)
         return pd.DataFrame(out, dtype=object)
 
     pre_ddl = ", ".join(f"__pre_{d.strip()}" for d in fields_ddl.split(","))
     prefix = exact(last).groupBy(_GK).applyInPandas(
-        earlier_ranges, f"{_GK} {gk_type}, {_BLK} BIGINT, {pre_ddl}, __has_pre BOOLEAN"
+        earlier_blocks, f"{_GK} {gk_type}, {_BLK} BIGINT, {pre_ddl}, __has_pre BOOLEAN"
     )
 
-    # Pass 2: every row once, hot ranges starting from their prefix.
-    seeded = rows.drop("order_lo", "order_width").join(prefix, [_GK, _BLK], "left")
+    # Pass 2: every row, each block starting from its prefix.
+    seeded = rows.join(prefix, [_GK, _BLK], "left")
     return fold(seeded).select(order, *fields)
 
 
 def newest_time_total_level(acc: dict, cur: dict) -> dict:
     """Keep the id, take the newest reading's ts, add the levels (nulls skipped).
 
-    Associative, so hot sensors can be folded in parallel ranges.
+    Associative, so a sensor's blocks can be folded in parallel.
     """
     a, b = acc.get("vc"), cur.get("vc")
     total = b if a is None else a if b is None else a + b

@@ -4,19 +4,18 @@ For every row, the aggregate covers the rows of its key whose order value is
 at most its own. This is what a keyed ``sum``/``max``/``min``/``maxBy``/
 ``minBy``/``reduce`` on a stream emits, restated for tables.
 
-The plan is a segmented prefix scan that survives a hot key:
-
-1. Hot keys (see :mod:`tideline.operators.skew`) are cut into contiguous
-   ranges of the order column, each about ``rows_per_split`` rows; every other
-   key is one range.
-2. A window partitioned by ``(key, range)`` computes the running aggregate
-   inside each range. One shuffle, spread over all ranges.
-3. The totals of the hot ranges (a map-side combined aggregate, one row per
-   range) are prefix-combined per key and joined back, so each row adds the
-   totals of all earlier ranges of its key.
-
-All aggregates used here are associative, so the split gives exactly the
-unsplit result.
+The plan is a prefix scan over fixed blocks of the order column:
+
+1. Rows fall into blocks of ``rows_per_block`` consecutive order values. These
+   are whole and unique, so a block holds at most that many rows of any key, however
+   often or in what bursts the key occurs.
+2. A window partitioned by ``(key, block)`` computes the running aggregate
+   inside each block.
+3. The last row of a block holds its totals. They are combined over the
+   earlier blocks of each key and joined back, so each row adds what came before.
+
+All aggregates used here are associative, so the blocks give exactly the result
+of one scan per key.
 """
 
 from __future__ import annotations
@@ -26,26 +25,78 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.skew import MAX_HOT_KEYS, ROWS_PER_SPLIT, group_key, hot_keys
+from tideline.operators.blocks import ROWS_PER_BLOCK, group_key
 
-ALL_STATS = ("sum", "max", "min", "first", "max_by", "min_by")
+ALL_STATS = ("sum", "max", "min", "first", "max_by", "min_by", "max_before")
 
 _GK = "__group"
-_BLK = "__range"
+_BLK = "__block"
+
+# How totals of different stretches of a key combine, whatever their number.
+TOTALS = {"__sum": F.sum, "__high": F.max, "__low": F.min, "__first": F.min}
 
 
 def _add_nullable(prev: Column, cur: Column) -> Column:
     return F.coalesce(prev + cur, prev, cur)
 
 
-def _later_wins(pre_v: Column, pre_t: Column, own_v: Column, own_t: Column, better) -> Column:
-    """Time of the winner between earlier ranges and this range; earlier ranges win ties."""
-    return (
-        F.when(pre_v.isNull(), own_t)
-        .when(own_v.isNull(), pre_t)
-        .when(better(own_v, pre_v), own_t)
-        .otherwise(pre_t)
-    )
+def _totals_needed(stats: Iterable[str]) -> list[str]:
+    of = {"sum": "__sum", "max": "__high", "max_by": "__high", "max_before": "__high", "min": "__low", "min_by": "__low", "first": "__first"}
+    return [t for t in TOTALS if t in {of[s] for s in stats}]
+
+
+def _within_blocks(df: DataFrame, key: str, order: str, value: str, time: str, stats: list[str], rows_per_block: int) -> DataFrame:
+    """``df`` with its group, block, running values inside the block, and whether the row is the block's last."""
+    v, t = F.col(value), F.col(time)
+    rows = df.withColumn(_GK, group_key(df, key)).withColumn(_BLK, F.floor(F.col(order) / F.lit(rows_per_block)))
+    along = Window.partitionBy(_GK, _BLK).orderBy(order)
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    needed = _totals_needed(stats)
+
+    # The time of an extreme comes from the last row that raised it, so no row compares structs.
+    marks, own = [], [F.lead(order).over(along).isNull().alias("__last")]
+    if "__sum" in needed:
+        own.append(F.sum(v.cast("bigint")).over(so_far).alias("__own_sum"))
+    if "__first" in needed:
+        own.append(F.first(t).over(so_far).alias("__own_first"))
+    for total, name, extreme, better in (("__high", "max", F.max, v.__gt__), ("__low", "min", F.min, v.__lt__)):
+        if total in needed:
+            marks.append(extreme(v).over(before).alias(f"__before_{name}"))
+            own.append(F.col(f"__before_{name}"))
+            raised = v.isNotNull() & (F.col(f"__before_{name}").isNull() | better(F.col(f"__before_{name}")))
+            own.append(extreme(v).over(so_far).alias(f"__own_{name}"))
+            own.append(F.last(F.when(raised, F.struct(t.alias("t"))), ignorenulls=True).over(so_far)["t"].alias(f"__own_{name}_t"))
+    return rows.select("*", *marks).select(*df.columns, _GK, _BLK, *own)
+
+
+def _block_totals(local: DataFrame, order: str, stats: list[str]) -> DataFrame:
+    """One row per group and block. Ties between blocks go to the earlier, by the order value of their last row."""
+    o, c = F.col(order).cast("bigint"), F.col
+
+    def extreme(name: str, rank: Column) -> Column:
+        held = F.struct(c(f"__own_{name}").alias("v"), rank.alias("o"), c(f"__own_{name}_t").alias("t"))
+        return F.when(c(f"__own_{name}").isNotNull(), held)
+
+    totals = {
+        "__sum": lambda: c("__own_sum"),
+        "__high": lambda: extreme("max", -o),
+        "__low": lambda: extreme("min", o),
+        "__first": lambda: F.struct(o.alias("o"), c("__own_first").alias("t")),
+    }
+    return local.where("__last").select(_GK, _BLK, *[totals[n]().alias(n) for n in _totals_needed(stats)])
+
+
+def key_totals(
+    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", time: str = "ts", rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """What ``df`` adds to each key: ``__group`` and the columns of ``TOTALS``, one row per block.
+
+    Rows of one key combine by the functions in ``TOTALS``; the result can be
+    given to :func:`running_stats` as ``carry`` when later rows are scanned.
+    """
+    local = _within_blocks(df, key, order, value, time, list(ALL_STATS), rows_per_block)
+    return _block_totals(local, order, list(ALL_STATS)).drop(_BLK)
 
 
 def running_stats(
@@ -55,203 +106,52 @@ def running_stats(
     value: str = "vc",
     time: str = "ts",
     stats: Iterable[str] = ALL_STATS,
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    rows_per_block: int = ROWS_PER_BLOCK,
     carry: DataFrame | None = None,
-    split: bool = True,
 ) -> DataFrame:
     """``df`` plus running aggregate columns per ``key`` in ``order``.
 
-    ``carry`` holds per-key totals of rows that came before ``df`` (see
-    :func:`carry_totals`); they enter the scan as each key's earliest range,
-    so a stream can be scanned batch by batch with the same split plan.
-    ``split=False`` skips hot-key detection: for inputs known to hold fewer
-    than ``2 * rows_per_split`` rows, where no key can be hot.
+    ``order`` holds whole numbers that are unique. ``carry`` holds totals of
+    rows that came before ``df`` (see :func:`key_totals`); they enter as each
+    key's earliest block, so a stream can be scanned batch by batch.
 
     Output columns, for the requested ``stats``: ``run_sum`` (BIGINT),
-    ``run_max``, ``run_min``, ``first_time`` (``time`` of the key's first row),
+    ``run_max``, ``run_min``, ``max_before`` (the maximum without the row itself),
+    ``first_time`` (``time`` of the key's first row),
     ``max_by_value``/``max_by_time`` and ``min_by_value``/``min_by_time`` (the
     winning row's fields; the earliest row wins ties and rows without a value
-    never win). ``order`` must be unique within a key. All null keys form one
-    group.
-
-    Inside a range every statistic is a plain numeric window aggregate: the
-    time of the running maximum is carried from the last row that raised it
-    (``last(..., ignorenulls)``), so no row compares structs.
+    never win). All null keys form one group.
     """
     stats = list(stats)
     unknown = sorted(set(stats) - set(ALL_STATS))
     if unknown:
         raise ValueError(f"unknown running statistics {unknown}; choose from {list(ALL_STATS)}")
-    v, o, t = F.col(value), F.col(order), F.col(time)
-
-    base = df.withColumn(_GK, group_key(df, key))
-    if split:
-        hot = hot_keys(base, _GK, order, rows_per_split, max_hot_keys).select(_GK, "order_lo", "order_width")
-        rows = base.join(F.broadcast(hot), _GK, "left")
-        rng = F.when(
-            F.col("order_width").isNotNull(),
-            F.floor((F.col(order) - F.col("order_lo")) / F.col("order_width")),
-        ).otherwise(F.lit(0))
-        rows = rows.withColumn(_BLK, rng.cast("long"))
-        hot_rows = rows.where(F.col("order_width").isNotNull())
-    else:
-        hot = None
-        rows = base.withColumn(_BLK, F.lit(0).cast("long"))
-        # an always-false filter: the optimizer drops this branch and its join
-        hot_rows = rows.where(F.lit(False))
-
-    # Step 2: running aggregates within each range.
-    w = Window.partitionBy(_GK, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(_GK, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    marks = []
-    if "max_by" in stats:
-        marks.append(F.max(v).over(before).alias("__before_max"))
-    if "min_by" in stats:
-        marks.append(F.min(v).over(before).alias("__before_min"))
-    marked = rows.select("*", *marks) if marks else rows
-
-    def raised(prev: str, better) -> Column:
-        # this row sets a new extreme of its range
-        return v.isNotNull() & (F.col(prev).isNull() | better(v, F.col(prev)))
-
-    own = []
-    if "sum" in stats:
-        own.append(F.sum(v.cast("bigint")).over(w).alias("__own_sum"))
-    if "max" in stats or "max_by" in stats:
-        own.append(F.max(v).over(w).alias("__own_max"))
-    if "min" in stats or "min_by" in stats:
-        own.append(F.min(v).over(w).alias("__own_min"))
-    if "first" in stats:
-        own.append(F.first(t).over(w).alias("__own_first"))
-    if "max_by" in stats:
-        holder = F.when(raised("__before_max", lambda a, b: a > b), F.struct(t.alias("t")))
-        own.append(F.last(holder, ignorenulls=True).over(w)["t"].alias("__own_max_t"))
-    if "min_by" in stats:
-        holder = F.when(raised("__before_min", lambda a, b: a < b), F.struct(t.alias("t")))
-        own.append(F.last(holder, ignorenulls=True).over(w)["t"].alias("__own_min_t"))
-    local = marked.select(*df.columns, _GK, _BLK, *own)
-
-    # Step 3: totals of hot ranges (one row per range), combined over the earlier ranges of each key.
-    tot = _tot_columns(v, o, t, stats)
-    totals = hot_rows.groupBy(_GK, _BLK).agg(*tot)
+    local = _within_blocks(df, key, order, value, time, stats, rows_per_block)
+    totals, needed = _block_totals(local, order, stats), _totals_needed(stats)
     if carry is not None:
-        totals = totals.unionByName(_carried_ranges(carry, rows, hot, stats))
-
-    wp = Window.partitionBy(_GK).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    pre = [F.count(F.lit(1)).over(wp).alias("__pre_n")]
-    if "sum" in stats:
-        pre.append(F.sum("__tot_sum").over(wp).alias("__pre_sum"))
-    if "max" in stats:
-        pre.append(F.max("__tot_max").over(wp).alias("__pre_max"))
-    if "min" in stats:
-        pre.append(F.min("__tot_min").over(wp).alias("__pre_min"))
-    if "first" in stats:
-        # a key's earliest range (carried totals, else range 0) holds its first row
-        pre.append(F.first("__tot_first").over(wp).alias("__pre_first"))
-    if "max_by" in stats:
-        pre.append(F.max("__tot_max_by").over(wp).alias("__pre_max_by"))
-    if "min_by" in stats:
-        pre.append(F.min("__tot_min_by").over(wp).alias("__pre_min_by"))
-    earlier = totals.select(_GK, _BLK, *pre).where(F.col(_BLK) >= 0)
-    joined = local.join(earlier, [_GK, _BLK], "left")
+        totals = totals.unionByName(carry.select(_GK, F.lit(None).cast("bigint").alias(_BLK), *needed))
+    earlier = Window.partitionBy(_GK).orderBy(F.asc_nulls_first(_BLK)).rowsBetween(Window.unboundedPreceding, -1)
+    sums = totals.select(_GK, _BLK, *[TOTALS[n](n).over(earlier).alias(f"__pre{n}") for n in needed])
+    joined = local.join(sums.where(F.col(_BLK).isNotNull()), [_GK, _BLK], "left")
 
     c = F.col
     out = [c(x) for x in df.columns]
     if "sum" in stats:
-        out.append(_add_nullable(c("__pre_sum"), c("__own_sum")).alias("run_sum"))
+        out.append(_add_nullable(c("__pre__sum"), c("__own_sum")).alias("run_sum"))
     if "max" in stats:
-        out.append(F.greatest(c("__pre_max"), c("__own_max")).alias("run_max"))
+        out.append(F.greatest(c("__pre__high.v"), c("__own_max")).alias("run_max"))
+    if "max_before" in stats:
+        out.append(F.greatest(c("__pre__high.v"), c("__before_max")).alias("max_before"))
     if "min" in stats:
-        out.append(F.least(c("__pre_min"), c("__own_min")).alias("run_min"))
+        out.append(F.least(c("__pre__low.v"), c("__own_min")).alias("run_min"))
     if "first" in stats:
-        has_earlier = F.coalesce(c("__pre_n"), F.lit(0)) > 0
-        out.append(F.when(has_earlier, c("__pre_first")).otherwise(c("__own_first")).alias("first_time"))
-    if "max_by" in stats:
-        pv, pt = c("__pre_max_by")["v"], c("__pre_max_by")["t"]
-        out += [
-            F.greatest(pv, c("__own_max")).alias("max_by_value"),
-            _later_wins(pv, pt, c("__own_max"), c("__own_max_t"), lambda a, b: a > b).alias("max_by_time"),
-        ]
-    if "min_by" in stats:
-        pv, pt = c("__pre_min_by")["v"], c("__pre_min_by")["t"]
-        out += [
-            F.least(pv, c("__own_min")).alias("min_by_value"),
-            _later_wins(pv, pt, c("__own_min"), c("__own_min_t"), lambda a, b: a < b).alias("min_by_time"),
-        ]
+        out.append(F.when(c("__pre__first").isNotNull(), c("__pre__first.t")).otherwise(c("__own_first")).alias("first_time"))
+    for stat, name, pre, pick, better in (
+        ("max_by", "max", "__pre__high", F.greatest, c("__own_max") > c("__pre__high.v") if "max_by" in stats else None),
+        ("min_by", "min", "__pre__low", F.least, c("__own_min") < c("__pre__low.v") if "min_by" in stats else None),
+    ):
+        if stat in stats:
+            own_wins = c(f"__own_{name}").isNotNull() & (c(f"{pre}.v").isNull() | better)
+            out.append(pick(c(f"{pre}.v"), c(f"__own_{name}")).alias(f"{stat}_value"))
+            out.append(F.when(own_wins, c(f"__own_{name}_t")).otherwise(c(f"{pre}.t")).alias(f"{stat}_time"))
     return joined.select(*out)
-
-
-def _tot_columns(v: Column, o: Column, t: Column, stats: list[str]) -> list[Column]:
-    cols = []
-    if "sum" in stats:
-        cols.append(F.sum(v.cast("bigint")).alias("__tot_sum"))
-    if "max" in stats:
-        cols.append(F.max(v).alias("__tot_max"))
-    if "min" in stats:
-        cols.append(F.min(v).alias("__tot_min"))
-    if "first" in stats:
-        cols.append(F.min_by(t, o).alias("__tot_first"))
-    if "max_by" in stats:
-        cols.append(F.max(F.when(v.isNotNull(), F.struct(v.alias("v"), (-o).alias("o"), t.alias("t")))).alias("__tot_max_by"))
-    if "min_by" in stats:
-        cols.append(F.min(F.when(v.isNotNull(), F.struct(v.alias("v"), o.alias("o"), t.alias("t")))).alias("__tot_min_by"))
-    return cols
-
-
-_TOT_NAMES = {
-    "sum": "__tot_sum", "max": "__tot_max", "min": "__tot_min", "first": "__tot_first",
-    "max_by": "__tot_max_by", "min_by": "__tot_min_by",
-}
-
-
-def _carried_ranges(carry: DataFrame, rows: DataFrame, hot: DataFrame | None, stats: list[str]) -> DataFrame:
-    """Carried totals of the keys present in ``rows``, as range -1, plus a range-0 slot for unsplit keys."""
-    active = rows.select(_GK).distinct()
-    present = carry.join(active, _GK, "left_semi")
-    names = [_TOT_NAMES[s] for s in ALL_STATS if s in stats]
-    earliest = present.select(_GK, F.lit(-1).cast("long").alias(_BLK), *names)
-    # unsplit keys have no totals row of their own; give range 0 an empty one so it can take the prefix
-    unsplit = present if hot is None else present.join(F.broadcast(hot.select(_GK)), _GK, "left_anti")
-    slots = unsplit.select(
-        _GK, F.lit(0).cast("long").alias(_BLK), *[F.lit(None).cast(present.schema[n].dataType).alias(n) for n in names]
-    )
-    return earliest.unionByName(slots)
-
-
-def carry_totals(
-    df: DataFrame,
-    carry: DataFrame | None = None,
-    key: str = "id",
-    order: str = "seq",
-    value: str = "vc",
-    time: str = "ts",
-    stats: Iterable[str] = ALL_STATS,
-) -> DataFrame:
-    """Per-key totals of ``df`` combined with earlier ``carry``: the state to pass to the next batch.
-
-    One row per key ever seen, with ``__group`` and the ``__tot_*`` columns
-    :func:`running_stats` reads back as a key's earliest range. The batch's
-    totals are a map-side combined aggregate; combining them with the carry
-    is a join of one row per key on each side.
-    """
-    stats = [s for s in ALL_STATS if s in list(stats)]
-    v, o, t = F.col(value), F.col(order), F.col(time)
-    now = df.withColumn(_GK, group_key(df, key)).groupBy(_GK).agg(*_tot_columns(v, o, t, stats))
-    if carry is None:
-        return now.withColumn("__seen", F.lit(True))
-    old = carry.select(_GK, "__seen", *[F.col(_TOT_NAMES[s]).alias(f"__old_{s}") for s in stats])
-    both = old.join(now, _GK, "full_outer")
-    c = F.col
-    merged = [c(_GK), F.lit(True).alias("__seen")]
-    for s in stats:
-        prev, cur = c(f"__old_{s}"), c(_TOT_NAMES[s])
-        if s == "sum":
-            merged.append(_add_nullable(prev, cur).alias(_TOT_NAMES[s]))
-        elif s in ("max", "max_by"):
-            merged.append(F.greatest(prev, cur).alias(_TOT_NAMES[s]))
-        elif s in ("min", "min_by"):
-            merged.append(F.least(prev, cur).alias(_TOT_NAMES[s]))
-        elif s == "first":
-            merged.append(F.when(c("__seen").isNotNull(), prev).otherwise(cur).alias(_TOT_NAMES[s]))
-    return both.select(*merged)

@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.sensor import READING_DDL, decode_utf8
-from tideline.operators.combine import JOIN_ROWS_PER_SPLIT, join_hot_keys, keyed_inner_join, union_all
+from tideline.operators.combine import JOIN_ROWS_PER_CELL, join_hot_keys, keyed_inner_join, union_all
 from tideline.operators.routing import sensor_route
 from tideline.plans import topic_jobs
+from tideline.plans.feed_jobs import JOIN_COLUMNS
 from tideline.session import new_run_dir
 from tideline.sources.files import stream_text
 from tideline.sources.kafka import decode_records, read_kafka, record_lines, with_tolerated_disorder
 from tideline.sources.tables import read_table, stream_table
 from tideline.streaming import sinks
 from tideline.streaming.batch_scan import running_stats_by_batch, running_word_count_by_batch
+from tideline.streaming.history_join import SPLITS, history_join, spread_keys
 
 READINGS = "seq BIGINT, id STRING, ts BIGINT, vc INT"
 
@@ -65,43 +67,46 @@ def _to_files(spark: SparkSession, df: DataFrame, run: str, fmt: str = "parquet"
 # --- running aggregates on a stream of readings -----------------------------
 
 
-def _running(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
-    """Running aggregates of the readings stream, each micro-batch scanned with hot keys split."""
-    return running_stats_by_batch(spark, _readings_stream(spark, base_dir), new_run_dir(spark, job))
+def _running(
+    spark: SparkSession, base_dir: str, job: str, stats: list[str], run: str | None, keep_running: bool
+) -> DataFrame:
+    """Running aggregates of the readings stream, resuming from ``run``."""
+    run = run or new_run_dir(spark, job)
+    return running_stats_by_batch(spark, _readings_stream(spark, base_dir), run, stats, keep_running=keep_running)
 
 
-def stream_running_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _running(spark, base_dir, "stream_running_state")
+def stream_running_state(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
+    r = _running(spark, base_dir, "stream_running_state", ["sum"], run, keep_running)
     return r.select("seq", "id", "ts", F.col("run_sum").alias("vc"))
 
 
-def running_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _running(spark, base_dir, "running_sum_stream")
+def running_sum_stream(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
+    r = _running(spark, base_dir, "running_sum_stream", ["first", "sum"], run, keep_running)
     return r.select("seq", "id", F.col("first_time").alias("ts"), F.col("run_sum").alias("vc"))
 
 
-def running_max_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _running(spark, base_dir, "running_max_stream")
+def running_max_stream(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
+    r = _running(spark, base_dir, "running_max_stream", ["first", "max"], run, keep_running)
     return r.select("seq", "id", F.col("first_time").alias("ts"), F.col("run_max").alias("vc"))
 
 
-def running_min_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _running(spark, base_dir, "running_min_stream")
+def running_min_stream(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
+    r = _running(spark, base_dir, "running_min_stream", ["first", "min"], run, keep_running)
     return r.select("seq", "id", F.col("first_time").alias("ts"), F.col("run_min").alias("vc"))
 
 
-def running_max_by_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _running(spark, base_dir, "running_max_by_stream")
+def running_max_by_stream(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
+    r = _running(spark, base_dir, "running_max_by_stream", ["max_by"], run, keep_running)
     return r.select("seq", "id", F.col("max_by_time").alias("ts"), F.col("max_by_value").alias("vc"))
 
 
-def running_min_by_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _running(spark, base_dir, "running_min_by_stream")
+def running_min_by_stream(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
+    r = _running(spark, base_dir, "running_min_by_stream", ["min_by"], run, keep_running)
     return r.select("seq", "id", F.col("min_by_time").alias("ts"), F.col("min_by_value").alias("vc"))
 
 
-def running_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _running(spark, base_dir, "running_stats_stream")
+def running_stats_stream(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
+    r = _running(spark, base_dir, "running_stats_stream", ["sum", "max_by", "min_by"], run, keep_running)
     return r.select(
         "seq",
         "id",
@@ -113,6 +118,15 @@ def running_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def sensor_new_highs(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
+    """Each reading above all earlier levels of its sensor, with the highest of those; a sensor's first level is none."""
+    highs = running_stats_by_batch(
+        spark, _readings_stream(spark, base_dir), run or new_run_dir(spark, "sensor_new_highs"),
+        ["max_before"], where="vc > max_before", keep_running=keep_running,
+    )
+    return highs.select("seq", "id", "ts", "vc", F.col("max_before").alias("high_before"))
+
+
 # --- routing and merging readings -------------------------------------------
 
 
@@ -127,8 +141,9 @@ def routed_folders(spark: SparkSession, readings: DataFrame, run: str) -> DataFr
     return spark.read.schema(f"{READINGS}, route STRING").parquet(out)
 
 
-def side_outputs_to_folders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return routed_folders(spark, _readings_stream(spark, base_dir), new_run_dir(spark, "side_outputs_to_folders"))
+def side_outputs_to_folders(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """Readings by route, resuming from ``run``."""
+    return routed_folders(spark, _readings_stream(spark, base_dir), run or new_run_dir(spark, "side_outputs_to_folders"))
 
 
 def union_all_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,12 +178,12 @@ def keyed_join_stream(
 
 
 def keyed_inner_join_stream(
-    spark: SparkSession, base_dir: str, run: str | None = None, rows_per_split: int = JOIN_ROWS_PER_SPLIT
+    spark: SparkSession, base_dir: str, run: str | None = None, rows_per_cell: int = JOIN_ROWS_PER_CELL
 ) -> DataFrame:
     """Stream join of the two feed tables replayed as streams.
 
     The hot keys are counted from the tables being replayed (one map-side
-    combined count, at most ``MAX_HOT_KEYS`` rows), so a key that dominates
+    combined count), so a key that dominates
     both feeds is joined in a grid of cells rather than in one state partition.
     The grid is counted at the first start and kept in ``run`` beside the
     checkpoint: rows in the join state stay where it put them, so a restart
@@ -179,7 +194,7 @@ def keyed_inner_join_stream(
         read_table(spark, base_dir, "pair_feed").select("k"),
         read_table(spark, base_dir, "triple_feed").select("k"),
         "k",
-        rows_per_split,
+        rows_per_cell,
     )
     counted.write.mode("ignore").parquet(f"{run}/grid")
     hot = spark.read.schema("k BIGINT, left_splits BIGINT, right_splits BIGINT").parquet(f"{run}/grid")
@@ -188,6 +203,23 @@ def keyed_inner_join_stream(
     return keyed_join_stream(spark, pairs, triples, run, hot=hot)
 
 
+def keyed_inner_join_stream_hot_keys(
+    spark: SparkSession, base_dir: str, run: str | None = None, splits: int = SPLITS
+) -> DataFrame:
+    """Stream join of the two feeds, given the table ``hot_keys`` of keys expected to be frequent.
+
+    For feeds that cannot be counted first, such as Kafka topics. The list only
+    decides how the work is shared; it may be incomplete, wrong, or another one at
+    each restart with the same ``run`` (see :mod:`tideline.streaming.history_join`).
+    """
+    run = run or new_run_dir(spark, "keyed_inner_join_stream_hot_keys")
+    spread = spread_keys(spark, read_table(spark, base_dir, "hot_keys"), "k", run, splits)
+    pairs = stream_table(spark, base_dir, "pair_feed", FILES_PER_TRIGGER).select("k", F.col("seq").alias("left_seq"), "a")
+    triples = stream_table(spark, base_dir, "triple_feed", FILES_PER_TRIGGER).select("k", F.col("seq").alias("right_seq"), "b", "n")
+    joined = history_join(pairs, triples, spread, "k", "left_seq", "right_seq").select(*JOIN_COLUMNS)
+    return spark.read.schema(joined.schema).parquet(_to_files(spark, joined, run))
+
+
 # --- the sensor topic as a live feed ---------------------------------------
 
 

@@ -18,6 +18,7 @@ SCHEMAS = {
     "number_lines": "seq BIGINT, value STRING, arrived_at TIMESTAMP",
     "pair_feed": "seq BIGINT, k BIGINT, a STRING, arrived_at TIMESTAMP",
     "triple_feed": "seq BIGINT, k BIGINT, b STRING, n INT, arrived_at TIMESTAMP",
+    "hot_keys": "seq BIGINT, k BIGINT",
 }
 
 
