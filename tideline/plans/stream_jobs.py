@@ -23,6 +23,7 @@ from tideline.sources.kafka import decode_records, read_kafka, record_lines, wit
 from tideline.sources.tables import read_table, stream_table
 from tideline.streaming import sinks
 from tideline.streaming.batch_scan import running_stats_by_batch, running_word_count_by_batch
+from tideline.streaming.committed_sink import JsonLinesStore, committed_sink
 from tideline.streaming.history_join import SPLITS, history_join, spread_keys
 
 READINGS = "seq BIGINT, id STRING, ts BIGINT, vc INT"
@@ -33,7 +34,7 @@ READINGS = "seq BIGINT, id STRING, ts BIGINT, vc INT"
 FILES_PER_TRIGGER = 64
 
 
-def _readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_table(spark, base_dir, "sensor_readings", FILES_PER_TRIGGER)
 
 
@@ -42,7 +43,7 @@ def _readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 MAX_OFFSETS_PER_TRIGGER = 5_000_000
 
 
-def _topic_stream(
+def topic_stream(
     spark: SparkSession,
     base_dir: str,
     servers: str | None = None,
@@ -72,7 +73,7 @@ def _running(
 ) -> DataFrame:
     """Running aggregates of the readings stream, resuming from ``run``."""
     run = run or new_run_dir(spark, job)
-    return running_stats_by_batch(spark, _readings_stream(spark, base_dir), run, stats, keep_running=keep_running)
+    return running_stats_by_batch(spark, readings_stream(spark, base_dir), run, stats, keep_running=keep_running)
 
 
 def stream_running_state(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
@@ -121,7 +122,7 @@ def running_stats_stream(spark: SparkSession, base_dir: str, run: str | None = N
 def sensor_new_highs(spark: SparkSession, base_dir: str, run: str | None = None, keep_running: bool = False) -> DataFrame:
     """Each reading above all earlier levels of its sensor, with the highest of those; a sensor's first level is none."""
     highs = running_stats_by_batch(
-        spark, _readings_stream(spark, base_dir), run or new_run_dir(spark, "sensor_new_highs"),
+        spark, readings_stream(spark, base_dir), run or new_run_dir(spark, "sensor_new_highs"),
         ["max_before"], where="vc > max_before", keep_running=keep_running,
     )
     return highs.select("seq", "id", "ts", "vc", F.col("max_before").alias("high_before"))
@@ -143,13 +144,13 @@ def routed_folders(spark: SparkSession, readings: DataFrame, run: str) -> DataFr
 
 def side_outputs_to_folders(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     """Readings by route, resuming from ``run``."""
-    return routed_folders(spark, _readings_stream(spark, base_dir), run or new_run_dir(spark, "side_outputs_to_folders"))
+    return routed_folders(spark, readings_stream(spark, base_dir), run or new_run_dir(spark, "side_outputs_to_folders"))
 
 
 def union_all_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed readings and readings parsed from the topic, merged as one stream, duplicates kept."""
-    typed = _readings_stream(spark, base_dir).select("id", "ts", "vc")
-    parsed = topic_jobs.topic_readings(_topic_stream(spark, base_dir))
+    typed = readings_stream(spark, base_dir).select("id", "ts", "vc")
+    parsed = topic_jobs.topic_readings(topic_stream(spark, base_dir))
     out = _to_files(spark, union_all(typed, parsed), new_run_dir(spark, "union_all_stream"))
     return spark.read.schema(READING_DDL).parquet(out)
 
@@ -225,7 +226,7 @@ def keyed_inner_join_stream_hot_keys(
 
 def side_outputs(spark: SparkSession, base_dir: str, servers: str | None = None) -> DataFrame:
     """Parse topic lines and route them to s1, s2, main and reject outputs in one pass."""
-    routed = topic_jobs.routed_readings(_topic_stream(spark, base_dir, servers))
+    routed = topic_jobs.routed_readings(topic_stream(spark, base_dir, servers))
     out = _to_files(spark, routed, new_run_dir(spark, "side_outputs"), partition_by=["route"])
     return spark.read.schema("line STRING, id STRING, ts BIGINT, vc INT, route STRING").parquet(out)
 
@@ -244,7 +245,7 @@ def kafka_read_decode(
     ``starting_offsets`` counts at the first start; a later one with the same
     ``run`` folder resumes from its checkpoint.
     """
-    records = _topic_stream(spark, base_dir, servers, group_id, topic, starting_offsets)
+    records = topic_stream(spark, base_dir, servers, group_id, topic, starting_offsets)
     out = _to_files(spark, with_tolerated_disorder(decode_records(records)), run or new_run_dir(spark, "kafka_read_decode"))
     return spark.read.schema(
         "value STRING, topic STRING, `partition` INT, `offset` BIGINT, `timestamp` TIMESTAMP"
@@ -260,7 +261,7 @@ def kafka_sensor_ingest(
     ``kind=quarantine``), so a record lands in exactly one of them, once, also
     across restarts. Returns the readings table.
     """
-    records = topic_jobs.drop_redeliveries(_topic_stream(spark, base_dir, servers))
+    records = topic_jobs.drop_redeliveries(topic_stream(spark, base_dir, servers))
     parsed = topic_jobs.parse_records(
         records.withColumn("line", F.when(F.col("value").isNotNull(), decode_utf8(F.col("value"))))
     )
@@ -280,7 +281,7 @@ def sensor_topic_hourly_files(
     spark: SparkSession, base_dir: str, servers: str | None = None, run: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Topic lines as text files in one folder per hour of record time, read back with the hour."""
-    lines = record_lines(_topic_stream(spark, base_dir, servers), ["timestamp"]).withColumnRenamed("line", "value")
+    lines = record_lines(topic_stream(spark, base_dir, servers), ["timestamp"]).withColumnRenamed("line", "value")
     run = run or new_run_dir(spark, "sensor_topic_hourly_files")
     out = f"{run}/out"
     sinks.feed(sinks.hourly_text_sink(lines, "timestamp", f"{run}/checkpoint"), out, keep_running=keep_running)
@@ -304,7 +305,7 @@ def sensor_lines_to_kafka_keyed(
     record carries its source identity (topic, partition, offset) as a
     ``record-id`` header, so consumers can drop repeats after a replay.
     """
-    lines = record_lines(_topic_stream(spark, base_dir), ["topic", "partition", "offset"])
+    lines = record_lines(topic_stream(spark, base_dir), ["topic", "partition", "offset"])
     source_id = F.concat_ws("-", "topic", "partition", "offset")
     run = run or new_run_dir(spark, "sensor_lines_to_kafka_keyed")
     return publish_lines(spark, lines, run, servers, topic, keyed=True, record_id=source_id, keep_running=keep_running)
@@ -358,7 +359,7 @@ def sensor_lines_to_database(
         url = f"jdbc:derby:{_local_path(run)}/db;create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     props = dict(properties or {})
-    parsed = topic_jobs.parse_records(record_lines(_topic_stream(spark, base_dir, servers)))
+    parsed = topic_jobs.parse_records(record_lines(topic_stream(spark, base_dir, servers)))
     quarantine = f"{run}/quarantine"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -384,10 +385,28 @@ def sink_custom(spark: SparkSession, base_dir: str, servers: str | None = None)
     run = new_run_dir(spark, "sink_custom")
     received = f"{run}/received"
     writer = sinks.JsonLinesFolderWriter(received)
-    sinks.drain(sinks.custom_sink(record_lines(_topic_stream(spark, base_dir, servers)), writer, f"{run}/checkpoint"))
+    sinks.drain(sinks.custom_sink(record_lines(topic_stream(spark, base_dir, servers)), writer, f"{run}/checkpoint"))
     return spark.read.schema("line STRING").json(received)
 
 
+def sink_custom_commits(
+    spark: SparkSession,
+    base_dir: str,
+    servers: str | None = None,
+    run: str | None = None,
+    store: JsonLinesStore | None = None,
+    keep_running: bool = False,
+) -> DataFrame:
+    """Hand every topic line to a user writer with commit and abort; by default one that stores lines under ``run``.
+
+    Readers of the store see each line once, also after failed tasks and restarts.
+    """
+    run = run or new_run_dir(spark, "sink_custom_commits")
+    store = store or JsonLinesStore(f"{run}/store")
+    sinks.feed(committed_sink(record_lines(topic_stream(spark, base_dir, servers)), store, f"{run}/checkpoint"), keep_running=keep_running)
+    return store.read(spark)
+
+
 # --- text files landing in a folder ----------------------------------------
 
 
@@ -448,6 +467,14 @@ SELECT seq, id, ts, vc, CASE WHEN id = 's1' THEN 's1' WHEN id = 's2' THEN 's2' E
 FROM sensor_readings
 """
 
+SENSOR_NEW_HIGHS_SQL = """
+WITH before AS (
+  SELECT *, max(vc) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_before
+  FROM sensor_readings
+)
+SELECT seq, id, ts, vc, high_before FROM before WHERE vc > high_before
+"""
+
 COMMITTED_READINGS_SQL = "SELECT seq, id, ts, vc FROM sensor_readings"
 
 LINES_TO_KAFKA_SQL = """
