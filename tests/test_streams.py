@@ -294,3 +294,64 @@ def test_topic_jobs_resume_with_what_arrived_since(spark, odd_dir, job):
     got = job(spark, run, run=f"{run}/job")
     assert 0 < first < got.count()
     assert_same_bag(got, job(spark, run).collect())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_jobs.stream_running_state,
+        stream_jobs.running_sum_stream,
+        stream_jobs.running_max_stream,
+        stream_jobs.running_min_stream,
+        stream_jobs.running_max_by_stream,
+        stream_jobs.running_min_by_stream,
+        stream_jobs.running_stats_stream,
+        stream_jobs.side_outputs_to_folders,
+    ],
+)
+def test_reading_jobs_resume_with_what_arrived_since(spark, odd_dir, job):
+    """Readings land in two parts; the result after the second start is that of one run over all."""
+    run = new_run_dir(spark, "readings-resume-test")
+    rows = sj.readings(spark, odd_dir).where("seq <= 4000")
+    for part in (rows.where("seq <= 1500"), rows.where("seq > 1500")):
+        part.coalesce(1).write.mode("append").parquet(f"{run}/sensor_readings.parquet")
+        got = job(spark, run, run=f"{run}/job")
+    assert_same_bag(got, job(spark, run).collect())
+
+
+def test_running_sum_stays_up_until_stopped(spark):
+    """A job that keeps running takes what lands while it runs; made-up readings."""
+    import threading
+
+    run = new_run_dir(spark, "stay-up-test")
+
+    def land(seqs):
+        rows = [(i, "pier", i, 1) for i in seqs]
+        spark.createDataFrame(rows, stream_jobs.READINGS).coalesce(1).write.mode("append").parquet(f"{run}/sensor_readings.parquet")
+
+    def rows_out():
+        try:
+            return spark.read.parquet(f"{run}/job/out").count()
+        except Exception:
+            return 0
+
+    def wait_for(n):
+        deadline = time.time() + 90
+        while rows_out() < n and time.time() < deadline:
+            time.sleep(0.3)
+        assert rows_out() == n
+
+    land(range(3))
+    job = threading.Thread(
+        target=lambda: stream_jobs.running_sum_stream(spark, run, run=f"{run}/job", keep_running=True), daemon=True
+    )
+    job.start()
+    wait_for(3)
+    land(range(3, 8))
+    wait_for(8)
+    for query in spark.streams.active:
+        query.stop()
+    job.join(60)
+    assert not job.is_alive()
+    got = stream_jobs.running_sum_stream(spark, run, run=f"{run}/job")
+    assert sorted(r.vc for r in got.collect()) == list(range(1, 9))

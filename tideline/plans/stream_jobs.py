@@ -59,9 +59,10 @@ def topic_stream(
     return stream_table(spark, base_dir, "sensor_topic", FILES_PER_TRIGGER)
 
 
-def _to_files(spark: SparkSession, df: DataFrame, run: str, fmt: str = "parquet", partition_by=()) -> str:
+def _to_files(spark: SparkSession, df: DataFrame, run: str, partition_by=(), state_partitions: int | None = None) -> str:
+    """Write the stream to committed files under ``run``; a stateful one keeps the number of partitions it starts with."""
     out = f"{run}/out"
-    sinks.drain(sinks.file_sink(df, f"{run}/checkpoint", fmt, partition_by), out)
+    sinks.drain(sinks.file_sink(df, f"{run}/checkpoint", partition_by=partition_by), out, state_partitions)
     return out
 
 
@@ -147,11 +148,11 @@ def side_outputs_to_folders(spark: SparkSession, base_dir: str, run: str | None
     return routed_folders(spark, readings_stream(spark, base_dir), run or new_run_dir(spark, "side_outputs_to_folders"))
 
 
-def union_all_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def union_all_stream(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     """Typed readings and readings parsed from the topic, merged as one stream, duplicates kept."""
     typed = readings_stream(spark, base_dir).select("id", "ts", "vc")
     parsed = topic_jobs.topic_readings(topic_stream(spark, base_dir))
-    out = _to_files(spark, union_all(typed, parsed), new_run_dir(spark, "union_all_stream"))
+    out = _to_files(spark, union_all(typed, parsed), run or new_run_dir(spark, "union_all_stream"))
     return spark.read.schema(READING_DDL).parquet(out)
 
 
@@ -205,7 +206,11 @@ def keyed_inner_join_stream(
 
 
 def keyed_inner_join_stream_hot_keys(
-    spark: SparkSession, base_dir: str, run: str | None = None, splits: int = SPLITS
+    spark: SparkSession,
+    base_dir: str,
+    run: str | None = None,
+    splits: int = SPLITS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream join of the two feeds, given the table ``hot_keys`` of keys expected to be frequent.
 
@@ -218,16 +223,16 @@ def keyed_inner_join_stream_hot_keys(
     pairs = stream_table(spark, base_dir, "pair_feed", FILES_PER_TRIGGER).select("k", F.col("seq").alias("left_seq"), "a")
     triples = stream_table(spark, base_dir, "triple_feed", FILES_PER_TRIGGER).select("k", F.col("seq").alias("right_seq"), "b", "n")
     joined = history_join(pairs, triples, spread, "k", "left_seq", "right_seq").select(*JOIN_COLUMNS)
-    return spark.read.schema(joined.schema).parquet(_to_files(spark, joined, run))
+    return spark.read.schema(joined.schema).parquet(_to_files(spark, joined, run, state_partitions=state_partitions))
 
 
 # --- the sensor topic as a live feed ---------------------------------------
 
 
-def side_outputs(spark: SparkSession, base_dir: str, servers: str | None = None) -> DataFrame:
+def side_outputs(spark: SparkSession, base_dir: str, servers: str | None = None, run: str | None = None) -> DataFrame:
     """Parse topic lines and route them to s1, s2, main and reject outputs in one pass."""
     routed = topic_jobs.routed_readings(topic_stream(spark, base_dir, servers))
-    out = _to_files(spark, routed, new_run_dir(spark, "side_outputs"), partition_by=["route"])
+    out = _to_files(spark, routed, run or new_run_dir(spark, "side_outputs"), partition_by=["route"])
     return spark.read.schema("line STRING, id STRING, ts BIGINT, vc INT, route STRING").parquet(out)
 
 
@@ -253,7 +258,11 @@ def kafka_read_decode(
 
 
 def kafka_sensor_ingest(
-    spark: SparkSession, base_dir: str, servers: str | None = None, run: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    servers: str | None = None,
+    run: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Exactly-once ingest: drop redeliveries, parse, readings and quarantine from one pass.
 
@@ -269,7 +278,7 @@ def kafka_sensor_ingest(
         "topic", "partition", "offset", "timestamp", "id", "ts", "vc", "value",
         F.when(F.col("valid"), "readings").otherwise("quarantine").alias("kind"),
     )
-    out = _to_files(spark, rows, run or new_run_dir(spark, "kafka_sensor_ingest"), partition_by=["kind"])
+    out = _to_files(spark, rows, run or new_run_dir(spark, "kafka_sensor_ingest"), ["kind"], state_partitions)
     return (
         spark.read.parquet(out)
         .where(F.col("kind") == "readings")
@@ -416,21 +425,23 @@ def text_stream_lines(spark: SparkSession, landing: str, run: str) -> DataFrame:
     return spark.read.schema("value STRING").parquet(out)
 
 
-def running_word_count_files(spark: SparkSession, landing: str, run: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def running_word_count_files(
+    spark: SparkSession, landing: str, run: str, max_files_per_trigger: int | None = None, keep_running: bool = False
+) -> DataFrame:
     """Running word count over text files landing under ``landing``; restartable from ``run``.
 
     Calling it again with the same ``run`` folder after more files landed
     resumes from the checkpoint: counts continue, nothing is emitted twice.
     """
-    return running_word_count_by_batch(spark, stream_text(spark, landing, max_files_per_trigger), run)
+    return running_word_count_by_batch(spark, stream_text(spark, landing, max_files_per_trigger), run, keep_running)
 
 
 def lines_to_kafka_files(
-    spark: SparkSession, landing: str, run: str, servers: str | None = None, topic: str = "ws"
+    spark: SparkSession, landing: str, run: str, servers: str | None = None, topic: str = "ws", keep_running: bool = False
 ) -> DataFrame:
     """Publish every landed line as an unkeyed record (dry run to files without ``servers``)."""
     lines = stream_text(spark, landing).withColumnRenamed("value", "line")
-    return publish_lines(spark, lines, run, servers, topic, keyed=False)
+    return publish_lines(spark, lines, run, servers, topic, keyed=False, keep_running=keep_running)
 
 
 def _readings_copy(spark: SparkSession, landing: str, run: str, max_files_per_trigger: int | None):
