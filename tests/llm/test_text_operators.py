@@ -155,3 +155,17 @@ def test_main_text_of_a_marked_page():
     )
     assert main_text.main_text(page, model) == "Title & more First bold text that is long enough. Second."
     assert main_text.main_text("", model) == ""
+
+
+def test_long_runs_of_one_letter_take_linear_time(spark):
+    import time
+
+    def seconds(n):
+        rows = spark.createDataFrame([(1, "a" * n), (2, "a" * (n - 5) + "b")], "doc_id long, text string").coalesce(1)
+        start = time.time()
+        got = {r.doc_id: r.n_removed for r in without_repeats(rows).collect()}
+        assert got == {1: 0, 2: n - 5}
+        return time.time() - start
+
+    seconds(1_000)
+    assert seconds(400_000) < 30

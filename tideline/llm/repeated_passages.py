@@ -166,17 +166,17 @@ def _suffixes(data: np.ndarray, end: np.ndarray, length: int, most: int) -> tupl
     ranks, width = [], 8
     new = np.ones(n, dtype=bool)
     new[1:] = (word[order][1:] != word[order][:-1]) | (cut[order][1:] != cut[order][:-1])
-    rank = np.empty(n, dtype=np.uint64)
+    rank = np.empty(n, dtype=np.uint32)
     rank[order] = np.cumsum(new)
     ranks.append((width, rank))
     while width < most:
         follow = np.zeros(n, dtype=np.uint64)
         more = np.flatnonzero(left > width)
         follow[more] = rank[more + width]
-        both = (rank << np.uint64(32)) | follow
+        both = (rank.astype(np.uint64) << np.uint64(32)) | follow
         order = np.argsort(both, kind="stable")
         new[1:] = both[order][1:] != both[order][:-1]
-        rank = np.empty(n, dtype=np.uint64)
+        rank = np.empty(n, dtype=np.uint32)
         rank[order] = np.cumsum(new)
         width *= 2
         ranks.append((width, rank))
@@ -220,25 +220,57 @@ def _shared(data: np.ndarray, at: np.ndarray, doc: np.ndarray, length: int) -> n
     return at
 
 
-def maximal_repeats(order: np.ndarray, common: np.ndarray, before: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
-    """Maximal repeats of at least ``length`` bytes as ``(first, last, size)`` in the suffix array.
+class _Interval:
+    """Suffixes with a common prefix of ``size`` bytes.
 
-    A scan of the common-prefix lengths with a stack closes each interval when
-    a shorter prefix follows. ``before`` is the byte before each suffix, or a
-    number of its own where there is none; an interval with one and the same
-    byte before all its suffixes is part of a longer repeat and left out.
+    ``open`` are those for which no smaller document was found yet; they all
+    belong to ``least``. ``found`` are those for which this interval has one.
+    """
+
+    __slots__ = ("first", "size", "least", "open", "found")
+
+    def __init__(self, first: int, size: int, least: int, waiting: list[int]):
+        self.first, self.size, self.least, self.open, self.found = first, size, least, waiting, []
+
+    def take(self, least: int, waiting: list[int]) -> None:
+        if least == self.least:
+            if len(waiting) > len(self.open):
+                self.open, waiting = waiting, self.open
+            self.open.extend(waiting)
+        elif least > self.least:
+            self.found.extend(waiting)
+        else:
+            self.found.extend(self.open)
+            self.least, self.open = least, waiting
+
+
+def maximal_repeats(common: np.ndarray, before: np.ndarray, owner: np.ndarray, length: int) -> Iterator[tuple[int, int, int, list[int]]]:
+    """Maximal repeats of at least ``length`` bytes: ``(first, last, size)`` in the suffix array, and what they remove.
+
+    A scan of the common-prefix lengths with a stack closes each interval when a
+    shorter prefix follows. Intervals close from the longest prefix to the
+    shortest, so the first one in which a suffix meets a smaller document
+    (``owner``) tells how far it repeats; it is listed there and not looked at
+    again. ``before`` is the byte before each suffix, or a number of its own where
+    there is none; an interval with one and the same byte before all its suffixes
+    is part of a longer repeat and left out.
     """
     change = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
     for start, end in _long_runs(common >= length):
-        stack: list[tuple[int, int]] = []
-        for at, size in enumerate([*common[start:end].tolist(), 0], start):
-            first = at
-            while stack and stack[-1][1] > size:
-                first, closed = stack.pop()
-                if change[at] != change[first]:
-                    yield first, at, closed
-            if size and (not stack or stack[-1][1] < size):
-                stack.append((first, size))
+        stack: list[_Interval] = []
+        sizes, owners = [*common[start:end].tolist(), 0], owner[start : end + 1].tolist()
+        for at, (size, least) in enumerate(zip(sizes, owners), start):
+            first, waiting = at, [at]
+            while stack and stack[-1].size > size:
+                top = stack.pop()
+                top.take(least, waiting)
+                if change[at] != change[top.first]:
+                    yield top.first, at, top.size, top.found
+                first, least, waiting = top.first, top.least, top.open
+            if stack and stack[-1].size == size:
+                stack[-1].take(least, waiting)
+            elif size:
+                stack.append(_Interval(first, size, least, waiting))
 
 
 def _long_runs(mask: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -284,14 +316,17 @@ def _repeats(length: int):
         before = np.where(order > start[fragment[order]], data[np.maximum(order - 1, 0)], 256 + np.arange(len(order)))
         owner = doc[fragment[order]]
         reach = np.zeros(len(order), dtype=np.int64)
-        for first, last, long in maximal_repeats(order, common, before, length):
-            own = owner[first : last + 1]
-            least = own.min()
-            reach[first : last + 1] = np.maximum(reach[first : last + 1], np.where(own > least, long, 0))
+        for _, _, long, found in maximal_repeats(common, before, owner, length):
+            reach[found] = long
         hit = np.flatnonzero(reach)
-        begin = order[hit]
-        place = at[fragment[begin]] + begin - start[fragment[begin]]
-        return _spans(owner[hit], place, place + reach[hit], tokens.spans(data, begin, begin + reach[hit]))
+        # Overlapping spans of a fragment are passed on as one.
+        ends = np.bincount(order[hit] + reach[hit], minlength=len(data) + 1)
+        covered = np.cumsum(np.bincount(order[hit], minlength=len(data) + 1) - ends)[:-1] > 0
+        edge = np.concatenate([[True], fragment[1:] != fragment[:-1]])
+        begin = np.flatnonzero(covered & (edge | ~np.concatenate([[False], covered[:-1]])))
+        end = np.flatnonzero(covered & np.concatenate([edge[1:] | ~covered[1:], [True]])) + 1
+        own = fragment[begin]
+        return _spans(doc[own], at[own] + begin - start[own], at[own] + end - start[own], tokens.spans(data, begin, end))
 
     return run
 
