@@ -331,7 +331,7 @@ def _repeats(length: int):
     return run
 
 
-def _cut(names: list[str]):
+def _cut(names: list[str], whole_characters: bool):
     """Documents without the spans found for them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -350,6 +350,9 @@ def _cut(names: list[str]):
                     np.add.at(cover, start[right], 1)
                     np.add.at(cover, end[right], -1)
                 gone = np.cumsum(cover)[:-1] > 0
+                if whole_characters:
+                    character = np.cumsum((data & 0xC0) != 0x80)
+                    gone = (np.bincount(character, gone) > 0)[character] if len(data) else gone
                 kept.append(data[~gone].tobytes())
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
@@ -364,13 +367,15 @@ def _cut(names: list[str]):
 
 
 def without_repeats(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, carry: Sequence[str] = ()
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, carry: Sequence[str] = (),
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Every document with what is left of it.
 
     Returns ``doc_id``, ``kept`` (binary), ``n_bytes`` of the input,
     ``n_removed``, ``n_spans`` (runs removed) and ``kept_sha256``, and the
-    columns named in ``carry`` in a struct ``carried``.
+    columns named in ``carry`` in a struct ``carried``. With ``whole_characters``, a
+    character goes wholly if one of its bytes does, so what is kept is text again.
     """
     carried = F.struct(*(F.col(c) for c in carry)).alias("carried")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), *([carried] if carry else []))
@@ -380,12 +385,14 @@ def without_repeats(
         _fragments(buckets, length), "bucket int, text binary, size binary, doc binary, at binary, spans binary"
     )
     spans = packed.groupBy("bucket").applyInArrow(_repeats(length), _SPAN)
-    # Written, so that the shuffled fragments can go before the texts are shuffled.
     spans = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "mark")).alias("spans")), "repeated-passages")
+    # Spark deletes the shuffled fragments once nothing refers to them, which makes room for the texts.
+    del packed
+    docs.sparkSession._jvm.System.gc()
     held = docs.join(spans, "doc_id", "left").select("doc_id", F.col("text").cast("binary").alias("text"), "spans", *docs.columns[2:])
     out = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     out = StructType([*out.fields, *docs.schema.fields[2:]])
-    return held.mapInArrow(_cut(out.names), out)
+    return held.mapInArrow(_cut(out.names, whole_characters), out)
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
