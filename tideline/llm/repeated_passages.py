@@ -138,9 +138,15 @@ def _fragments(buckets: int, length: int):
                 for part in np.split(where, edges):
                     size = end[part] - start[part]
                     out.append((int(bucket[part[0]]), _pack(_gather(data, start[part], size)), _pack(size.astype(np.int32)), _pack(doc[part]), _pack(at[part]), None))
+                # Neighbouring fragments of a copy overlap, and are passed on as one span.
                 gone = np.flatnonzero(later)
-                for part in np.array_split(gone, max(1, len(gone) // 20_000)) if len(gone) else []:
-                    spans = np.stack([doc[part], at[part], at[part] + end[part] - start[part], mark[part].astype(np.uint32).astype(np.int64)])
+                fresh = np.concatenate([[True], (row[gone][1:] != row[gone][:-1]) | (start[gone][1:] > end[gone][:-1])])[: len(gone)]
+                first, last = gone[fresh], gone[np.append(fresh[1:], True)] if len(gone) else gone
+                mark = tokens.spans(data, start[first], end[last])
+                for i in range(0, len(first), 20_000):
+                    part = first[i : i + 20_000]
+                    until = at[part] + end[last[i : i + 20_000]] - start[part]
+                    spans = np.stack([doc[part], at[part], until, mark[i : i + 20_000].astype(np.uint32).astype(np.int64)])
                     out.append((int(bucket[part[0]]), None, None, None, None, _pack(spans.T)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 5)], _PACKED)
 
@@ -169,7 +175,7 @@ def _suffixes(data: np.ndarray, end: np.ndarray, length: int, most: int) -> tupl
     rank = np.empty(n, dtype=np.uint32)
     rank[order] = np.cumsum(new)
     ranks.append((width, rank))
-    while width < most:
+    while width < most and rank.max(initial=0) < n:
         follow = np.zeros(n, dtype=np.uint64)
         more = np.flatnonzero(left > width)
         follow[more] = rank[more + width]
@@ -256,7 +262,10 @@ def maximal_repeats(common: np.ndarray, before: np.ndarray, owner: np.ndarray, l
     is part of a longer repeat and left out.
     """
     change = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
-    for start, end in _long_runs(common >= length):
+    edge = np.flatnonzero(np.diff(np.concatenate([[False], common >= length, [False]]).astype(np.int8)))
+    runs = edge.reshape(-1, 2)
+    # Within most runs, all suffixes have the same byte before them: they lie inside longer repeats.
+    for start, end in runs[change[runs[:, 0]] != change[runs[:, 1]]].tolist():
         stack: list[_Interval] = []
         sizes, owners = [*common[start:end].tolist(), 0], owner[start : end + 1].tolist()
         for at, (size, least) in enumerate(zip(sizes, owners), start):
@@ -273,11 +282,6 @@ def maximal_repeats(common: np.ndarray, before: np.ndarray, owner: np.ndarray, l
                 stack.append(_Interval(first, size, least, waiting))
 
 
-def _long_runs(mask: np.ndarray) -> Iterator[tuple[int, int]]:
-    edge = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
-    return zip(edge[::2].tolist(), edge[1::2].tolist())
-
-
 def _repeats(length: int):
     """Spans that repeat from a smaller document, for one bucket of fragments."""
 
@@ -385,10 +389,8 @@ def without_repeats(
         _fragments(buckets, length), "bucket int, text binary, size binary, doc binary, at binary, spans binary"
     )
     spans = packed.groupBy("bucket").applyInArrow(_repeats(length), _SPAN)
+    # Written, so that the shuffled fragments can go before the texts are shuffled.
     spans = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "mark")).alias("spans")), "repeated-passages")
-    # Spark deletes the shuffled fragments once nothing refers to them, which makes room for the texts.
-    del packed
-    docs.sparkSession._jvm.System.gc()
     held = docs.join(spans, "doc_id", "left").select("doc_id", F.col("text").cast("binary").alias("text"), "spans", *docs.columns[2:])
     out = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     out = StructType([*out.fields, *docs.schema.fields[2:]])

@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.session import new_run_dir
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> None:
+    """Write ``df``, whose shuffle files Spark then deletes, since later steps read the table instead."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
@@ -14,7 +28,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     it nor depends on an executor that may be lost.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    _write(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -27,7 +41,7 @@ class Scratch:
     def stored(self, df: DataFrame) -> DataFrame:
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
-        df.write.parquet(path)
+        _write(df, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def discard(self) -> None:
