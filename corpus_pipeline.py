@@ -22,19 +22,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of documents with alike word 5-grams, the one with the smallest id; rows repeated whole stay once."""
+    """Of documents with alike word 5-grams, the one with the smallest id; rows repeated whole stay once.
+
+    Null texts, and texts without words, are like no other.
+    """
     classes = jaccard_join.jaccard_classes(docs, k=5, percent=80)
     # Rows may share an id and differ in text.
-    later = classes.where("component_id < doc_id").select("doc_id", F.col("text_hash").alias("_text")).distinct()
-    kept = docs.withColumn("_text", F.xxhash64("text")).join(later, ["doc_id", "_text"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    key = max(docs.columns, key=len) + "_hash"  # a name that no column has
+    later = classes.where("component_id < doc_id").select("doc_id", F.col("text_hash").alias(key)).distinct()
+    kept = docs.withColumn(key, F.xxhash64("text")).join(later, ["doc_id", key], "left_anti")
+    return kept.dropDuplicates(["doc_id", key]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier document has; characters cut in half go as well."""
+    """Documents without the passages that an earlier document has; characters cut in half go as well. A null text becomes empty."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = repeated_passages.without_repeats(docs, carry=others)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    cut = repeated_passages.without_repeats(docs, carry=others, whole_characters=True)
+    text = F.col("kept").cast("string")
     columns = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
     return cut.select([columns.get(c, F.col(f"carried.{c}")).alias(c) for c in docs.columns])
 
