@@ -66,7 +66,7 @@ def _least(data: np.ndarray, length: int) -> np.ndarray:
 def _least_of_stretch(data: np.ndarray, length: int) -> np.ndarray:
     word = _loads(data)
     ahead = PIECE - 8
-    least = tokens.mix(word[:-ahead] * np.uint64(0x9E3779B97F4A7C15) ^ tokens.mix(word[ahead:]))[: len(data) - PIECE + 1]
+    least = tokens.mix(word[:-ahead] * np.uint64(0x9E3779B97F4A7C15) ^ word[ahead:] * np.uint64(0xD6E8FEB86659FD93))[: len(data) - PIECE + 1]
     width, window = 1, length - PIECE + 1
     while 2 * width <= window:
         least = np.minimum(least[:-width], least[width:])
