@@ -11,7 +11,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.plans import feed_jobs, layout_jobs, number_jobs, sensor_jobs, stream_jobs, text_jobs, topic_jobs
+from tideline.plans import (
+    feed_jobs,
+    layout_jobs,
+    number_jobs,
+    sensor_jobs,
+    sensor_tables,
+    stream_jobs,
+    text_jobs,
+    text_tables,
+    topic_jobs,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -59,6 +69,16 @@ JOBS: dict[str, Job] = {
     "side_outputs_to_folders": stream_jobs.side_outputs_to_folders,
     "union_all_stream": stream_jobs.union_all_stream,
     "keyed_inner_join_stream": stream_jobs.keyed_inner_join_stream,
+    "keyed_inner_join_stream_hot_keys": stream_jobs.keyed_inner_join_stream_hot_keys,
+    "sensor_new_highs": stream_jobs.sensor_new_highs,
+    "sensor_latest_reading": sensor_tables.sensor_latest_reading,
+    "sensor_hourly_levels": sensor_tables.sensor_hourly_levels,
+    "sensor_topic_delivery_check": sensor_tables.sensor_topic_delivery_check,
+    "sensor_silences": sensor_tables.sensor_silences,
+    "daily_top_words": text_tables.daily_top_words,
+    "landed_files_compact": text_tables.landed_files_compact,
+    "flat_map_custom": text_tables.flat_map_custom,
+    "sink_custom_commits": stream_jobs.sink_custom_commits,
     "side_outputs": stream_jobs.side_outputs,
     "kafka_read_decode": stream_jobs.kafka_read_decode,
     "kafka_sensor_ingest": stream_jobs.kafka_sensor_ingest,
