@@ -112,7 +112,6 @@ def running_fold(
     }
     order_type = df.schema[order].dataType.simpleString()
     key_type = df.schema[key].dataType.simpleString()
-    gk_type = f"struct<is_null:boolean,value:{key_type}>"
     rows = df.select(order, *fields).withColumn(_GK, group_key(df, key))
     segment = ["__key_null", "__key", _BLK]
     schema = f"{order} {order_type}, {fields_ddl}, __key_null BOOLEAN, __key {key_type}, {_BLK} BIGINT"
@@ -146,19 +145,29 @@ def running_fold(
     waiting = rows.where(F.col(_BLK) == F.lit(newest)).select(_GK, _BLK).distinct()
     last = last.unionByName(waiting, allowMissingColumns=True)
 
-    def earlier_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(_BLK)
-        acc, out = None, []
-        for i, cur in enumerate(_records(pdf, fields, integral)):
-            out.append({_GK: pdf[_GK].iloc[i], _BLK: int(pdf[_BLK].iloc[i]),
-                        **{f"__pre_{f}": (acc or {}).get(f) for f in fields}, "__has_pre": acc is not None})
-            if i + 1 < len(pdf):
-                acc = cur if acc is None else fn(acc, cur)
-        return pd.DataFrame(out, dtype=object)
+    def earlier_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The result of all earlier blocks, for each block of a key that has some."""
+        current, acc = None, None
+        for pdf in batches:
+            out = []
+            for i, cur in enumerate(_records(pdf, fields, integral)):
+                key, block = (pdf["__key_null"].iat[i], pdf["__key"].iat[i]), pdf[_BLK].iat[i]
+                if key != current:
+                    current, acc = key, None
+                if acc is not None:
+                    out.append((*key, block, *(acc.get(f) for f in fields), True))
+                if block < newest:
+                    acc = cur if acc is None else fn(acc, cur)
+            yield pd.DataFrame(out, columns=[*segment, *(f"__pre_{f}" for f in fields), "__has_pre"], dtype=object)
 
     pre_ddl = ", ".join(f"__pre_{d.strip()}" for d in fields_ddl.split(","))
-    prefix = exact(last).groupBy(_GK).applyInPandas(
-        earlier_blocks, f"{_GK} {gk_type}, {_BLK} BIGINT, {pre_ddl}, __has_pre BOOLEAN"
+    flat = exact(last).select(F.col(f"{_GK}.is_null").alias("__key_null"), F.col(f"{_GK}.value").alias("__key"), _BLK, *fields)
+    prefix = (
+        flat.repartition("__key_null", "__key")
+        .sortWithinPartitions(*segment)
+        .mapInPandas(earlier_blocks, f"__key_null BOOLEAN, __key {key_type}, {_BLK} BIGINT, {pre_ddl}, __has_pre BOOLEAN")
+        .withColumn(_GK, F.struct(F.col("__key_null").alias("is_null"), F.col("__key").alias("value")))
+        .drop("__key_null", "__key")
     )
 
     # Pass 2: every row, each block starting from its prefix.
