@@ -7,6 +7,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tideline.llm import byte_pairs, hamming_index, licences, main_text, packing, spot_signatures, toxicity
@@ -80,6 +81,27 @@ def test_byte_pairs_round_trip_and_fold(docs):
     assert byte_pairs.fold_word(b"abcdxxxxx", ranks) == [258, 261, ord("x")]
 
 
+def test_word_ids_equal_the_public_encoder():
+    tiktoken = pytest.importorskip("tiktoken")
+    rng = random.Random(5)
+    # A made-up vocabulary: all bytes, merges of earlier tokens, and one token that no merge reaches.
+    tokens = [bytes([i]) for i in range(256)]
+    while len(tokens) < 900:
+        new = rng.choice(tokens[97:101] + tokens[256:]) + rng.choice(tokens[97:101] + tokens[256:])
+        if new not in tokens and len(new) < 12:
+            tokens.append(new)
+    ranks = {token: i for i, token in enumerate([*tokens, b"qrst"])}
+    known = tiktoken.Encoding("made-up", pat_str=r"[^ ]+| ", mergeable_ranks=ranks, special_tokens={})
+    words = ["qrst", "qrstq", "é漢字", "a" * 300, "dcba" * 5_000]
+    words += ["".join(rng.choices("abcde", k=rng.choice((1, 2, 7, 30, 48, 49, 200)))) for _ in range(2_000)]
+    ids, ends = byte_pairs.WordEncoder(ranks)(pa.array([None, *words, *words[:50]]))
+    assert ends[:2].tolist() == [0, 0]
+    for i, word in enumerate([*words, *words[:50]], 1):
+        want = known.encode_ordinary(word)
+        assert ids[ends[i] : ends[i + 1]].tolist() == want
+        assert byte_pairs.fold_word(word.encode(), ranks) == want
+
+
 def test_packing_keeps_every_word_once(docs):
     # A small made-up vocabulary: all bytes, and runs of x.
     ranks = {bytes([i]): i for i in range(256)} | {b"x" * (1 << i): 255 + i for i in range(1, 7)}
