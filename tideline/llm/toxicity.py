@@ -117,24 +117,25 @@ def segments(at: np.ndarray, score: np.ndarray) -> list[tuple[int, int, float]]:
 
     ``at`` and ``score`` are the words that speak for toxicity; every other
     word between them takes ``FAVOUR_CLEAN``. Each candidate joins the last one
-    before it that began lower and ended lower, so the pass is linear.
+    before it that began lower and ended lower. Each keeps the place of the last
+    one that began lower, so no candidate is passed over twice and the pass is linear.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, None
     for i, s in zip(at.tolist(), score.tolist()):
         total -= FAVOUR_CLEAN * (i - last - 1) if last is not None else 0.0
-        first, low, high = i, total, total + s
+        first, low, high, lower = i, total, total + s, len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= high:
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= high:
                 break
-            first, low = found[j][0], found[j][2]
-            del found[j:]
-        found.append((first, i, low, high))
+            joined = lower
+            first, _, low, _, lower = found[joined]
+            del found[joined:]
+        found.append((first, i, low, high, lower))
         total, last = total + s, i
-    return [(first, end, high - low) for first, end, low, high in found]
+    return [(first, end, high - low) for first, end, low, high, _ in found]
 
 
 def _evidence(model: Model, data: np.ndarray, offsets: np.ndarray, word: tokens.Words) -> tuple[np.ndarray, list]:
