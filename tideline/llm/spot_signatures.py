@@ -32,18 +32,18 @@ ANCHORS = 100
 CHAIN = 2
 """Content words in a signature."""
 BUCKET_BYTES = 16_000_000
+COUNTED_BYTES = 4_000_000
+"""Text whose words are counted at once."""
 
 
 def anchors(docs: DataFrame, text: str = "text", count: int = ANCHORS) -> np.ndarray:
-    """Hashes of the most frequent words over all rows."""
+    """Hashes of the most frequent words over all rows; every occurrence counts, however the rows are stored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in tokens.chunks(batch, text):
+            for _, data, offsets in tokens.chunks(batch, text, COUNTED_BYTES):
                 word, n = np.unique(tokens.words(data, offsets, tokens.LETTERS).hash, return_counts=True)
-                # A word among the most frequent of all is frequent in some chunk; a chunk's rare ones need no shuffle.
-                often = n * 20 * count >= n.sum()
-                yield pa.record_batch([pa.array(word[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
+                yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
     counts = docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "word").limit(count).collect()
