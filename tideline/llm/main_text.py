@@ -32,8 +32,12 @@ from .page_layouts import LAYOUTS
 
 SAMPLE = 300
 """Pages of the table that are learned from, at most."""
+LONGEST = 200_000
+"""Characters of a page that is learned from, at most, so that the sample has a bounded size."""
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"']++)*+(?=>)|[^>]*+)(?:>|\Z)""", re.S)
+"""Comments, declarations and tags. Nothing is read twice: a quote without its end does not hide the
+end of its tag, and a tag without an end takes the rest of the page."""
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _HIDDEN = {"script", "style", "noscript", "template", "textarea", "select", "title", "svg", "iframe", "object", "button", "option"}
@@ -213,8 +217,15 @@ def _marked_page(html: str) -> tuple[list[Element], list[bool]] | None:
 
 
 def train(pages: DataFrame, html: str = "html") -> Model:
-    """A model from the library's layouts and a bounded sample of pages that mark their article."""
-    marked = pages.where(F.col(html).contains("<article")).select(html).orderBy(F.xxhash64(html)).limit(SAMPLE).collect()
+    """A model from the library's layouts and a bounded sample of pages that mark their article.
+
+    The sample has the pages with the smallest hashes. Only hashes are sorted; the
+    pages themselves are fetched for the chosen ones alone.
+    """
+    key = F.xxhash64(html)
+    usable = pages.where(F.col(html).contains("<article") & (F.length(html) <= LONGEST))
+    chosen = [r[0] for r in usable.select(key.alias("key")).distinct().orderBy("key").limit(SAMPLE).collect()]
+    marked = usable.where(key.isin(chosen)).select(html).distinct().orderBy(key, html).limit(SAMPLE).collect() if chosen else []
     return balanced([page for r in marked if (page := _marked_page(r[0]))])
 
 

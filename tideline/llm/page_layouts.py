@@ -25,4 +25,10 @@ LAYOUTS = [
     """<body><div class="header">{s}</div><div class="story text" keep><h2 keep>{s}</h2><p keep>{l}</p><form>{s}<select><option>{s}</option></select></form><p keep>{s}</p><pre keep>{l}</pre></div><div class="notice warning">{l}</div>
     <div class="comments"><p>{l}</p><p>{s}</p></div></body>""",
     """<body><h1 keep>{s}</h1><p keep>{l}</p><p keep>{s}</p><p keep>{l}</p></body>""",
+    """<body><nav>{s}</nav><article keep><h1 keep>{s}</h1><p keep>{l}</p><aside><p>{l}</p></aside><p keep>{l}</p><aside>{l}</aside><p keep>{s}</p>
+    <section class="comments"><h2>{s}</h2><p>{l}</p><p>{s}</p></section></article><footer>{s}</footer></body>""",
+    """<body><main keep><article keep><h1 keep>{s}</h1><section keep><p keep>{l}</p></section><aside><h2>{s}</h2><p>{s}</p><p>{l}</p></aside><p keep>{l}</p>
+    <div id="comments"><h3>{s}</h3><div><p>{l}</p></div><div><p>{s}</p></div></div><div class="comment"><p>{l}</p></div></article></main></body>""",
+    """<body><div><a href="/">{s}</a><a href="/a">{s}</a></div><div keep><div keep>{l}</div><div keep>{l}</div><div keep>{s}</div></div><div><a href="/b">{s}</a></div></body>""",
+    """<body><div><a href="/">{s}</a></div><div keep>{s}</div><div keep>{l}</div><div keep>{l}</div></body>""",
 ]
