@@ -51,3 +51,30 @@ def test_whole_texts(licence):
 
 def test_licences_side_by_side_are_all_found():
     assert _found(GNU % ("This program", ";", "", "2") + " " + BSD % "") == ["BSD-2-Clause", "GPL-2.0"]
+
+
+@pytest.mark.parametrize(
+    ("text", "licence"),
+    [
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", ["Apache-2.0"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */", ["GPL-2.0"]),
+        ("License: MIT", ["MIT"]),
+        ("Name: example\nLicense: BSD-3-Clause\nSize: 3", ["BSD-3-Clause"]),
+        ("Licensed under the MIT license.", ["MIT"]),
+        ("Code is available under the Apache License 2.0", ["Apache-2.0"]),
+        ("You may use it under the ISC License, or under the Mozilla Public License 2.0.", ["ISC", "MPL-2.0"]),
+        ("A driving license is needed. MIT researchers agree that the license matters.", []),
+        ("The license of the Apache helicopter pilot, under the rules of 2.0", []),
+        ("MIT", []),
+    ],
+)
+def test_short_forms(text, licence):
+    assert _found(text) == licence
+
+
+def test_short_forms_stay_within_their_text():
+    texts = [b"the License:", b"MIT", b"", b"License: MIT", b"License: ISC"]
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    found = licences.find(np.frombuffer(b"".join(texts), np.uint8), offsets, KNOWN)
+    assert sorted((x[0], x[1] - int(offsets[x[0]]), x[2] - int(offsets[x[0]]), x[3]) for x in found) == [(3, 0, 12, "MIT"), (4, 0, 12, "ISC")]

@@ -83,5 +83,31 @@ NOTICES = {
     ],
 }
 
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
+    "GPL-2.0": ["GPL v2", "GPLv2", "GNU GPL version 2"],
+    "GPL-3.0": ["GPL v3", "GPLv3", "GNU GPL version 3"],
+    "AGPL-3.0": ["AGPL v3", "AGPLv3"],
+    "LGPL-2.1": ["LGPL v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["LGPL v3", "LGPLv3"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    "Zlib": ["zlib License"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "CC0-1.0": ["CC0 1.0"],
+    "MPL-2.0": ["Mozilla Public License 2.0"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+}
+"""What the licences are called in running text."""
+
+for _id in NOTICES:
+    _short = [f"SPDX-License-Identifier: {_id}", f"License: {_id}", *(f"under the {name}" for name in NAMES.get(_id, []))]
+    # Whole texts stay last.
+    NOTICES[_id] = [*NOTICES[_id], *_short]
+
 for _file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
     NOTICES.setdefault(_file.stem, []).append(_file.read_text("utf-8"))

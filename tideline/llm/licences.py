@@ -6,7 +6,8 @@ one of them. The least hashes of a window's word 5-grams retrieve the notices it
 may hold. What is retrieved is then verified exactly, by the share of the
 notice's 5-grams that the text has around the window. Licences share wording, so
 where several notices claim the same words, the one that explains most of them
-is kept.
+is kept. A notice of two to four words is one shingle of its own length and is
+looked up at every word; it counts where no longer notice stands.
 
 Words are letters and digits, so punctuation and line breaks do not matter.
 Null, empty and very short texts hold no notice. A notice that stands twice is
@@ -41,6 +42,7 @@ class Notice(NamedTuple):
     licence: str
     grams: np.ndarray
     bands: np.ndarray
+    words: int = WORDS
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, tokens.Words]:
@@ -56,14 +58,16 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
 
 
 def compile_notices(notices: Mapping[str, Sequence[str]]) -> list[Notice]:
-    """Notices ready to be searched for; one of fewer than five words cannot be."""
+    """Notices ready to be searched for; one of a single word cannot be."""
     out = []
     for licence, texts in notices.items():
         for text in texts:
             data = np.frombuffer(text.encode(), np.uint8)
-            grams = np.unique(_grams(data, np.array([0, len(data)]))[0])
-            if len(grams):
-                out.append(Notice(licence, grams, _hashes(grams).min(axis=1)))
+            word = tokens.words(data, np.array([0, len(data)]), tokens.LETTERS)
+            if len(word.hash) > 1:
+                size = min(len(word.hash), WORDS)
+                grams = np.unique(tokens.shingles(word.hash, word.bounds, size)[0])
+                out.append(Notice(licence, grams, _hashes(grams).min(axis=1), size))
     return out
 
 
@@ -88,9 +92,33 @@ def _length_class(notice: Notice) -> int:
     return 1 << (len(notice.grams) - 1).bit_length()
 
 
+def _short(word: tokens.Words, notices: Sequence[Notice], found: list[tuple]) -> Iterator[tuple[int, int, int, str, float]]:
+    """Notices of fewer than five words, longest first, that stand outside those ``found``."""
+    taken = np.zeros(len(word.hash), bool)
+    for _, start, end, _, _ in found:
+        taken[np.searchsorted(word.start, start) : np.searchsorted(word.start, end)] = True
+    for size in range(WORDS - 1, 1, -1):
+        licence = {int(x.grams[0]): x.licence for x in notices if x.words == size}
+        grams, row = tokens.shingles(word.hash, word.bounds, size)
+        full = np.diff(word.bounds)[row] >= size
+        grams, row = grams[full], row[full]
+        bounds = np.searchsorted(row, np.arange(len(word.bounds)))
+        for i in np.flatnonzero(np.isin(grams, np.array(list(licence), np.uint64))).tolist():
+            first = int(word.bounds[row[i]] + i - bounds[row[i]])
+            if not taken[first : first + size].any():
+                taken[first : first + size] = True
+                yield int(row[i]), int(word.start[first]), int(word.end[first + size - 1]), licence[int(grams[i])], 1.0
+
+
 def find(data: np.ndarray, offsets: np.ndarray, notices: Sequence[Notice]) -> list[tuple[int, int, int, str, float]]:
     """Text, first and last byte, licence and contained share of every notice in some texts."""
     grams, bounds, word = _grams(data, offsets)
+    found = _long(grams, bounds, word, [x for x in notices if x.words == WORDS])
+    return [*found, *_short(word, notices, found)]
+
+
+def _long(grams: np.ndarray, bounds: np.ndarray, word: tokens.Words, notices: Sequence[Notice]) -> list[tuple[int, int, int, str, float]]:
+    """Notices of five words or more."""
     if not len(grams) or not notices:
         return []
     n = np.diff(bounds)
