@@ -88,6 +88,16 @@ def _windows(grams: np.ndarray, classes: set[int]) -> Iterator[tuple[int, int, i
             yield length, step, steps * step, window
 
 
+def _near(window: np.ndarray, notices: Sequence[Notice]) -> np.ndarray:
+    """The windows that may share a band with some notice, told by the low bits of the hashes; none that does is missed."""
+    low, some = np.uint64(0xFFFF), np.zeros(window.shape[1], bool)
+    for band, hashes in enumerate(window):
+        known = np.zeros(1 << 16, bool)
+        known[[int(x.bands[band] & low) for x in notices]] = True
+        some |= known[hashes & low]
+    return np.flatnonzero(some)
+
+
 def _length_class(notice: Notice) -> int:
     return 1 << (len(notice.grams) - 1).bit_length()
 
@@ -127,11 +137,12 @@ def _long(grams: np.ndarray, bounds: np.ndarray, word: tokens.Words, notices: Se
     first = np.arange(len(grams)) + (word.bounds[:-1] - bounds[:-1])[row]
     found = []
     for length, step, size, window in _windows(grams, {_length_class(x) for x in notices}):
-        for notice in notices:
-            if _length_class(notice) != length:
-                continue
+        own_class = [x for x in notices if _length_class(x) == length]
+        near = _near(window, own_class)
+        least = window[:, near]
+        for notice in own_class:
             last = -1
-            for at in np.flatnonzero((window == notice.bands[:, None]).any(axis=0)).tolist():
+            for at in near[(least == notice.bands[:, None]).any(axis=0)].tolist():
                 low, high = max(last + 1, at * step - length), at * step + size + length
                 same = np.flatnonzero(np.isin(grams[low:high], notice.grams)) + low
                 # With fewer 5-grams left than the share needs, no notice follows.
