@@ -25,3 +25,15 @@ def test_text_files_share_folders_and_keep_their_lines_in_order(spark):
         with open(files, "rb") as f:
             assert f.read() == b"last\n\n a\r\n"
     assert read_text(spark, landing).count() == 180
+
+
+def test_files_of_a_batch_are_listed_by_few_tasks(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, during = spark.conf.get(key), []
+    run = new_run_dir(spark, "test_listing")
+    spark.range(3).select(F.col("id").cast("string").alias("value")).write.text(f"{run}/in")
+    lines = spark.readStream.text(f"{run}/in")
+    writer = lines.writeStream.foreachBatch(lambda batch, _: during.append(int(spark.conf.get(key))))
+    sinks.drain(writer.option("checkpointLocation", f"{run}/checkpoint"))
+    assert during == [sinks.LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(key) == before

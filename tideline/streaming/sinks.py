@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,25 @@ from tideline.functions.sensor import sensor_key
 # Interval at which long-running sink queries commit progress.
 COMMIT_INTERVAL = "2 seconds"
 
+LISTING_TASKS_PER_CORE = 4
+
+
+@contextmanager
+def few_listing_tasks() -> Iterator[None]:
+    """While this lasts, the files of a micro-batch are listed by a few tasks for each core.
+
+    Spark's default is a task for each file, up to 10,000. A file stream reads the
+    setting from its session at every micro-batch, so it has to last as long as the query.
+    """
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 def start(
     writer: DataStreamWriter, path: str | None = None, state_partitions: int | None = None
@@ -49,8 +69,9 @@ def start(
 
 def drain(writer: DataStreamWriter, path: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Run a query over all input available now, then stop; re-raises a query failure."""
-    query = start(writer.trigger(availableNow=True), path, state_partitions)
-    query.awaitTermination()
+    with few_listing_tasks():
+        query = start(writer.trigger(availableNow=True), path, state_partitions)
+        query.awaitTermination()
     return query
 
 
@@ -62,14 +83,15 @@ def feed(
     It ends when the input available now is taken. With ``keep_running`` it
     takes what arrives later as well, until someone stops the query.
     """
-    query = start(writer.trigger(processingTime=interval), path)
-    try:
-        if keep_running:
-            query.awaitTermination()
-        else:
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    with few_listing_tasks():
+        query = start(writer.trigger(processingTime=interval), path)
+        try:
+            if keep_running:
+                query.awaitTermination()
+            else:
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return query
 
 
