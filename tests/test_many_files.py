@@ -27,6 +27,15 @@ def test_text_files_share_folders_and_keep_their_lines_in_order(spark):
     assert read_text(spark, landing).count() == 180
 
 
+def test_word_count_takes_many_small_files_by_size(spark):
+    run = new_run_dir(spark, "test_by_size")
+    rows = [(f"f{i}", 0, "a b") for i in range(70)]
+    write_text_files(spark.createDataFrame(rows, "name STRING, n LONG, value STRING"), f"{run}/landing", "name", "n")
+    got = stream_jobs.running_word_count_files(spark, f"{run}/landing", f"{run}/job", max_bytes_per_trigger=160)
+    assert sorted(map(tuple, got.collect())) == [(w, i) for w in "ab" for i in range(1, 71)]
+    assert len([b for b in os.listdir(f"{run}/job/out") if b.startswith("batch=")]) == 2
+
+
 def test_files_of_a_batch_are_listed_by_few_tasks(spark):
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before, during = spark.conf.get(key), []

@@ -426,14 +426,20 @@ def text_stream_lines(spark: SparkSession, landing: str, run: str) -> DataFrame:
 
 
 def running_word_count_files(
-    spark: SparkSession, landing: str, run: str, max_files_per_trigger: int | None = None, keep_running: bool = False
+    spark: SparkSession,
+    landing: str,
+    run: str,
+    max_files_per_trigger: int | None = None,
+    keep_running: bool = False,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running word count over text files landing under ``landing``; restartable from ``run``.
 
     Calling it again with the same ``run`` folder after more files landed
     resumes from the checkpoint: counts continue, nothing is emitted twice.
     """
-    return running_word_count_by_batch(spark, stream_text(spark, landing, max_files_per_trigger), run, keep_running)
+    lines = stream_text(spark, landing, max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
+    return running_word_count_by_batch(spark, lines, run, keep_running)
 
 
 def lines_to_kafka_files(
