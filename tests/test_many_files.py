@@ -46,3 +46,11 @@ def test_files_of_a_batch_are_listed_by_few_tasks(spark):
     sinks.drain(writer.option("checkpointLocation", f"{run}/checkpoint"))
     assert during == [sinks.LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism]
     assert spark.conf.get(key) == before
+
+
+def test_a_frequent_word_is_expanded_by_several_tasks(spark):
+    counts = spark.createDataFrame([("a", 1 << 20)], "word STRING, cnt LONG")
+    numbered = occurrence_numbers(counts).withColumn("part", F.spark_partition_id())
+    rows, parts = numbered.agg(F.count_distinct("cnt"), F.count_distinct("part")).first()
+    assert rows == 1 << 20
+    assert parts > 1

@@ -35,8 +35,10 @@ def occurrence_numbers(counts: DataFrame, chunk: int = 1 << 16, start: str | Non
     n. With ``start``, a column of occurrences already counted, the numbers
     continue from there: ``start + 1 .. start + cnt``. Large counts are cut
     into chunks first and the chunks are spread by (word, chunk), so a hot
-    word is expanded by many tasks.
+    word is expanded by many tasks. Their number is given, since Spark would
+    join them by the size of the chunks before they are expanded.
     """
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
     base = F.col(start) if start else F.lit(0).cast("long")
     chunks = counts.select(
         "word",
@@ -45,7 +47,7 @@ def occurrence_numbers(counts: DataFrame, chunk: int = 1 << 16, start: str | Non
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("cnt") - 1) / chunk).cast("long"))).alias(
             "chunk"
         ),
-    ).repartition("word", "chunk")
+    ).repartition(tasks, "word", "chunk")
     lo = F.col("__start") + F.col("chunk") * chunk + 1
     hi = F.col("__start") + F.least(F.col("cnt"), (F.col("chunk") + 1) * chunk)
     return chunks.select("word", F.explode(F.sequence(lo, hi)).alias("cnt"))
