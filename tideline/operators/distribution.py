@@ -8,6 +8,9 @@ keep the bag of rows unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,22 @@ def _tag(df: DataFrame, name: str = PART) -> DataFrame:
     return df.withColumn(name, F.spark_partition_id())
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of rows as one compressed value."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, batch.schema, options=options) as stream:
+            stream.write_batch(batch)
+        yield pa.RecordBatch.from_arrays([pa.array([out.getvalue().to_pybytes()], pa.binary())], ["rows"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in batch.column(0):
+            yield from pa.ipc.open_stream(rows.as_buffer())
+
+
 def by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
     """Hash placement: all rows with equal keys (nulls together) share one partition."""
     return _tag(df.repartition(n, *keys))
@@ -64,8 +83,11 @@ def broadcast_copies(df: DataFrame, n: int) -> DataFrame:
 
 
 def global_(df: DataFrame) -> DataFrame:
-    """All rows in partition 0; work before the step stays parallel."""
-    return _tag(df.repartition(1))
+    """All rows in partition 0; work before the step stays parallel.
+
+    One partition gets all rows, so they travel column by column and compressed.
+    """
+    return _tag(df.mapInArrow(_pack, "rows binary").repartition(1).mapInArrow(_unpack, df.schema))
 
 
 def custom(df: DataFrame, n: int, rule: Column) -> DataFrame:
