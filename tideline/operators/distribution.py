@@ -77,9 +77,13 @@ def rescale(df: DataFrame, n: int) -> DataFrame:
 
 
 def broadcast_copies(df: DataFrame, n: int) -> DataFrame:
-    """``n`` copies of every row, the copy with ``part = p`` placed in partition ``p``."""
-    copies = df.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    return _tag(copies.repartitionById(n, F.col("__copy"))).drop("__copy")
+    """``n`` copies of every row, the copy with ``part = p`` placed in partition ``p``.
+
+    Every partition gets all rows, so they travel column by column and compressed.
+    """
+    packed = df.mapInArrow(_pack, "rows binary")
+    copies = packed.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    return _tag(copies.repartitionById(n, F.col("__copy")).select("rows").mapInArrow(_unpack, df.schema))
 
 
 def global_(df: DataFrame) -> DataFrame:
