@@ -152,16 +152,25 @@ def _sketches(docs: DataFrame, k: int, percent: int) -> DataFrame:
 
 
 def _groups(nodes: DataFrame) -> DataFrame:
-    """``gram`` and ``group`` for every prefix shingle under which a group can meet another, or its members each other."""
+    """Every prefix shingle under which a group can meet another, or its members each other.
+
+    ``gram``, ``group``, the shingle's place ``at`` in the prefix, and the one ``before`` it.
+    """
     groups = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.min("prefix").alias("prefix"))
-    index = groups.select("group", "members", F.posexplode("prefix").alias("at", "gram"))
+    steps = F.transform("prefix", lambda gram, at: F.struct(gram.alias("gram"), F.get("prefix", at - 1).alias("before")))
+    index = groups.select("group", "members", F.posexplode(steps).alias("at", "step")).select("group", "members", "at", "step.*")
     shared = index.groupBy("gram").agg(F.count(F.lit(1)).alias("groups"), F.max("members").alias("most")).where("groups > 1 or most > 1")
-    return index.join(shared, "gram").where("groups > 1 or (members > 1 and at = 0)").select("gram", "group")
+    return index.join(shared, "gram").where("groups > 1 or (members > 1 and at = 0)").select("gram", "group", "at", "before")
 
 
 def _near(postings: DataFrame, percent: int, nearest: int | None) -> DataFrame:
     """Pairs of nodes of different classes that share a prefix shingle and may link.
 
+    A pair is told by the first shingle that both sets have in the common order:
+    all others that they share come later in both, so their places bound how many
+    there can be. Under later shingles most pairs are left out by that bound, and
+    those that also share the shingle before have met there.
+
     With ``nearest``, only that many of the most alike partners of each node.
     """
     sizes = postings.groupBy("gram").agg(
@@ -174,22 +183,23 @@ def _near(postings: DataFrame, percent: int, nearest: int | None) -> DataFrame:
         postings.join(sizes.where("low < high").select("gram", "m"), "gram")
         .withColumn("own", F.pmod(F.xxhash64("key"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "key", "component", "n", *_PARITY)
+        .select("gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "key", "component", "n", (F.col("n") - F.col("at")).alias("left"), "before", *_PARITY)
     )
 
-    def pairs(i, j, own, key, part, n, bits):
+    def pairs(i, j, own, key, part, n, left, before, bits):
         a = np.flatnonzero(own == i[0])
         b = a if i[0] == j[0] else np.flatnonzero(own != i[0])
         if not len(a) or not len(b):
             return None
         small, large = np.minimum(n[a][:, None], n[b][None, :]), np.maximum(n[a][:, None], n[b][None, :])
-        other = (part[a][:, None] != part[b][None, :]) & (100 * small >= percent * large)
+        total = small + large
+        other = (part[a][:, None] != part[b][None, :]) & (before[a][:, None] != before[b][None, :]) & (100 * small >= percent * large)
+        other &= (100 + percent) * np.minimum(left[a][:, None], left[b][None, :]) >= percent * total
         if not other.any():
             return None
         differ = np.zeros(other.shape, dtype=np.int64)
         for w in range(8):
             differ += np.bitwise_count(bits[w][a][:, None] ^ bits[w][b][None, :])
-        total = small + large
         # Sets that link differ in at most (1 - t) / (1 + t) of their summed sizes, and in no fewer shingles than parities.
         may = other & (differ * (100 + percent) <= (100 - percent) * total)
         if nearest is not None and min(may.shape) > nearest:
@@ -218,7 +228,7 @@ def _near(postings: DataFrame, percent: int, nearest: int | None) -> DataFrame:
         for start, end in zip(bounds[:-1], bounds[1:]):
             if end - start > 1:
                 own = [c[start:end] for c in columns]
-                if (pair := pairs(*own[1:7], [w.view(np.uint64) for w in own[7:]])) is not None:
+                if (pair := pairs(*own[1:9], [w.view(np.uint64) for w in own[9:]])) is not None:
                     out.append(pair)
         if out:
             x, y = (np.concatenate(c) for c in zip(*out))
@@ -282,8 +292,10 @@ def jaccard_classes(
         .withColumn("group", F.xxhash64("n", "prefix"))
     )
     nodes = scratch.stored(nodes)
+    # Nothing stands before a first shingle; the set's own key there equals no other's.
     postings = scratch.stored(
-        _groups(nodes).join(nodes.drop("prefix", "first", "wide"), "group").select("gram", "key", "n", *_PARITY)
+        _groups(nodes).join(nodes.drop("prefix", "first", "wide"), "group")
+        .select("gram", "at", F.coalesce("before", "key").alias("before"), "key", "n", *_PARITY)
     )
     links, classes = None, None
     for nearest in [NEAREST] * ROUNDS + [None]:
