@@ -15,16 +15,39 @@ import numpy as np
 
 STATE = 16
 CLASS_WORDS = 32
-STREAMS, WINDOW = 64, 24
+WINDOW = 24
+STREAMS, MOST_STREAMS = 64, 512
+"""How many streams are read side by side: more in a larger block, but so that it still gives ``STEPS`` steps.
+
+The rate grows with the square root of their number.
+"""
+STEPS = 300
+COLUMNS = 1024
+"""States whose outputs are worked out together; their arrays fit a processor's cache."""
+LARGE = 60
+"""Logits up to this size need no shift before ``exp`` in single precision."""
+ONE = np.float32(1)
+
+
+def _bounded(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Logits whose exponentials are finite: less each column's maximum if ``weights`` (for states from -1 to 1) permit large ones."""
+    if np.abs(weights).sum(axis=1).max() > LARGE:
+        x -= x.max(axis=0)
+    return x
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _log_softmax(x: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Of each column's log-softmax, the element in row ``own``."""
+    found = x[own, np.arange(len(own))]
+    return found - np.log(np.exp(x, out=x).sum(axis=0))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax_slope(x: np.ndarray, own: np.ndarray, share: np.float32) -> np.ndarray:
+    """The softmax of every column, less 1 in row ``own``, times ``share``."""
+    np.exp(x, out=x)
+    x *= share / x.sum(axis=0)
+    x[own, np.arange(len(own))] -= share
+    return x
 
 
 class RecurrentModel:
@@ -54,26 +77,51 @@ class RecurrentModel:
     def _class(self, symbols: np.ndarray) -> np.ndarray:
         return np.where(symbols < self.frequent, symbols // CLASS_WORDS, symbols - self.frequent + self.word_classes)
 
-    def _step(self, symbols: np.ndarray, state: np.ndarray):
-        given, own = self.weights["input"][symbols], state @ self.weights["state"]
-        gates = _sigmoid(given[:, : 2 * STATE] + own[:, : 2 * STATE])
-        reset, keep = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(given[:, 2 * STATE :] + reset * own[:, 2 * STATE :])
-        return new + keep * (state - new), (reset, keep, new, own[:, 2 * STATE :])
+    def _gates(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """What inputs (one row each) and states add to each gate, less than nothing where a sigmoid follows."""
+        parts = [np.split(self.weights[name], 3, axis=1) for name in ("input", "state")]
+        return tuple([-reset, -keep, np.ascontiguousarray(new)] for reset, keep, new in parts)
+
+    @staticmethod
+    def _step(symbols: np.ndarray, state: np.ndarray, from_input: list[np.ndarray], from_state: list[np.ndarray]):
+        reset, keep, new = (rows.take(symbols, axis=0) for rows in from_input)
+        for gate, weight in ((reset, from_state[0]), (keep, from_state[1])):
+            gate += state @ weight
+            np.exp(gate, out=gate)
+            gate += ONE
+            np.reciprocal(gate, out=gate)
+        own = state @ from_state[2]
+        new += reset * own
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, (reset, keep, new, own)
+
+    def _ranges(self, kind: np.ndarray) -> list[tuple[int, slice]]:
+        """Each class of words that occurs in the ordered classes ``kind``, and where."""
+        bounds = np.searchsorted(kind, np.arange(self.word_classes + 1)).tolist()
+        return [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+
+    def _outputs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of the classes and of the words in each, with the bias as the last one."""
+        w = self.weights
+        return np.vstack([w["class"], w["class_bias"]]).T.copy(), np.concatenate([w["word"], w["word_bias"][:, :, None]], axis=2)
 
     def _output(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each target after its state."""
-        w, kind = self.weights, self._class(targets)
-        logits = states @ w["class"] + w["class_bias"]
-        total = np.log(np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)) + logits.max(axis=1)
-        out = logits[np.arange(len(kind)), kind] - total
-        order = np.argsort(kind, kind="stable")
-        bounds = np.searchsorted(kind[order], np.arange(self.word_classes + 1))
-        for c in range(self.word_classes):
-            at = order[bounds[c] : bounds[c + 1]]
-            if len(at):
-                inside = _log_softmax(states[at] @ w["word"][c].T + w["word_bias"][c])
-                out[at] += inside[np.arange(len(at)), targets[at] % CLASS_WORDS]
+        """Natural log-probability of each target after its state; each state ends with a one."""
+        order = np.argsort(targets, kind="stable")
+        targets, states = targets[order], states.take(order, axis=0)
+        kind = self._class(targets)
+        to_class, to_word = self._outputs()
+        found = np.empty(len(targets), np.float32)
+        for start in range(0, len(targets), COLUMNS):
+            at = slice(start, start + COLUMNS)
+            found[at] = _log_softmax(_bounded(to_class @ states[at].T, to_class), kind[at])
+        for c, at in self._ranges(kind):
+            found[at] += _log_softmax(_bounded(to_word[c] @ states[at].T, to_word[c]), targets[at] % CLASS_WORDS)
+        out = np.empty(len(targets))
+        out[order] = found
         return out
 
     def train(self, blocks: Iterable[np.ndarray], rate: float = 0.01) -> int:
@@ -84,70 +132,94 @@ class RecurrentModel:
             total += len(symbols)
             # Each stream takes the symbols one after the other; a text's first word starts from nothing.
             # The last stream is filled up from the start of the block, so that no symbol is left out.
-            length = -(-len(symbols) // STREAMS)
-            target = np.resize(symbols, length * STREAMS).reshape(STREAMS, length).T
-            given = np.concatenate([np.zeros((1, STREAMS), target.dtype), target[:-1]])
-            state = np.zeros((STREAMS, STATE), np.float32)
+            streams = int(np.clip(len(symbols) // (WINDOW * STEPS), STREAMS, MOST_STREAMS))
+            length = -(-len(symbols) // streams)
+            target = np.resize(symbols.astype(np.int16), length * streams).reshape(streams, length).T
+            given = np.concatenate([np.zeros((1, streams), target.dtype), target[:-1]])
+            state = np.zeros((streams, STATE), np.float32)
             for start in range(0, length, WINDOW):
                 slopes, state = self._slopes(given[start : start + WINDOW], target[start : start + WINDOW], state)
                 count += 1
-                scale = rate * np.sqrt(1 - 0.999**count) / (1 - 0.9**count)
+                scale = rate * np.sqrt(streams / STREAMS) * np.sqrt(1 - 0.999**count) / (1 - 0.9**count)
                 for name, slope in slopes.items():
                     first, second = moments[name]
-                    first += 0.1 * (slope - first)
-                    second += 0.001 * (slope * slope - second)
-                    self.weights[name] -= scale * first / (np.sqrt(second) + 1e-8)
+                    first += np.float32(0.1) * (slope - first)
+                    second += np.float32(0.001) * (slope * slope - second)
+                    self.weights[name] -= np.float32(scale) * first / (np.sqrt(second) + np.float32(1e-8))
         return total
 
     def _slopes(self, given: np.ndarray, target: np.ndarray, state: np.ndarray):
+        """Slopes of the mean loss over a window, and the state after it."""
         w = self.weights
-        before, after, kept = [], [], []
-        for symbols in given:
-            state = np.where((symbols == 0)[:, None], np.float32(0), state)
-            before.append(state)
-            state, parts = self._step(symbols, state)
-            after.append(state)
+        steps, streams = given.shape
+        n = given.size
+        inputs = self._gates()
+        goes_on = (given != 0).astype(np.float32)[:, :, None]
+        before, kept = np.empty((steps, streams, STATE), np.float32), []
+        states = np.ones((steps, streams, STATE + 1), np.float32)
+        for t in range(steps):
+            np.multiply(state, goes_on[t], out=before[t])
+            state, parts = self._step(given[t], before[t], *inputs)
+            states[t, :, :STATE] = state
             kept.append(parts)
-        states, targets = np.concatenate(after), target.ravel()
-        n, kind = len(targets), self._class(targets)
-        slopes = {}
-        chance = np.exp(_log_softmax(states @ w["class"] + w["class_bias"]))
-        chance[np.arange(n), kind] -= 1
-        chance /= n
-        slopes["class"], slopes["class_bias"] = states.T @ chance, chance.sum(axis=0)
-        back = chance @ w["class"].T
-        slopes["word"], slopes["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-        order = np.argsort(kind, kind="stable")
-        bounds = np.searchsorted(kind[order], np.arange(self.word_classes + 1))
-        for c in range(self.word_classes):
-            at = order[bounds[c] : bounds[c + 1]]
-            if len(at):
-                inside = np.exp(_log_softmax(states[at] @ w["word"][c].T + w["word_bias"][c]))
-                inside[np.arange(len(at)), targets[at] % CLASS_WORDS] -= 1
-                inside /= n
-                back[at] += inside @ w["word"][c]
-                slopes["word"][c], slopes["word_bias"][c] = inside.T @ states[at], inside.sum(axis=0)
-        slopes["input"], slopes["state"] = np.zeros_like(w["input"]), np.zeros_like(w["state"])
-        back = back.reshape(len(given), -1, STATE)
+        # In the order of their classes, the targets of each class of words are one range.
+        targets = target.ravel()
+        order = np.argsort(targets, kind="stable")
+        targets, states = targets[order], states.reshape(n, -1).take(order, axis=0)
+        kind = self._class(targets)
+        slopes = {name: np.zeros_like(w[name]) for name in w}
+        share = np.float32(1 / n)
+        sorted_back = np.empty((n, STATE), np.float32)
+        to_class, to_word = self._outputs()
+        total = np.zeros_like(to_class)
+        for start in range(0, n, COLUMNS):
+            at = slice(start, start + COLUMNS)
+            chance = _softmax_slope(_bounded(to_class @ states[at].T, to_class), kind[at], share)
+            total += chance @ states[at]
+            sorted_back[at] = chance.T @ to_class[:, :STATE]
+        slopes["class"], slopes["class_bias"] = total[:, :STATE].T, total[:, STATE]
+        for c, at in self._ranges(kind):
+            inside = _softmax_slope(_bounded(to_word[c] @ states[at].T, to_word[c]), targets[at] % CLASS_WORDS, share)
+            total = inside @ states[at]
+            sorted_back[at] += inside.T @ w["word"][c]
+            slopes["word"][c], slopes["word_bias"][c] = total[:, :STATE], total[:, STATE]
+        back = np.empty_like(sorted_back)
+        back[order] = sorted_back
+        back = back.reshape(steps, streams, STATE)
         later = np.zeros_like(state)
-        to_input = np.empty((*given.shape, 3 * STATE), np.float32)
-        for t in range(len(given) - 1, -1, -1):
-            reset, keep, new, own_new = kept[t]
-            slope = back[t] + later
-            to_new = slope * (1 - keep) * (1 - new * new)
-            to_keep = slope * (before[t] - new) * keep * (1 - keep)
-            to_reset = to_new * own_new * reset * (1 - reset)
-            to_input[t] = np.concatenate([to_reset, to_keep, to_new], axis=1)
-            to_state = np.concatenate([to_reset, to_keep, to_new * reset], axis=1)
-            slopes["state"] += before[t].T @ to_state
-            later = slope * keep + to_state @ w["state"].T
-            later[given[t] == 0] = 0
+        # Slopes of what goes into the three gates: reset, keep and new.
+        to_gates = np.empty((3, steps, streams, STATE), np.float32)
+        of_state = np.zeros((3, STATE, STATE), np.float32)
+        from_gates = [np.ascontiguousarray(x.T) for x in np.split(w["state"], 3, axis=1)]
+        for t in range(steps - 1, -1, -1):
+            reset, keep, new, own = kept[t]
+            to_reset, to_keep, to_new = to_gates[:, t]
+            later += back[t]
+            rest = ONE - keep
+            np.multiply(later, rest, out=to_new)
+            later *= keep
+            rest *= later
+            np.multiply(rest, before[t] - new, out=to_keep)
+            new *= new
+            to_new *= ONE - new
+            through = to_new * reset
+            own *= through
+            np.multiply(own, ONE - reset, out=to_reset)
+            for i, slope in enumerate((to_reset, to_keep, through)):
+                of_state[i] += before[t].T @ slope
+                later += slope @ from_gates[i]
+            later *= goes_on[t]
+        slopes["state"] = np.concatenate(of_state, axis=1)
         order = np.argsort(given, axis=None, kind="stable")
-        symbol, first = np.unique(given.ravel()[order], return_index=True)
-        slopes["input"][symbol] = np.add.reduceat(to_input.reshape(n, -1)[order], first)
+        symbols, to_gates = given.ravel()[order], to_gates.reshape(3, n, STATE).take(order, axis=1)
+        # A product with ones where a symbol stands sums its rows.
+        stands = (symbols % CLASS_WORDS == np.arange(CLASS_WORDS, dtype=symbols.dtype)[:, None]).astype(np.float32)
+        bounds = np.searchsorted(symbols, np.arange(0, len(w["input"]) + CLASS_WORDS, CLASS_WORDS, dtype=symbols.dtype)).tolist()
+        sums = [stands[:, start:end] @ to_gates[:, start:end] for start, end in zip(bounds[:-1], bounds[1:])]
+        slopes["input"] = np.concatenate(np.concatenate(sums, axis=1), axis=1)[: len(w["input"])]
         return slopes, state
 
-    def score(self, symbols: np.ndarray, bounds: np.ndarray, window: int = 1 << 17) -> np.ndarray:
+    def score(self, symbols: np.ndarray, bounds: np.ndarray, window: int = 1 << 15) -> np.ndarray:
         """Natural log-probability of each text; text ``i`` is ``symbols[bounds[i]:bounds[i + 1]]`` and ends with 0.
 
         All texts advance together, the longest first in the rows, so that the
@@ -158,12 +230,15 @@ class RecurrentModel:
         begin, size = bounds[:-1][order], size[order]
         out = np.zeros(len(size))
         state = np.zeros((len(size), STATE), np.float32)
-        given = np.zeros(len(size), np.int64)
+        given = np.zeros(len(size), symbols.dtype)
+        inputs = self._gates()
         held: list[tuple[np.ndarray, np.ndarray]] = []
         waiting = 0
 
         def release() -> None:
-            states, targets = (np.concatenate(c) for c in zip(*held))
+            targets = np.concatenate([t for _, t in held])
+            states = np.ones((len(targets), STATE + 1), np.float32)
+            np.concatenate([s for s, _ in held], out=states[:, :STATE])
             rows = np.concatenate([np.arange(len(t)) for _, t in held])
             out[:] += np.bincount(rows, self._output(states, targets), len(out))
             held.clear()
@@ -172,7 +247,7 @@ class RecurrentModel:
         for t in range(int(size[0]) if len(size) else 0):
             while size[active - 1] <= t:
                 active -= 1
-            state, _ = self._step(given[:active], state[:active])
+            state, _ = self._step(given[:active], state[:active], *inputs)
             given = symbols[begin[:active] + t]
             held.append((state, given))
             waiting += active
