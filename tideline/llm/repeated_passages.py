@@ -42,6 +42,10 @@ STRETCH = 1 << 17
 """Positions hashed at once, so that what is held beside the result stays small."""
 BUCKET_BYTES = 1_000_000
 """Input text for each bucket, on average; its fragments are about three times as long."""
+HELD_BYTES = 16_000_000
+"""Input text whose fragments are packed together, so that packets stay large when there are many buckets."""
+GROUPS, MOST_TOGETHER = 512, 8
+"""From so many buckets on, up to ``MOST_TOGETHER`` neighbouring ones travel as one group and are searched in turn."""
 
 _SPAN = "doc_id long, start long, end long, mark int"
 
@@ -105,10 +109,44 @@ def _unpack(column: pa.ChunkedArray, dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
+def _together(buckets: int) -> int:
+    """How many neighbouring buckets form a group."""
+    return min(max(buckets // GROUPS, 1), MOST_TOGETHER)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 6)], _PACKED)
+
+
+def _packets(held: list[tuple[np.ndarray, ...]], together: int) -> Iterator[pa.RecordBatch]:
+    """One row for each group of buckets, with all its fragments of the ``held`` chunks."""
+    if not held:
+        return
+    base = np.cumsum([0] + [len(chunk[0]) for chunk in held])
+    data = np.concatenate([chunk[0] for chunk in held])
+    start = np.concatenate([chunk[1] + shift for chunk, shift in zip(held, base)])
+    size, doc, at, bucket = (np.concatenate(c) for c in list(zip(*held))[2:])
+    order = np.argsort(bucket, kind="stable")
+    group = bucket[order] // together
+    rows, packed = [], 0
+    for part in np.split(order, np.flatnonzero(np.diff(group)) + 1):
+        text = _pack(_gather(data, start[part], size[part]))
+        place = (bucket[part] % together).astype(np.uint8)
+        rows.append((int(bucket[part[0]] // together), text, _pack(size[part].astype(np.int32)), _pack(doc[part]), _pack(at[part]), _pack(place), None))
+        packed += len(text)
+        if packed > CHUNK_BYTES:
+            yield _batch(rows)
+            rows, packed = [], 0
+    if rows:
+        yield _batch(rows)
+
+
 def _fragments(buckets: int, length: int):
-    """Fragments of each chunk of documents by bucket; what the chunk itself shows to repeat is passed on as spans."""
+    """Fragments of the documents by group of buckets; what a chunk itself shows to repeat is passed on as spans."""
+    together = _together(buckets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for rows, data, offsets in tokens.chunks(batch, "text", CHUNK_BYTES):
                 if len(data) < length:
@@ -131,29 +169,48 @@ def _fragments(buckets: int, length: int):
                 keep, later = _merged(mark, doc)
                 at = start - offsets[row]
                 bucket = (least[start] % np.uint64(buckets)).astype(np.int64)
-                where = np.flatnonzero(keep)
-                where = where[np.argsort(bucket[where], kind="stable")]
-                edges = np.flatnonzero(np.diff(bucket[where])) + 1
-                out = []
-                for part in np.split(where, edges):
-                    size = end[part] - start[part]
-                    out.append((int(bucket[part[0]]), _pack(_gather(data, start[part], size)), _pack(size.astype(np.int32)), _pack(doc[part]), _pack(at[part]), None))
+                held.append((data, start[keep], (end - start)[keep], doc[keep], at[keep], bucket[keep]))
+                size += len(data)
                 # Neighbouring fragments of a copy overlap, and are passed on as one span.
                 gone = np.flatnonzero(later)
                 fresh = np.concatenate([[True], (row[gone][1:] != row[gone][:-1]) | (start[gone][1:] > end[gone][:-1])])[: len(gone)]
                 first, last = gone[fresh], gone[np.append(fresh[1:], True)] if len(gone) else gone
                 mark = tokens.spans(data, start[first], end[last])
+                out = []
                 for i in range(0, len(first), 20_000):
                     part = first[i : i + 20_000]
                     until = at[part] + end[last[i : i + 20_000]] - start[part]
                     spans = np.stack([doc[part], at[part], until, mark[i : i + 20_000].astype(np.uint32).astype(np.int64)])
-                    out.append((int(bucket[part[0]]), None, None, None, None, _pack(spans.T)))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 5)], _PACKED)
+                    out.append((int(bucket[part[0]] // together), None, None, None, None, None, _pack(spans.T)))
+                if out:
+                    yield _batch(out)
+                if size >= HELD_BYTES:
+                    yield from _packets(held, together)
+                    held, size = [], 0
+        yield from _packets(held, together)
 
     return run
 
 
-_PACKED = ["bucket", "text", "size", "doc", "at", "spans"]
+_PACKED = ["bucket", "text", "size", "doc", "at", "place", "spans"]
+
+
+def _ranked(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of values of up to ``bits`` bits, and each one's rank among the distinct ones, from 1."""
+    places = len(values).bit_length()
+    if bits + places <= 64:
+        # Sorting values that hold their own places is several times as fast as sorting places.
+        own = np.sort(values << np.uint64(places) | np.arange(len(values), dtype=np.uint64))
+        order = (own & np.uint64((1 << places) - 1)).astype(np.int64)
+        own >>= np.uint64(places)
+    else:
+        order = np.argsort(values, kind="stable")
+        own = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = own[1:] != own[:-1]
+    rank = np.empty(len(values), dtype=np.uint32)
+    rank[order] = np.cumsum(new)
+    return order, rank
 
 
 def _suffixes(data: np.ndarray, end: np.ndarray, length: int, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,26 +221,19 @@ def _suffixes(data: np.ndarray, end: np.ndarray, length: int, most: int) -> tupl
     """
     n = len(data)
     left = end - np.arange(n)
-    word = _loads(data)
     # Bytes past the fragment's end count as nothing, and a shorter suffix comes first.
-    cut = np.minimum(left, 8).astype(np.uint64)
-    word &= ~np.uint64(0) << (np.uint64(8) * (np.uint64(8) - np.maximum(cut, 1)))
-    order = np.lexsort((cut, word))
-    ranks, width = [], 8
-    new = np.ones(n, dtype=bool)
-    new[1:] = (word[order][1:] != word[order][:-1]) | (cut[order][1:] != cut[order][:-1])
-    rank = np.empty(n, dtype=np.uint32)
-    rank[order] = np.cumsum(new)
-    ranks.append((width, rank))
+    cut = np.minimum(left, 4).astype(np.uint64)
+    word = _loads(data) >> np.uint64(32)
+    word &= ~np.uint64(0) << (np.uint64(8) * (np.uint64(4) - cut))
+    order, rank = _ranked(word << np.uint64(3) | cut, 35)
+    width = 4
+    ranks = [(width, rank)]
+    bits = n.bit_length()
     while width < most and rank.max(initial=0) < n:
         follow = np.zeros(n, dtype=np.uint64)
         more = np.flatnonzero(left > width)
         follow[more] = rank[more + width]
-        both = (rank.astype(np.uint64) << np.uint64(32)) | follow
-        order = np.argsort(both, kind="stable")
-        new[1:] = both[order][1:] != both[order][:-1]
-        rank = np.empty(n, dtype=np.uint32)
-        rank[order] = np.cumsum(new)
+        order, rank = _ranked(rank.astype(np.uint64) << np.uint64(bits) | follow, 2 * bits)
         width *= 2
         ranks.append((width, rank))
     order = order[left[order] >= length]
@@ -195,7 +245,7 @@ def _suffixes(data: np.ndarray, end: np.ndarray, length: int, most: int) -> tupl
         same = rank[a[at] + common[at]] == rank[b[at] + common[at]]
         common[at[same]] += width
     at = np.arange(len(a))
-    for _ in range(7):
+    for _ in range(3):
         at = at[common[at] < most_common[at]]
         at = at[data[a[at] + common[at]] == data[b[at] + common[at]]]
         common[at] += 1
@@ -205,25 +255,18 @@ def _suffixes(data: np.ndarray, end: np.ndarray, length: int, most: int) -> tupl
 def _shared(data: np.ndarray, at: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
     """Of the suffixes at ``at``, those whose first ``length`` bytes also start a suffix of another document.
 
-    They are sorted by eight bytes at a time, and a group that lies within one
-    document is left out of the next round: it can hold no repeat.
+    They are told by the upper bits of a hash, so a few others may be among them.
     """
-    word = _loads(data)
-    group = np.zeros(len(at), dtype=np.int64)
-    for step in [*range(0, length - 8, 8), length - 8]:
-        own = word[at + step]
-        order = np.lexsort((own, group)) if step else np.argsort(own)
-        at, doc, own, group = at[order], doc[order], own[order], group[order]
-        head = np.ones(len(at), dtype=bool)
-        head[1:] = (own[1:] != own[:-1]) | (group[1:] != group[:-1])
-        first = np.flatnonzero(head)
-        several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
-        group = np.cumsum(head) - 1
-        keep = several[group]
-        at, doc, group = at[keep], doc[keep], group[keep]
-        if not len(at):
-            break
-    return at
+    if not len(at):
+        return at
+    own = tokens.spans(data, at, at + length)
+    low = np.uint64((1 << len(at).bit_length()) - 1)
+    own = np.sort(own & ~low | np.arange(len(at), dtype=np.uint64))
+    order, own = (own & low).astype(np.int64), own & ~low
+    doc = doc[order]
+    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+    several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
+    return at[order[np.repeat(several, np.diff(np.append(first, len(at))))]]
 
 
 class _Interval:
@@ -283,7 +326,7 @@ def maximal_repeats(common: np.ndarray, before: np.ndarray, owner: np.ndarray, l
 
 
 def _repeats(length: int):
-    """Spans that repeat from a smaller document, for one bucket of fragments."""
+    """Spans that repeat from a smaller document, for one group of buckets."""
 
     def run(table: pa.Table) -> pa.Table:
         out = []
@@ -291,22 +334,27 @@ def _repeats(length: int):
         out.append(_spans(known[:, 0], known[:, 1], known[:, 2], known[:, 3]))
         data, size = _unpack(table.column("text"), np.uint8), _unpack(table.column("size"), np.int32).astype(np.int64)
         doc, at = _unpack(table.column("doc"), np.int64), _unpack(table.column("at"), np.int64)
-        if len(size):
-            start = np.cumsum(size) - size
-            mark = tokens.spans(data, start, start + size)
-            keep, later = _merged(mark, doc)
-            out.append(_spans(doc[later], at[later], (at + size)[later], mark[later]))
-            # Only a hash that several documents have can hold a repeat.
-            least = _least(data, length)[start]
-            order = np.lexsort((doc, least))
-            order = order[keep[order]]
-            head = np.flatnonzero(np.concatenate([[True], least[order][1:] != least[order][:-1]]))
-            several = np.minimum.reduceat(doc[order], head) != np.maximum.reduceat(doc[order], head)
-            some = order[np.repeat(several, np.diff(np.append(head, len(order))))]
-            if len(some):
-                out.append(_search(_gather(data, start[some], size[some]), size[some], doc[some], at[some]))
+        start, place = np.cumsum(size) - size, _unpack(table.column("place"), np.uint8)
+        for bucket in np.flatnonzero(np.bincount(place)):
+            own = np.flatnonzero(place == bucket)
+            out.extend(_bucket(_gather(data, start[own], size[own]), size[own], doc[own], at[own]))
         return pa.concat_tables(out)
 
+    def _bucket(data, size, doc, at) -> Iterator[pa.Table]:
+        start = np.cumsum(size) - size
+        mark = tokens.spans(data, start, start + size)
+        keep, later = _merged(mark, doc)
+        yield _spans(doc[later], at[later], (at + size)[later], mark[later])
+        # Only a hash that several documents have can hold a repeat.
+        least = _least(data, length)[start]
+        order = np.lexsort((doc, least))
+        order = order[keep[order]]
+        head = np.flatnonzero(np.concatenate([[True], least[order][1:] != least[order][:-1]]))
+        several = np.minimum.reduceat(doc[order], head) != np.maximum.reduceat(doc[order], head)
+        some = order[np.repeat(several, np.diff(np.append(head, len(order))))]
+        if len(some):
+            yield _search(_gather(data, start[some], size[some]), size[some], doc[some], at[some])
+
     def _search(data, size, doc, at) -> pa.Table:
         start, whole = np.cumsum(size) - size, size - length + 1
         suffix = np.arange(whole.sum()) + np.repeat(start - np.cumsum(whole) + whole, whole)
@@ -386,7 +434,7 @@ def without_repeats(
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
     packed = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _fragments(buckets, length), "bucket int, text binary, size binary, doc binary, at binary, spans binary"
+        _fragments(buckets, length), "bucket int, text binary, size binary, doc binary, at binary, place binary, spans binary"
     )
     spans = packed.groupBy("bucket").applyInArrow(_repeats(length), _SPAN)
     # Written, so that the shuffled fragments can go before the texts are shuffled.

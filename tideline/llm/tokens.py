@@ -58,7 +58,7 @@ _inverses = np.ones(1, dtype=np.uint64)
 def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) < n:
-        size = max(n, CHUNK_BYTES + 1)
+        size = max(n + n // 2, CHUNK_BYTES + 1)
         _powers = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, _BASE)]))
         _inverses = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, _INVERSE)]))
     return _powers, _inverses
