@@ -253,16 +253,22 @@ def _suffixes(data: np.ndarray, end: np.ndarray, length: int, most: int) -> tupl
 
 
 def _shared(data: np.ndarray, at: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
-    """Of the suffixes at ``at``, those whose first ``length`` bytes also start a suffix of another document.
+    """Of the suffixes at ``at``, in ascending order, those whose first ``length`` bytes also start a suffix of another document.
 
     They are told by the upper bits of a hash, so a few others may be among them.
     """
     if not len(at):
         return at
-    own = tokens.spans(data, at, at + length)
+    own = np.empty(len(at), dtype=np.uint64)
+    for i in range(0, len(at), STRETCH):
+        part = at[i : i + STRETCH] - at[i]
+        own[i : i + STRETCH] = tokens.spans(data[at[i] : at[i] + part[-1] + length], part, part + length)
     low = np.uint64((1 << len(at).bit_length()) - 1)
-    own = np.sort(own & ~low | np.arange(len(at), dtype=np.uint64))
-    order, own = (own & low).astype(np.int64), own & ~low
+    own &= ~low
+    own |= np.arange(len(at), dtype=np.uint64)
+    own.sort()
+    order = (own & low).view(np.int64)
+    own &= ~low
     doc = doc[order]
     first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
     several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
