@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from tideline.llm import repeated_passages
+from tideline.llm import repeated_passages, tokens
 
 
 def test_packets_do_not_multiply_with_the_buckets():
@@ -38,3 +39,25 @@ def test_shared_strings_are_found_among_suffixes():
     at = np.array([0, 61, 122, 130])
     assert sorted(repeated_passages._shared(data, at, np.array([1, 2, 2, 2]), 50)) == [0, 61]
     assert not len(repeated_passages._shared(data, at, np.array([2, 2, 2, 2]), 50))
+
+
+def test_long_text_is_hashed_and_copied_in_little_memory():
+    data = np.random.default_rng(5).integers(97, 123, 4_000_000, dtype=np.uint8)
+    data[3_900_000:3_900_080] = data[100:180]
+    start = np.arange(100, len(data) - 80, 50_000)
+    start = np.append(start, 3_900_000)
+
+    def peak(step):
+        tracemalloc.start()
+        try:
+            return step(), tracemalloc.get_traced_memory()[1] / len(data)
+        finally:
+            tracemalloc.stop()
+
+    marks, most = peak(lambda: tokens.spans(data, start, start + 80))
+    assert most < 12
+    assert marks[0] == marks[-1] and len(set(marks.tolist())) == len(marks) - 1
+    whole = np.arange(0, len(data), 80)
+    copy, most = peak(lambda: repeated_passages._gather(data, whole, np.full(len(whole), 80)))
+    assert most < 3
+    assert np.array_equal(copy, data)

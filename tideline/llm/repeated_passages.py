@@ -40,6 +40,8 @@ PIECE = 12
 CHUNK_BYTES = 2_000_000
 STRETCH = 1 << 17
 """Positions hashed at once, so that what is held beside the result stays small."""
+RANGES = 1 << 11
+"""Ranges copied at once, for the same reason."""
 BUCKET_BYTES = 1_000_000
 """Input text for each bucket, on average; its fragments are about three times as long."""
 HELD_BYTES = 16_000_000
@@ -94,8 +96,13 @@ def _spans(doc, start, end, mark) -> pa.Table:
 
 
 def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    first = np.cumsum(size) - size
-    return data[np.arange(size.sum()) + np.repeat(start - first, size)]
+    """The ranges of ``data`` one after the other."""
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    out = np.empty(bounds[-1], data.dtype)
+    for i in range(0, len(size), RANGES):
+        first, own = bounds[i : i + RANGES + 1], size[i : i + RANGES]
+        out[first[0] : first[-1]] = data[np.arange(first[0], first[-1]) + np.repeat(start[i : i + RANGES] - first[:-1], own)]
+    return out
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -119,20 +126,21 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _packets(held: list[tuple[np.ndarray, ...]], together: int) -> Iterator[pa.RecordBatch]:
-    """One row for each group of buckets, with all its fragments of the ``held`` chunks."""
+    """One row for each group of buckets, with all its fragments of the ``held`` chunks, which are let go."""
     if not held:
         return
     base = np.cumsum([0] + [len(chunk[0]) for chunk in held])
     data = np.concatenate([chunk[0] for chunk in held])
     start = np.concatenate([chunk[1] + shift for chunk, shift in zip(held, base)])
-    size, doc, at, bucket = (np.concatenate(c) for c in list(zip(*held))[2:])
+    size, doc, at, bucket = (np.concatenate([chunk[i] for chunk in held]) for i in range(2, 6))
+    held.clear()
     order = np.argsort(bucket, kind="stable")
     group = bucket[order] // together
     rows, packed = [], 0
     for part in np.split(order, np.flatnonzero(np.diff(group)) + 1):
         text = _pack(_gather(data, start[part], size[part]))
         place = (bucket[part] % together).astype(np.uint8)
-        rows.append((int(bucket[part[0]] // together), text, _pack(size[part].astype(np.int32)), _pack(doc[part]), _pack(at[part]), _pack(place), None))
+        rows.append((int(bucket[part[0]] // together), text, _pack(size[part]), _pack(doc[part]), _pack(at[part].astype(np.int64)), _pack(place), None))
         packed += len(text)
         if packed > CHUNK_BYTES:
             yield _batch(rows)
@@ -165,11 +173,13 @@ def _fragments(buckets: int, length: int):
                 if not len(start):
                     continue
                 doc = rows.column(0).to_numpy()[row]
+                bucket = (least[start] % np.uint64(buckets)).astype(np.int64)
+                del least, edge
                 mark = tokens.spans(data, start, end)
                 keep, later = _merged(mark, doc)
                 at = start - offsets[row]
-                bucket = (least[start] % np.uint64(buckets)).astype(np.int64)
-                held.append((data, start[keep], (end - start)[keep], doc[keep], at[keep], bucket[keep]))
+                # A column of texts is below 2 GB, so all but the ids fit 32 bits.
+                held.append((data, *(x[keep].astype(np.int32) for x in (start, end - start)), doc[keep], *(x[keep].astype(np.int32) for x in (at, bucket))))
                 size += len(data)
                 # Neighbouring fragments of a copy overlap, and are passed on as one span.
                 gone = np.flatnonzero(later)
@@ -267,12 +277,17 @@ def _shared(data: np.ndarray, at: np.ndarray, doc: np.ndarray, length: int) -> n
     own &= ~low
     own |= np.arange(len(at), dtype=np.uint64)
     own.sort()
+    # Most hashes occur once.
+    again = np.concatenate([[False], own[1:] ^ own[:-1] <= low, [False]])
+    own = own[again[1:] | again[:-1]]
+    if not len(own):
+        return at[:0]
     order = (own & low).view(np.int64)
     own &= ~low
     doc = doc[order]
     first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
     several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
-    return at[order[np.repeat(several, np.diff(np.append(first, len(at))))]]
+    return at[order[np.repeat(several, np.diff(np.append(first, len(order))))]]
 
 
 class _Interval:

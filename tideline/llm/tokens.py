@@ -51,17 +51,42 @@ SPACED = _values(_SPACE)
 LETTERS = _values(~_LETTER)
 """Words are runs of ASCII letters and digits and of all characters beyond ASCII."""
 
-_powers = np.ones(1, dtype=np.uint64)
-_inverses = np.ones(1, dtype=np.uint64)
+_BLOCK = 1 << 16
+"""Bytes that are hashed at once. A place's power is that of its block times that within the block, so no table grows with the text."""
 
 
-def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers, _inverses
-    if len(_powers) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        _powers = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, _BASE)]))
-        _inverses = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, _INVERSE)]))
-    return _powers, _inverses
+def _powers(base: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` for the places within a block, and for the starts of the blocks."""
+    within = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(_BLOCK, base)]))
+    return within[:-1], np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(_BLOCK - 1, within[-1])]))
+
+
+_tables: tuple[np.ndarray, ...] = ()
+
+
+def _places() -> tuple[np.ndarray, ...]:
+    """Powers of both bases, worked out by each process when it first needs them, so that they do not travel with every task."""
+    global _tables
+    if not _tables:
+        _tables = (*_powers(_BASE), *_powers(_INVERSE))
+    return _tables
+
+
+def _placed(data: np.ndarray, values: np.ndarray, out: np.ndarray) -> None:
+    """Fill ``out`` with each byte's value times the power of its place; only a value of 0 gives 0."""
+    within, blocks = _places()[:2]
+    for block, start in enumerate(range(0, len(data), _BLOCK)):
+        own = values[data[start : start + _BLOCK]]
+        own *= within[: len(own)]
+        if block:
+            own *= blocks[block]
+        out[start : start + _BLOCK] = own
+
+
+def _from_start(total: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Sums over ranges of placed values as if each range began at the first place."""
+    within, blocks = _places()[2:]
+    return total * within[start % _BLOCK] * blocks[start // _BLOCK]
 
 
 def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -94,7 +119,8 @@ class Words(NamedTuple):
 
 def words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = SPACED) -> Words:
     """Every word, told apart by the bytes that ``values`` gives 0."""
-    v = values[data]
+    v = np.empty(len(data), dtype=np.uint64)
+    _placed(data, values, v)
     inside = v != 0
     first = np.ones(len(data), dtype=bool)
     first[1:] = ~inside[:-1]
@@ -106,9 +132,7 @@ def words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = SPACED) ->
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, ends, bounds)
-    powers, inverses = _tables(len(data))
-    v *= powers[: len(data)]
-    return Words(mix(np.add.reduceat(v, starts) * inverses[starts]), starts, ends, bounds)
+    return Words(mix(_from_start(np.add.reduceat(v, starts), starts)), starts, ends, bounds)
 
 
 EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
@@ -117,12 +141,10 @@ EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
 
 def spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = EXACT) -> np.ndarray:
     """A hash of each byte range."""
-    powers, inverses = _tables(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    total[1:] = values[data]
-    total[1:] *= powers[: len(data)]
+    _placed(data, values, total[1:])
     np.cumsum(total[1:], out=total[1:])
-    return mix((total[end] - total[start]) * inverses[start] + (end - start).astype(np.uint64))
+    return mix(_from_start(total[end] - total[start], start) + (end - start).astype(np.uint64))
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
