@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from support import assert_same_bag, duckdb_rows
 from test_streams import py_parse
+from tideline.operators.flat_map import BATCH_ROWS, flat_map
 from tideline.plans import sensor_tables, stream_jobs, text_tables
 from tideline.session import new_run_dir
 from tideline.sources.tables import read_table, stream_table
@@ -141,6 +142,25 @@ def test_user_function_on_table_and_stream(spark, odd_dir):
     assert_same_bag(spark.read.schema(stream.schema).parquet(f"{run}/out"), want)
 
 
+def test_user_function_sees_odd_values_and_may_give_any_number_of_rows(spark):
+    many = 2 * BATCH_ROWS + 3
+    asked = [(1, many), (2, None), (3, 0), (4, 2), (4, 2), (None, 1)]
+    table = spark.createDataFrame(asked, "id INT, n INT").coalesce(1)
+
+    def count(n):
+        if n is None:
+            yield None, True
+        else:
+            yield from ((i, i) for i in range(n))
+
+    want = [(key, *row) for key, n in asked for row in ([(None, "true")] if n is None else [(i, str(i)) for i in range(n)])]
+    got = flat_map(table, count, "i INT, text STRING", "n", keep=("id",))
+    assert got.dtypes == [("id", "int"), ("i", "int"), ("text", "string")]
+    assert [tuple(r) for r in got.collect()] == want
+    times = spark.createDataFrame([(dt.datetime(2024, 5, 1, 12),), (None,)], "at TIMESTAMP")
+    assert [r.same for r in flat_map(times, lambda at: [at], "same TIMESTAMP", "at").collect()] == [dt.datetime(2024, 5, 1, 12), None]
+
+
 def test_lines_show_once_after_a_failed_batch(spark):
     class FailsOnce(JsonLinesStore):
         """Fails at one line until a file says that it has done so; lines written before must not show twice."""

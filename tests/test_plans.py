@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tideline.plans import feed_jobs, sensor_jobs, text_jobs, topic_jobs
+from tideline.plans import feed_jobs, sensor_jobs, text_jobs, text_tables, topic_jobs
 
 
 def plan(df) -> str:
@@ -49,3 +49,8 @@ def test_quarantine_filters_before_deduplicating(spark, sf_dir):
     assert "Filter" not in text[:exchange]  # nothing is filtered after the shuffle
     assert "Filter" in text[exchange:]  # the parse test runs before it
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_user_function_gives_its_rows_in_batches(spark, sf_dir):
+    text = plan(text_tables.flat_map_custom(spark, sf_dir))
+    assert "MapInArrow" in text and "UDTF" not in text  # a table function's rows travel apart for each line

flat_map_custom: hand a user function's rows on in batches

Symptom: Applying a user function to each line of text took far more CPU time than the function itself.
Evidence: The table function turned the rows of every single line into an Arrow batch of their own: 500,000 lines made 500,000 batches of about 12 rows. On 0.02 GB of lines, Python took 5,190 CPU seconds a GB, the JVM 750 and garbage collection 41.
Fix: flat_map runs the function inside mapInArrow and converts up to 1,000 result rows at once, with the same value conversions as before. A line with many rows is no longer held whole.
Effect: at 1 GB of input CPU 1316 -> 323 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 116 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6684 -> 1830 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 317 -> 94 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1180 -> 379 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 104 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.conversion import ArrowTableToRowsConversion, LocalDataToArrowConversion
+from pyspark.sql.types import StructType
+
+BATCH_ROWS = 1_000
+"""Result rows that are converted and handed on together, whichever input rows they come from."""
 
 
 def flat_map(df: DataFrame, fn: Callable[[object], Iterable[tuple]], columns: str, value: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -15,11 +21,22 @@ def flat_map(df: DataFrame, fn: Callable[[object], Iterable[tuple]], columns: st
     ``fn`` sees a Python value, None for null, and may yield its rows one by one; an
     input row for which it gives nothing leaves no row. Works on tables and streams.
     """
-
-    class Rows:
-        def eval(self, x):
-            yield from fn(x)
-
-    table = F.udtf(Rows, returnType=columns, useArrow=True)
-    given = F.col("given")
-    return df.select(*keep, F.col(value).alias("given")).lateralJoin(table(given.outer())).drop("given")
+    read = df.select(*keep, value)
+    kept, taken, given = StructType(read.schema.fields[:-1]), StructType(read.schema.fields[-1:]), StructType.fromDDL(columns)
+
+    def apply(values: list[tuple]) -> Iterator[tuple[int, tuple]]:
+        for i, (x,) in enumerate(values):
+            for row in fn(x):
+                yield i, row if isinstance(row, tuple) or len(given) > 1 else (row,)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *others, last = batch.columns
+            results = apply(ArrowTableToRowsConversion.convert(pa.table([last], names=[value]), taken, return_as_tuples=True))
+            while some := list(islice(results, BATCH_ROWS)):
+                source, rows = zip(*some)
+                new = LocalDataToArrowConversion.convert(list(rows), given, use_large_var_types=False)
+                old = [column.take(pa.array(source)) for column in others]
+                yield from pa.table([*old, *new.columns], names=[*kept.names, *given.names]).to_batches()
+
+    return read.mapInArrow(run, StructType(kept.fields + given.fields))
