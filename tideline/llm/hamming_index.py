op7_nearest_neighbours: search an index block with a fifth of the Python time

Symptom: Finding nearest vectors took far more CPU time a GB than its input justifies, nearly all of it in Python.
Evidence: A profile of one index block of 8,192 vectors shows 17 ms a search. At every distance the search expanded and merged the hits of each substring again, then built a product array for every vector found. On 0.02 GB, Python took 2,785 CPU seconds a GB, the JVM 387 and garbage collection 38.
Fix: Each search works out once at which distance the substring tables find each vector. What is found is first narrowed down by a matrix product, and only vectors that can be results are compared in full. Order, ties and the rule for stopping are the same.
Effect: at 0.6 GB of input CPU 273 -> 157 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10902 -> 2731 s, shuffle 3.27 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 246 -> 61 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 183 -> 153 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -34,6 +34,8 @@ INDEX_ROWS = 8_192
 QUERY_ROWS = 2_048
 MARGIN = 2.0
 """Standard deviations of the code distance that the search goes beyond its last result."""
+ROUNDING = 1e-9
+"""More than two ways to sum up a cosine can differ by."""
 
 
 class Rotation(NamedTuple):
@@ -70,28 +72,37 @@ def usable(vector: Column) -> Column:
 class _Index:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray):
         self.ids, self.vectors, self.norms = ids, vectors, np.sqrt((vectors * vectors).sum(axis=1))
-        self.tables = []
-        for part in codes.T:
-            order = np.argsort(part, kind="stable")
-            value, first = np.unique(part[order], return_index=True)
-            self.tables.append((order, value, first, np.diff(np.append(first, len(order)))))
+        self.tables = [np.unique(part, return_inverse=True) for part in codes.T]
         self.bits = codes.shape[1] * SUBSTRING
 
+    def reached(self, code: np.ndarray) -> np.ndarray:
+        """For each vector, the distance at which probing the substrings of ``code`` first finds it."""
+        found = np.full(len(self.ids), SUBSTRING, dtype=np.uint8)
+        for (value, row), part in zip(self.tables, code):
+            np.minimum(found, np.bitwise_count(value ^ part)[row], out=found)
+        return found
+
+    def closest(self, rows: np.ndarray, vector: np.ndarray, norm: float, k: int, bound: float) -> np.ndarray:
+        """Those of ``rows`` that can be among the ``k`` nearest and reach the cosine ``bound``.
+
+        A matrix product is quick, but may round equal vectors apart; so whatever is near the limit stays.
+        """
+        if len(rows) <= k:
+            return rows
+        rough = self.vectors.take(rows, axis=0) @ vector / (self.norms[rows] * norm)
+        least = max(np.partition(rough, -k)[-k], bound)
+        return rows[~(rough < least - ROUNDING)]
+
     def search(self, own: int, vector: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the nearest found."""
-        apart = [np.bitwise_count(value ^ part) for (_, value, _, _), part in zip(self.tables, code)]
-        seen = self.ids == own
+        reached = self.reached(code)
+        order = np.argsort(reached, kind="stable")
+        ends = np.cumsum(np.bincount(reached, minlength=SUBSTRING + 1))
         norm = np.sqrt((vector * vector).sum())
         best, near = np.zeros(0, np.int64), np.zeros(0)
-        for reach in range(SUBSTRING + 1):
-            found = []
-            for distance, (order, _, first, size) in zip(apart, self.tables):
-                hit = np.flatnonzero(distance == reach)
-                count = size[hit]
-                found.append(order[np.arange(count.sum()) + np.repeat(first[hit] - (np.cumsum(count) - count), count)])
-            new = np.unique(np.concatenate(found))
-            new = new[~seen[new]]
-            seen[new] = True
+        for reach, (start, end) in enumerate(zip([0, *ends], ends)):
+            new = order[start:end]
+            new = self.closest(new[self.ids[new] != own], vector, norm, k, near[-1] if len(near) == k else -np.inf)
             cosine = (self.vectors[new] * vector).sum(axis=1) / (self.norms[new] * norm)
             best, near = np.concatenate([best, new]), np.concatenate([near, cosine])
             top = np.lexsort((self.ids[best], -near))[:k]
