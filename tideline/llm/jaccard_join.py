@@ -255,8 +255,12 @@ def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
+def _whole_sets(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """``key`` and ``grams`` of the sets in ``pairs``, from their documents' texts.
+
+    The ids of these documents are stored first, so Spark knows how few they are before
+    it plans the join. While it finds them small enough to broadcast, no text is shuffled.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,9 +268,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int, percent
                 yield pa.record_batch([pa.array(_keys(grams, bounds).view(np.int64)), tokens.lists(grams, bounds)], ["key", "grams"])
 
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(ends, "key").select(F.col("first").alias("doc_id"))
-    held = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(sets, "key long, grams array<long>")
-    held = scratch.stored(held.dropDuplicates(["key"]))
+    wanted = scratch.stored(nodes.join(ends, "key").select(F.col("first").alias("doc_id")))
+    return docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(sets, "key long, grams array<long>")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs whose whole sets reach the threshold."""
+    held = scratch.stored(_whole_sets(pairs, docs, nodes, k, scratch).dropDuplicates(["key"]))
     one = held.select(F.col("key").alias("a"), F.col("grams").alias("x"))
     two = held.select(F.col("key").alias("b"), F.col("grams").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
